@@ -13,24 +13,37 @@ slip past the first wrapper alone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Variant type names of JSON integers (a literal without fraction or exponent).
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def parse_object(text: Column) -> Column:
-    """The variant of ``text`` when it is exactly one JSON object (white space around allowed), else null."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    first = F.variant_get(wrapped, "$[0]", "variant")
-    one_value = F.variant_get(wrapped, "$[1]", "variant").isNull()
-    starts_object = text.rlike(r"^[ \t\n\r]*\{")
-    no_close_trick = (~F.contains(text, F.lit("]"))) | F.try_parse_json(
-        F.concat(F.lit('{"k":'), text, F.lit("}"))
+def with_object(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: the variant of column ``text`` when it is exactly one JSON object, else null.
+
+    The wrapper parse is its own projection so it runs once per row.
+    """
+    t = F.col(text)
+    d = df.withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))))
+    w = F.col("_wrapped")
+    no_close_trick = (~F.contains(t, F.lit("]"))) | F.try_parse_json(
+        F.concat(F.lit('{"k":'), t, F.lit("}"))
     ).isNotNull()
-    ok = wrapped.isNotNull() & one_value & starts_object & no_close_trick
-    return F.when(ok, first)
+    ok = w.isNotNull() & F.variant_get(w, "$[1]", "variant").isNull() & t.rlike(r"^[ \t\n\r]*\{") & no_close_trick
+    return d.withColumn(out, F.when(ok, F.variant_get(w, "$[0]", "variant"))).drop("_wrapped")
+
+
+def with_fields(df: DataFrame, obj: str, names) -> DataFrame:
+    """Add ``_f_<name>`` (the field's variant) and ``_k_<name>`` (its JSON kind) for each name.
+
+    Each step is a separate projection, so a field is extracted and typed once.
+    """
+    d = df.withColumns({f"_f_{n}": field(F.col(obj), n) for n in names})
+    d = d.withColumns({f"_t_{n}": F.schema_of_variant(F.col(f"_f_{n}")) for n in names})
+    d = d.withColumns({f"_k_{n}": kind_of(F.col(f"_f_{n}"), F.col(f"_t_{n}")) for n in names})
+    return d.drop(*[f"_t_{n}" for n in names])
 
 
 def field(obj: Column, name: str) -> Column:
@@ -38,9 +51,9 @@ def field(obj: Column, name: str) -> Column:
     return F.variant_get(obj, f"$.{name}", "variant")
 
 
-def kind(value: Column) -> Column:
-    """A coarse JSON type of a variant field: missing, null, string, integer, number, boolean, array, object."""
-    t = F.schema_of_variant(value)
+def kind_of(value: Column, t: Column) -> Column:
+    """A coarse JSON type of a variant field from its type name ``t`` (``schema_of_variant``):
+    missing, null, string, integer, number, boolean, array or object."""
     return (
         F.when(value.isNull(), F.lit("missing"))
         .when(t == "VOID", F.lit("null"))
@@ -70,9 +83,11 @@ def compact_text(value: Column) -> Column:
     return F.to_json(value)
 
 
-def truthy(value: Column) -> Column:
-    """Python ``bool(obj.get(name, False))``: false for missing, null, false, 0, "", [] and {}."""
-    k = kind(value)
+def truthy(value: Column, k: Column) -> Column:
+    """Python ``bool(obj.get(name, False))``: false for missing, null, false, 0, "", [] and {}.
+
+    ``k`` is the value's kind (see ``with_fields``).
+    """
     return (
         F.when(k.isin("missing", "null"), F.lit(False))
         .when(k == "boolean", F.try_variant_get(value, "$", "boolean"))
@@ -84,9 +99,11 @@ def truthy(value: Column) -> Column:
     )
 
 
-def python_text(value: Column, missing: str = "") -> Column:
-    """``str(obj.get(name, missing))`` for scalar JSON values; compact JSON for arrays and objects."""
-    k = kind(value)
+def python_text(value: Column, k: Column, missing: str = "") -> Column:
+    """``str(obj.get(name, missing))`` for scalar JSON values; compact JSON for arrays and objects.
+
+    ``k`` is the value's kind (see ``with_fields``).
+    """
     b = F.try_variant_get(value, "$", "boolean")
     return (
         F.when(k == "missing", F.lit(missing))

@@ -2,7 +2,9 @@
 
 All work is column expressions: no Python runs per message. Decoders keep
 the envelope columns they are given, so callers project first and then
-deduplicate narrow rows.
+deduplicate narrow rows. Select records by ``status`` only after that
+deduplication: the aggregate stops the optimizer from pushing the filter
+into (and so repeating) the decoding expressions.
 """
 
 from __future__ import annotations
@@ -48,15 +50,31 @@ def csv_attempt_lines(df: DataFrame) -> DataFrame:
 
 
 def csv_attempts(df: DataFrame) -> DataFrame:
-    """Counted CSV attempts: ok lines with ``label`` and ``success`` (the event field is not checked)."""
-    lines = csv_attempt_lines(df).where(F.col("status") == "ok")
-    return lines.withColumn("label", normalize_label(F.col("chosen_evolution"))).withColumn(
-        "success", parse_flag(F.col("is_valid"))
+    """CSV attempt lines with ``label`` and ``success`` added (null unless the status is ok).
+
+    Counted attempts are the ok lines; the event field is not checked. Filter
+    on ``status`` after deduplicating: a filter placed earlier is pushed into
+    the decoding expressions and repeats them.
+    """
+    lines = csv_attempt_lines(df)
+    ok = F.col("status") == "ok"
+    return lines.withColumn("label", F.when(ok, normalize_label(F.col("chosen_evolution")))).withColumn(
+        "success", F.when(ok, parse_flag(F.col("is_valid")))
     )
 
 
 # --------------------------------------------------------------- JSON attempts
 
+def _objects(df: DataFrame, names) -> DataFrame:
+    """Text, strict object and typed fields, each in its own projection."""
+    d = J.with_object(_text(df), "_text", "_obj")
+    return J.with_fields(d, "_obj", names)
+
+
+def _drop_work(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_")])
+
+
 def json_attempt_objects(df: DataFrame) -> DataFrame:
     """JSON attempt messages as projected attempts.
 
@@ -64,48 +82,45 @@ def json_attempt_objects(df: DataFrame) -> DataFrame:
     chosen_evolution that is neither missing, null nor a string),
     'other_event' (event missing or not exactly 'evolution_attempt'), else
     'ok'. ``raw_label`` is chosen_evolution as the consumer reads it
-    (missing: empty, null: 'None'); ``label``, ``success`` and ``ts`` follow.
-    The object itself stays in ``obj`` for further fields.
+    (missing: empty, null: 'None'); ``label``, ``success`` and ``ts`` follow;
+    all are null unless ok. ``evolution`` and ``action`` hold the raw
+    chosen_evolution and chosen_action when they are strings.
     """
-    d = _text(df).withColumn("obj", J.parse_object(F.col("_text")))
-    evo = J.field(F.col("obj"), "chosen_evolution")
-    event = J.field(F.col("obj"), "event")
-    evo_kind = J.kind(evo)
+    d = _objects(df, ["chosen_evolution", "chosen_action", "event", "is_valid", "ts"])
+    evo_kind = F.col("_k_chosen_evolution")
     status = (
-        F.when(F.col("obj").isNull(), F.lit("rejected"))
+        F.when(F.col("_obj").isNull(), F.lit("rejected"))
         .when(~evo_kind.isin("missing", "null", "string"), F.lit("rejected"))
-        .when(F.coalesce(J.as_string(event) == F.lit(ATTEMPT_EVENT), F.lit(False)), F.lit("ok"))
+        .when(F.coalesce(J.as_string(F.col("_f_event")) == F.lit(ATTEMPT_EVENT), F.lit(False)), F.lit("ok"))
         .otherwise(F.lit("other_event"))
     )
     d = d.withColumn("status", status)
     ok = F.col("status") == "ok"
-    raw = F.when(evo_kind == "missing", F.lit("")).when(evo_kind == "null", F.lit("None")).otherwise(J.as_string(evo))
-    d = (
-        d.withColumn("raw_label", F.when(ok, raw))
-        .withColumn("label", F.when(ok, normalize_label(F.col("raw_label"))))
-        .withColumn("success", F.when(ok, J.truthy(J.field(F.col("obj"), "is_valid"))))
-        .withColumn("ts", F.when(ok, J.python_text(J.field(F.col("obj"), "ts"))))
-    )
-    return d.drop("_reason", "_text")
-
-
-def json_attempts(df: DataFrame) -> DataFrame:
-    """Counted JSON attempts (status ok) with ``label`` and ``success``."""
-    return json_attempt_objects(df).where(F.col("status") == "ok")
+    raw = (F.when(evo_kind == "missing", F.lit("")).when(evo_kind == "null", F.lit("None"))
+           .otherwise(J.as_string(F.col("_f_chosen_evolution"))))
+    d = d.withColumns({
+        "raw_label": F.when(ok, raw),
+        "success": F.when(ok, J.truthy(F.col("_f_is_valid"), F.col("_k_is_valid"))),
+        "ts": F.when(ok, J.python_text(F.col("_f_ts"), F.col("_k_ts"))),
+        "evolution": F.when(evo_kind == "string", J.as_string(F.col("_f_chosen_evolution"))),
+        "action_kind": F.col("_k_chosen_action"),
+        "action": F.when(F.col("_k_chosen_action") == "string", J.as_string(F.col("_f_chosen_action"))),
+    })
+    d = d.withColumn("label", F.when(F.col("raw_label").isNotNull(), normalize_label(F.col("raw_label"))))
+    return _drop_work(d)
 
 
 def json_attempt_reason(df: DataFrame) -> DataFrame:
     """Reject reason of each JSON attempt record, as the quarantine report orders them."""
-    d = _text(df).withColumn("_obj", J.parse_object(F.col("_text")))
-    event = J.field(F.col("_obj"), "event")
-    evo_kind = J.kind(J.field(F.col("_obj"), "chosen_evolution"))
+    d = _objects(df, ["event", "chosen_evolution"])
+    event_ok = F.coalesce(J.as_string(F.col("_f_event")) == F.lit(ATTEMPT_EVENT), F.lit(False))
     reason = (
         F.when(F.col("_reason").isNotNull(), F.col("_reason"))
         .when(F.col("_obj").isNull(), F.lit("bad_json"))
-        .when(~F.coalesce(J.as_string(event) == F.lit(ATTEMPT_EVENT), F.lit(False)), F.lit("other_event"))
-        .when(~evo_kind.isin("missing", "null", "string"), F.lit("bad_label"))
+        .when(~event_ok, F.lit("other_event"))
+        .when(~F.col("_k_chosen_evolution").isin("missing", "null", "string"), F.lit("bad_label"))
     )
-    return d.withColumn("reason", reason).drop("_reason", "_text", "_obj")
+    return _drop_work(d.withColumn("reason", reason))
 
 
 # ------------------------------------------------------------- chat messages
@@ -118,27 +133,27 @@ def chat_messages(df: DataFrame) -> DataFrame:
     null is a null author, a string is kept as is, an integer becomes its
     decimal text. ``message`` is the message field when it is a string.
     """
-    d = _text(df).withColumn("_obj", J.parse_object(F.col("_text")))
-    a = J.field(F.col("_obj"), "author")
-    ak = J.kind(a)
+    d = _objects(df, ["author", "message"])
+    ak = F.col("_k_author")
     status = (
         F.when(F.col("_reason").isNotNull(), F.col("_reason"))
         .when(F.col("_obj").isNull(), F.lit("bad_json"))
         .when(~ak.isin("missing", "null", "string", "integer"), F.lit("bad_author"))
         .otherwise(F.lit("ok"))
     )
+    d = d.withColumn("status", status)
     ok = F.col("status") == "ok"
+    a = F.col("_f_author")
     author = (
         F.when(ak == "missing", F.lit("unknown"))
         .when(ak == "string", J.as_string(a))
         .when(ak == "integer", J.compact_text(a))
     )
-    m = J.field(F.col("_obj"), "message")
-    d = d.withColumn("status", status)
-    d = d.withColumn("author", F.when(ok, author)).withColumn(
-        "message", F.when(ok & (J.kind(m) == "string"), J.as_string(m))
-    )
-    return d.drop("_reason", "_text", "_obj")
+    d = d.withColumns({
+        "author": F.when(ok, author),
+        "message": F.when(ok & (F.col("_k_message") == "string"), J.as_string(F.col("_f_message"))),
+    })
+    return _drop_work(d)
 
 
 # ----------------------------------------------------------- smoker readings
@@ -152,11 +167,8 @@ def smoker_readings(df: DataFrame) -> DataFrame:
     timestamp string as sent (compact JSON for other types), ``temperature``
     the number as a double; both null unless ok.
     """
-    d = _text(df).withColumn("_obj", J.parse_object(F.col("_text")))
-    t = J.field(F.col("_obj"), "temperature")
-    ts = J.field(F.col("_obj"), "timestamp")
-    tk = J.kind(t)
-    tsk = J.kind(ts)
+    d = _objects(df, ["temperature", "timestamp"])
+    tk, tsk = F.col("_k_temperature"), F.col("_k_timestamp")
     status = (
         F.when(F.col("_reason").isNotNull(), F.col("_reason"))
         .when(F.col("_obj").isNull(), F.lit("bad_json"))
@@ -164,18 +176,12 @@ def smoker_readings(df: DataFrame) -> DataFrame:
         .when(~tk.isin("integer", "number"), F.lit("bad_temperature"))
         .otherwise(F.lit("ok"))
     )
-    ok = F.col("status") == "ok"
     d = d.withColumn("status", status)
-    d = d.withColumn("smoker", F.col("key").cast("string"))
-    d = d.withColumn("reading_ts", F.when(ok, F.when(tsk == "string", J.as_string(ts)).otherwise(J.compact_text(ts))))
-    d = d.withColumn("temperature", F.when(ok, J.as_double(t)))
-    return d.drop("_reason", "_text", "_obj")
-
-
-def kept_readings(df: DataFrame) -> DataFrame:
-    """Readings that take a window slot (status ok)."""
-    return smoker_readings(df).where(F.col("status") == "ok")
-
-
-def smoker_key(key: Column) -> Column:
-    return key.cast("string")
+    ok = F.col("status") == "ok"
+    ts = F.col("_f_timestamp")
+    d = d.withColumns({
+        "smoker": F.col("key").cast("string"),
+        "reading_ts": F.when(ok, F.when(tsk == "string", J.as_string(ts)).otherwise(J.compact_text(ts))),
+        "temperature": F.when(ok, J.as_double(F.col("_f_temperature"))),
+    })
+    return _drop_work(d)

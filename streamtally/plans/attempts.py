@@ -17,7 +17,7 @@ from streamtally.functions.numbers import rate_pct
 from streamtally.functions.text import normalize_label, parse_flag
 from streamtally.functions.timefmt import ISO_OFFSET_OR_NAIVE, epoch_bucket, parse_utc, utc_day, utc_floor
 from streamtally.operators import leaderboard as L
-from streamtally.operators.messages import csv_attempt_lines, csv_attempts, json_attempt_objects, json_attempts
+from streamtally.operators.messages import csv_attempt_lines, csv_attempts, json_attempt_objects
 from streamtally.operators.ordered import running_totals, with_halo
 from streamtally.session import configure, new_run_dir
 from streamtally.sources.sinks import write_and_read, write_table
@@ -28,18 +28,20 @@ CSV_TOPIC, JSON_TOPIC = "evo_attempts_csv", "evo_attempts_json"
 BOARD_COLUMNS = ["label", "attempts", "successes", "success_rate_pct", "rank"]
 
 
-def counted_csv(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
+def counted_csv(spark: SparkSession, tables_dir: str, *cols) -> DataFrame:
     """Counted CSV attempt lines, once per record, with the requested columns."""
     configure(spark)
     lines = csv_attempts(read_topic(spark, tables_dir, CSV_TABLE))
-    return once_per_record(lines.select(*RECORD_KEY, *cols))
+    once = once_per_record(lines.select(*RECORD_KEY, "status", *cols))
+    return once.where(F.col("status") == "ok").drop("status")
 
 
-def counted_json(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
+def counted_json(spark: SparkSession, tables_dir: str, *cols) -> DataFrame:
     """Counted JSON attempt objects, once per record, with the requested columns."""
     configure(spark)
-    objs = json_attempts(read_topic(spark, tables_dir, JSON_TABLE))
-    return once_per_record(objs.select(*RECORD_KEY, *cols))
+    objs = json_attempt_objects(read_topic(spark, tables_dir, JSON_TABLE))
+    once = once_per_record(objs.select(*RECORD_KEY, "status", *cols))
+    return once.where(F.col("status") == "ok").drop("status")
 
 
 def csv_board(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,14 +59,14 @@ def json_board(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CSV records the consumer rejects (null, bad UTF-8, line break outside quotes), with the raw value."""
     lines = csv_attempt_lines(read_topic(spark, tables_dir, CSV_TABLE))
-    bad = lines.where(F.col("status").isin("null_value", "bad_utf8", "newline"))
-    return once_per_record(bad.select(*RECORD_KEY, "timestamp", F.col("status").alias("reason"), "value"))
+    once = once_per_record(lines.select(*RECORD_KEY, "timestamp", F.col("status").alias("reason"), "value"))
+    return once.where(F.col("reason").isin("null_value", "bad_utf8", "newline"))
 
 
 def json_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     objs = json_attempt_objects(read_topic(spark, tables_dir, JSON_TABLE))
-    bad = objs.where(F.col("status") == "rejected")
-    return once_per_record(bad.select(*RECORD_KEY, "timestamp", F.lit("rejected").alias("reason"), "value"))
+    once = once_per_record(objs.select(*RECORD_KEY, "timestamp", F.col("status").alias("reason"), "value"))
+    return once.where(F.col("reason") == "rejected")
 
 
 def csv_leaderboard_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -39,3 +39,31 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` below the shared root."""
     return f"{shared_root(spark)}/streamtally/{job}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession, zip_dir: str) -> str:
+    """Zip this package into ``zip_dir`` and add it to the context so Python workers can import it.
+
+    Only the Python-UDF paths (custom codecs, grouped state functions) need
+    this. Installed deployments pass the package with ``--py-files`` or
+    install it on every node instead. Returns the zip path; a context gets
+    the package once.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    shipped = getattr(sc, "_streamtally_zip", None)
+    if shipped:
+        return shipped
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    path = os.path.join(zip_dir, "streamtally.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(path)
+    sc._streamtally_zip = path
+    return path
