@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import PandasUDFType
 
 from streamtally.functions import csv_fields as C
 from streamtally.functions.text import is_blank
@@ -158,7 +159,7 @@ def decode_with(df: DataFrame, codec: Callable[[Column], Column] | Callable[[byt
     if annotation in (Column, "Column"):
         return df.withColumn("text", codec(F.col("value")))
 
-    def _decode(values):
+    def _decode(values: pd.Series) -> pd.Series:
         def one(b):
             if b is None:
                 return None
@@ -168,7 +169,7 @@ def decode_with(df: DataFrame, codec: Callable[[Column], Column] | Callable[[byt
                 return None
         return values.map(one)
 
-    udf = F.pandas_udf(_decode, "string", PandasUDFType.SCALAR)
+    udf = F.pandas_udf(_decode, "string")
     return df.withColumn("text", udf(F.col("value")))
 
 
