@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field, with the comma that precedes it (none for the first field).
-_FIELD = r'(?s)(?:^|,)("(?:[^"]|"")*(?:"[^,]*)?|[^,]*)'
+# One field with the comma before it; the line gets a leading comma so no match is empty.
+_FIELD = r'(?s),("(?:[^"]|"")*(?:"[^,]*)?|[^,]*)'
 # Quoted sections that start a field: removed to find line breaks outside quotes.
 _QUOTED_SECTION = r'(?s)(?:^|(?<=,))"(?:[^"]|"")*(?:"|\z)'
 
@@ -34,7 +34,7 @@ def has_bare_newline(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """``array<string>`` of the record's fields with quoting removed."""
-    tokens = F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
     def unquote(tok: Column) -> Column:
         inner = F.regexp_extract(tok, r'(?s)^"((?:[^"]|"")*)', 1)
