@@ -51,22 +51,27 @@ def field(obj: Column, name: str) -> Column:
     return F.variant_get(obj, f"$.{name}", "variant")
 
 
+# Leading word of a variant type name and the JSON kind it stands for.
+_KIND_OF_TYPE = {
+    "VOID": "null", "STRING": "string", "BOOLEAN": "boolean",
+    "TINYINT": "integer", "SMALLINT": "integer", "INT": "integer", "BIGINT": "integer",
+    "DECIMAL": "number", "DOUBLE": "number", "FLOAT": "number",
+    "ARRAY": "array", "OBJECT": "object", "": "other",
+}
+
+
 def kind_of(value: Column, t: Column) -> Column:
-    """A coarse JSON type of a variant field from its type name ``t`` (``schema_of_variant``):
-    missing, null, string, integer, number, boolean, array or object."""
-    return (
-        F.when(value.isNull(), F.lit("missing"))
-        .when(t == "VOID", F.lit("null"))
-        .when(t == "STRING", F.lit("string"))
-        .when(t == "BOOLEAN", F.lit("boolean"))
-        .when(t.isin(*_INTEGER_TYPES), F.lit("integer"))
-        # integers too long for a BIGINT arrive as scale-0 decimals of 19+ digits
-        .when(t.rlike(r"^DECIMAL\((19|[2-9][0-9]|1[0-9]{2}),0\)$"), F.lit("integer"))
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("number"))
-        .when(t.startswith("ARRAY"), F.lit("array"))
-        .when(t.startswith("OBJECT"), F.lit("object"))
-        .otherwise(F.lit("other"))
-    )
+    """A coarse JSON type from the variant type name ``t`` (``schema_of_variant``):
+    missing (``t`` null), null, string, integer, number, boolean, array or object.
+
+    ``t`` is referenced once, so the expression stays small when the
+    optimizer inlines it. Integers too long for a BIGINT arrive as scale-0
+    decimals of 19 or more digits and count as integers.
+    """
+    big_int = F.regexp_replace(t, r"^DECIMAL\((19|[2-9][0-9]|1[0-9]{2}),0\)$", "BIGINT")
+    word = F.regexp_extract(big_int, r"^(VOID|STRING|BOOLEAN|TINYINT|SMALLINT|INT|BIGINT|DECIMAL|DOUBLE|FLOAT|ARRAY|OBJECT)\b", 1)
+    kinds = F.create_map(*[F.lit(x) for kv in _KIND_OF_TYPE.items() for x in kv])
+    return F.coalesce(F.element_at(kinds, word), F.lit("missing"))
 
 
 def as_string(value: Column) -> Column:

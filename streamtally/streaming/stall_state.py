@@ -1,0 +1,60 @@
+"""Per-series stall detection state for ``applyInPandasWithState``.
+
+The state of a series is the position (partition, offset) of the last
+reading that took a window slot and the temperatures of its last
+``size - 1`` kept readings. Each micro-batch's readings of the series are
+sorted by position; readings at or below the last used position (a
+redelivery or a replay) are flagged late and take no slot. The rest extend
+the window with vectorized rolling minimum and maximum.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+OUTPUT_SCHEMA = ("smoker string, partition int, offset long, reading_ts string, temperature double, "
+                 "window_range double, kind string")
+STATE_SCHEMA = "last_partition int, last_offset long, temps array<double>"
+
+
+def make_stall_function(size: int = 5, threshold: float = 0.2):
+    """Build the state function for windows of ``size`` readings and the given threshold."""
+
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True)
+        if state.exists:
+            last_p, last_o, temps = state.get
+            temps = list(temps)
+        else:
+            last_p, last_o, temps = -1, -1, []
+        pdf = pdf.sort_values(["partition", "offset"], kind="stable").reset_index(drop=True)
+        p = pdf["partition"].to_numpy(dtype=np.int64)
+        o = pdf["offset"].to_numpy(dtype=np.int64)
+        # a position at or below the last used one, or repeated within the batch, is late
+        below = (p < last_p) | ((p == last_p) & (o <= last_o))
+        repeat = np.zeros(len(pdf), dtype=bool)
+        if len(pdf) > 1:
+            repeat[1:] = (p[1:] == p[:-1]) & (o[1:] == o[:-1])
+        late = below | repeat
+        fresh = pdf[~late]
+        out = [pdf[late].assign(window_range=np.nan, kind="late")]
+        if len(fresh):
+            values = np.concatenate([np.asarray(temps, dtype=float), fresh["temperature"].to_numpy(dtype=float)])
+            s = pd.Series(values)
+            hi = s.rolling(size, min_periods=size).max().to_numpy()[len(temps):]
+            lo = s.rolling(size, min_periods=size).min().to_numpy()[len(temps):]
+            rng = hi - lo
+            alert = ~np.isnan(rng) & (rng <= threshold)
+            out.append(fresh[alert].assign(window_range=rng[alert], kind="alert"))
+            keep = values[-(size - 1):] if size > 1 else values[:0]
+            state.update((int(fresh["partition"].iloc[-1]), int(fresh["offset"].iloc[-1]), [float(x) for x in keep]))
+        res = pd.concat(out, ignore_index=True)
+        cols = ["smoker", "partition", "offset", "reading_ts", "temperature", "window_range", "kind"]
+        if len(res):
+            res["smoker"] = key[0]
+        yield res.reindex(columns=cols)
+
+    return step
