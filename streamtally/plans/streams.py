@@ -8,24 +8,20 @@ what it wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streamtally.plans.draws import read_draws, read_rules, with_sequence
 from streamtally.session import configure, new_run_dir
 from streamtally.sources.topics import read_topic
 from streamtally.streaming import jobs as J
-from streamtally.streaming.replay import number_rows, write_ordered_ranges
+from streamtally.streaming.replay import stage_topic, write_ordered_ranges
 
 STAGE_RANGES = 6
 
 
 def _staged(spark: SparkSession, tables_dir: str, table: str, out: str, ranges: int = STAGE_RANGES) -> str:
     configure(spark)
-    topic = read_topic(spark, tables_dir, table)
-    order = ["partition", "offset"]
-    numbered = number_rows(topic, order, [F.col("partition"), F.floor(F.col("offset") / 100_000)], "_seq")
     folder = f"{out}/source"
-    write_ordered_ranges(spark, numbered, "_seq", folder, f"{out}/staging", ranges)
+    stage_topic(spark, read_topic(spark, tables_dir, table), folder, f"{out}/staging", ranges)
     return folder
 
 

@@ -33,11 +33,12 @@ def write_ordered_ranges(spark: SparkSession, numbered: DataFrame, offset_col: s
     Returns the number of range files written. ``work_dir`` holds the
     intermediate copy partitioned by range.
     """
-    span = numbered.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    if span == 0:
+    stats = numbered.agg(F.min(offset_col).alias("lo"), F.max(offset_col).alias("hi")).first()
+    if stats["lo"] is None:
         return 0
+    span = stats["hi"] - stats["lo"] + 1
     ranges = max(1, min(ranges, span))
-    rid = F.floor(F.col(offset_col) * F.lit(ranges) / F.lit(span)).cast("int")
+    rid = F.floor((F.col(offset_col) - F.lit(stats["lo"])) * F.lit(ranges) / F.lit(span)).cast("int")
     staged = f"{work_dir}/by_range"
     numbered.withColumn("_range", rid).repartition("_range").write.mode("overwrite").partitionBy("_range").parquet(staged)
     written = 0
@@ -52,3 +53,11 @@ def stream_folder(spark: SparkSession, folder: str, schema, files_per_batch: int
     """A streaming DataFrame over an ordered replay folder, ``files_per_batch`` files per micro-batch."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(folder))
+
+
+def stage_topic(spark: SparkSession, topic: DataFrame, folder: str, work_dir: str, ranges: int = 6,
+                bucket_size: int = 100_000) -> int:
+    """Append a topic dump to ``folder`` as range files in (partition, offset) order, copies included."""
+    numbered = number_rows(topic, ["partition", "offset"],
+                           [F.col("partition"), F.floor(F.col("offset") / F.lit(bucket_size))], "_seq")
+    return write_ordered_ranges(spark, numbered, "_seq", folder, work_dir, ranges)
