@@ -51,9 +51,20 @@ def table_path(tables_dir: str, table: str) -> str:
     return f"{tables_dir.rstrip('/')}/{table}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has task slots.
+
+    Decoding is CPU work per message; a small dump stored as one row group
+    would otherwise decode in one task. Large dumps scan into many splits and
+    pass through unchanged, without a shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def read_topic(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """Read one stored topic dump and check its envelope."""
-    return check_envelope(spark.read.parquet(table_path(tables_dir, table)), table)
+    """Read one stored topic dump, check its envelope and spread a small scan over the task slots."""
+    return spread(check_envelope(spark.read.parquet(table_path(tables_dir, table)), table))
 
 
 def read_topics(spark: SparkSession, tables_dir: str, tables: Iterable[str] = tuple(TOPIC_TABLES)) -> DataFrame:

@@ -40,7 +40,7 @@ def make_stall_function(size: int = 5, threshold: float = 0.2):
             repeat[1:] = (p[1:] == p[:-1]) & (o[1:] == o[:-1])
         late = below | repeat
         fresh = pdf[~late]
-        out = [pdf[late].assign(window_range=np.nan, kind="late")]
+        out = [pdf[late].assign(window_range=np.nan, kind="late")] if late.any() else []
         if len(fresh):
             values = np.concatenate([np.asarray(temps, dtype=float), fresh["temperature"].to_numpy(dtype=float)])
             s = pd.Series(values)
@@ -48,13 +48,14 @@ def make_stall_function(size: int = 5, threshold: float = 0.2):
             lo = s.rolling(size, min_periods=size).min().to_numpy()[len(temps):]
             rng = hi - lo
             alert = ~np.isnan(rng) & (rng <= threshold)
-            out.append(fresh[alert].assign(window_range=rng[alert], kind="alert"))
+            if alert.any():
+                out.append(fresh[alert].assign(window_range=rng[alert], kind="alert"))
             keep = values[-(size - 1):] if size > 1 else values[:0]
             state.update((int(fresh["partition"].iloc[-1]), int(fresh["offset"].iloc[-1]), [float(x) for x in keep]))
-        res = pd.concat(out, ignore_index=True)
         cols = ["smoker", "partition", "offset", "reading_ts", "temperature", "window_range", "kind"]
-        if len(res):
+        if out:
+            res = pd.concat(out, ignore_index=True)
             res["smoker"] = key[0]
-        yield res.reindex(columns=cols)
+            yield res.reindex(columns=cols)
 
     return step
