@@ -25,14 +25,14 @@ def epoch_bucket(ts: Column, seconds: int) -> Column:
 
 
 # Broker-style ISO text: seconds with '+00:00', or naive with an optional fraction.
-ISO_OFFSET_OR_NAIVE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\+00:00|(\.\d{1,6})?)$"
+ISO_OFFSET_OR_NAIVE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\+00:00|(\.\d{1,6})?)\z"
 # Naive ISO text with optional fraction and optional '+00:00'.
-ISO_NAIVE_OPT_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(\+00:00)?$"
+ISO_NAIVE_OPT_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(\+00:00)?\z"
 
 
 def parse_utc(text: Column, shape: str = ISO_OFFSET_OR_NAIVE) -> Column:
     """Parse ISO text matching ``shape`` as a UTC timestamp; anything else (or an impossible date) is null."""
-    bare = F.regexp_replace(text, r"\+00:00$", "")
+    bare = F.regexp_replace(text, r"\+00:00\z", "")
     parsed = F.try_to_timestamp(F.concat(bare, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X"))
     return F.when(text.rlike(shape), parsed)
 

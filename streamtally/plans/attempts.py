@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.numbers import rate_pct
-from streamtally.functions.text import normalize_label, parse_flag
+from streamtally.functions.text import normalize_label, parse_flag, py_strip
 from streamtally.functions.timefmt import ISO_OFFSET_OR_NAIVE, epoch_bucket, parse_utc, utc_day, utc_floor
 from streamtally.operators import leaderboard as L
 from streamtally.operators.messages import csv_attempt_lines, csv_attempts, json_attempt_objects
@@ -215,8 +215,8 @@ def event_id_restarts(spark: SparkSession, tables_dir: str, bucket_size: int = 1
     the previous line of its partition; the partition is split into offset
     buckets and each bucket receives the last line before it.
     """
-    lines = counted_csv(spark, tables_dir, F.trim(F.col("event_id")).alias("eid_text"))
-    lines = lines.where(F.col("eid_text").rlike(r"^-?[0-9]+$")).select(
+    lines = counted_csv(spark, tables_dir, py_strip(F.col("event_id")).alias("eid_text"))
+    lines = lines.where(F.col("eid_text").rlike(r"^-?[0-9]+\z")).select(
         "partition", "offset", F.col("eid_text").cast("long").alias("eid")
     ).where(F.col("eid").isNotNull())
     rows, part = with_halo(lines, ["partition"], ["offset"], [F.floor(F.col("offset") / bucket_size)], 1)

@@ -145,3 +145,24 @@ def validity_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = v.where(F.col("success") != F.col("is_valid"))
     return out.select("partition", "offset", "evolution_key", match_key(F.col("act")).alias("action_key"),
                       F.col("success").alias("claimed"), F.col("is_valid").alias("checked"))
+
+
+# Reference SQL (DuckDB, tables as views by name) for jobs whose rules SQL states exactly.
+DRAW_SEQUENCE_IDS_SQL = """
+SELECT draw_id, row_number() OVER (ORDER BY draw_id) - 1 AS seq
+FROM evo_draws
+"""
+
+ACTION_POOL_SQL = """
+WITH loaded AS (
+  SELECT correct_action,
+         row_number() OVER (PARTITION BY evolution ORDER BY line_no) AS rn
+  FROM evo_rules
+)
+SELECT DISTINCT action FROM (
+  SELECT correct_action AS action FROM loaded WHERE rn = 1
+  UNION ALL
+  SELECT * FROM (VALUES ('Tossed a capture orb'), ('Shared a sweet fig'), ('Dozed in the sun'),
+                        ('Strolled by the river'), ('Spun in circles ✨')) AS extra(action)
+) WHERE action IS NOT NULL
+"""

@@ -22,3 +22,22 @@ def redact_messages(logs: DataFrame) -> DataFrame:
 
 def redact_log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return redact_messages(spark.read.parquet(table_path(tables_dir, "app_log")))
+
+
+# Reference SQL (DuckDB): the same replacements in the same order, skipping null or empty values.
+REDACT_LOG_MESSAGES_SQL = """
+WITH u AS (
+  SELECT record_id, home_dir, work_dir,
+         CASE WHEN coalesce(os_user, '') = '' THEN message ELSE replace(message, os_user, 'USER') END AS m
+  FROM app_log
+), h AS (
+  SELECT record_id, work_dir,
+         CASE WHEN coalesce(home_dir, '') = '' THEN m ELSE replace(m, home_dir, '~') END AS m
+  FROM u
+), w AS (
+  SELECT record_id,
+         CASE WHEN coalesce(work_dir, '') = '' THEN m ELSE replace(m, work_dir, 'PROJECT_ROOT') END AS m
+  FROM h
+)
+SELECT record_id, replace(m, '\\', '/') AS message FROM w
+"""

@@ -183,3 +183,35 @@ def custom_codec_decode(spark: SparkSession, tables_dir: str,
     """Decode every distinct record of the four topics with a caller-supplied deserializer."""
     t = once_per_record(read_topics(spark, tables_dir).select(*RECORD_KEY, "value"))
     return decode_with(t, codec).select(*RECORD_KEY, "text")
+
+
+_ALL_TOPICS_SQL = """(
+  SELECT * FROM evo_csv_topic UNION ALL SELECT * FROM evo_json_topic
+  UNION ALL SELECT * FROM chat_topic UNION ALL SELECT * FROM smoker_topic)"""
+
+# Reference SQL (DuckDB, tables as views by name) for jobs whose rules SQL states exactly.
+PARTITION_OFFSET_RANGES_SQL = f"""
+SELECT topic, "partition",
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       count(DISTINCT "offset") AS records,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing_offsets,
+       count(*) - count(DISTINCT "offset") AS copies,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM {_ALL_TOPICS_SQL} t
+GROUP BY topic, "partition"
+"""
+
+REDELIVERED_OFFSETS_SQL = f"""
+SELECT topic, "partition", "offset", count(*) AS copies, min("timestamp") AS "timestamp"
+FROM {_ALL_TOPICS_SQL} t
+GROUP BY topic, "partition", "offset"
+HAVING count(*) > 1
+"""
+
+DECODE_TOPIC_TEXT_SQL = f"""
+SELECT topic, "partition", "offset",
+       try(decode(value)) AS text,
+       CASE WHEN value IS NULL THEN 'null_value'
+            WHEN try(decode(value)) IS NULL THEN 'bad_utf8' END AS reject_reason
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM {_ALL_TOPICS_SQL} t) d
+"""

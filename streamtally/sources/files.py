@@ -31,7 +31,7 @@ def _lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         F.input_file_name().alias("file"), F.col("value").alias("content"))
     body = F.regexp_replace(F.col("content"), r"\r?\n\z", "")
     return files.select("file", F.posexplode(F.split(body, r"\r?\n")).alias("i", "text")).select(
-        "file", (F.col("i") + 1).alias("line_no"), "text")
+        "file", (F.col("i") + 1).cast("long").alias("line_no"), "text")
 
 
 def csv_records(spark: SparkSession, paths: str | Sequence[str], required: Sequence[str]) -> DataFrame:
@@ -73,7 +73,7 @@ def first_line_per_value(rules: DataFrame) -> DataFrame:
 
 
 # A finite decimal number as text (sign, digits with an optional point, optional exponent).
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def file_stem(path: Column) -> Column:
