@@ -59,27 +59,31 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column | st
     max and min. With ``inclusive`` the current row counts, otherwise only
     rows before it. ``buckets`` must be non-decreasing along ``order``
     within a group. A prefix without rows gives 0 for count and null otherwise.
+
+    One window pass per bucket gives both the running values and the bucket
+    totals, so the input is exchanged once; the small table of bucket totals
+    is summed over earlier buckets and joined back on the bucket.
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     d, keys = _null_safe_keys(df, by)
     d, bcols = _with_buckets(d, buckets)
     part = keys + bcols
-    totals = d.groupBy(*part).agg(
-        *[_AGGS[kind][0](F.col(c) if isinstance(c, str) else c).alias(f"_t_{name}")
-          for name, (kind, c) in aggs.items()]
-    )
+    end = Window.currentRow if inclusive else -1
+    inside = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
+    whole = Window.partitionBy(*part)
+    cols = {}
+    for name, (kind, c) in aggs.items():
+        c = F.col(c) if isinstance(c, str) else c
+        cols[f"_l_{name}"] = _AGGS[kind][0](c).over(inside)
+        cols[f"_t_{name}"] = _AGGS[kind][0](c).over(whole)
+    local = d.withColumns(cols)
+    totals = local.groupBy(*part).agg(*[F.first(f"_t_{name}").alias(f"_t_{name}") for name in aggs])
     before = Window.partitionBy(*keys).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
     prior = totals.select(
         *part, *[_AGGS[kind][1](F.col(f"_t_{name}")).over(before).alias(f"_p_{name}")
                  for name, (kind, _) in aggs.items()]
     )
-    end = Window.currentRow if inclusive else -1
-    inside = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
-    local = d.withColumns({
-        f"_l_{name}": _AGGS[kind][0](F.col(c) if isinstance(c, str) else c).over(inside)
-        for name, (kind, c) in aggs.items()
-    })
-    joined = local.join(prior, on=part, how="left")
+    joined = local.drop(*[f"_t_{n}" for n in aggs]).join(prior, on=part, how="left")
     out = {}
     for name, (kind, _) in aggs.items():
         lv, pv = F.col(f"_l_{name}"), F.col(f"_p_{name}")

@@ -79,10 +79,15 @@ def read_topics(spark: SparkSession, tables_dir: str, tables: Iterable[str] = tu
 def once_per_record(df: DataFrame) -> DataFrame:
     """Keep one row per (topic, partition, offset); redelivered copies are identical.
 
-    Project to the needed columns before calling this so the shuffle moves
-    narrow rows; partial aggregation drops most copies before the exchange.
+    Rows sharing a record key are copies, so a distinct over the projected
+    columns keeps one per key. It plans as a hash aggregate with map-side
+    partial aggregation (``dropDuplicates`` keeps a first() per column,
+    which for strings falls back to a sort-based aggregate). Project to the
+    needed columns first so the exchange moves narrow rows.
     """
-    return df.dropDuplicates(list(RECORD_KEY))
+    if any(isinstance(f.dataType, (T.MapType, T.VariantType)) for f in df.schema.fields):
+        return df.dropDuplicates(list(RECORD_KEY))
+    return df.distinct()
 
 
 def utf8_text(value: Column) -> Column:
