@@ -15,7 +15,9 @@ from streamtally.sources.topics import read_topic
 from streamtally.streaming import jobs as J
 from streamtally.streaming.replay import stage_topic, write_ordered_ranges
 
-STAGE_RANGES = 6
+STAGE_RANGES = 4
+# range files per micro-batch when a stored dump is replayed as a stream
+FILES_PER_BATCH = 2
 
 
 def _staged(spark: SparkSession, tables_dir: str, table: str, out: str, ranges: int = STAGE_RANGES) -> str:
@@ -28,49 +30,49 @@ def _staged(spark: SparkSession, tables_dir: str, table: str, out: str, ranges:
 def author_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message counts per author as a checkpointed stream over the message topic."""
     out = new_run_dir(spark, "author_counts_stream")
-    J.author_counts_stream(spark, _staged(spark, tables_dir, "chat_topic", out), out)
+    J.author_counts_stream(spark, _staged(spark, tables_dir, "chat_topic", out), out, FILES_PER_BATCH)
     return J.author_counts_result(spark, out)
 
 
 def smoker_stalls_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stall alerts as a checkpointed stream over the readings topic."""
     out = new_run_dir(spark, "smoker_stalls_stream")
-    J.smoker_stalls_stream(spark, _staged(spark, tables_dir, "smoker_topic", out), out)
+    J.smoker_stalls_stream(spark, _staged(spark, tables_dir, "smoker_topic", out), out, FILES_PER_BATCH)
     return J.smoker_stalls_result(spark, out)
 
 
 def csv_leaderboard_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The CSV leaderboard as a checkpointed stream with a report per batch; returns the final board."""
     out = new_run_dir(spark, "csv_leaderboard_stream")
-    J.leaderboard_stream(spark, _staged(spark, tables_dir, "evo_csv_topic", out), out, "csv")
+    J.leaderboard_stream(spark, _staged(spark, tables_dir, "evo_csv_topic", out), out, "csv", FILES_PER_BATCH)
     return J.leaderboard_result(spark, out)
 
 
 def json_leaderboard_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The JSON leaderboard as a checkpointed stream with a report per batch; returns the final board."""
     out = new_run_dir(spark, "json_leaderboard_stream")
-    J.leaderboard_stream(spark, _staged(spark, tables_dir, "evo_json_topic", out), out, "json")
+    J.leaderboard_stream(spark, _staged(spark, tables_dir, "evo_json_topic", out), out, "json", FILES_PER_BATCH)
     return J.leaderboard_result(spark, out)
 
 
 def stream_leaderboard_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch, the CSV labels whose totals changed and their new ranks."""
     out = new_run_dir(spark, "stream_leaderboard_updates")
-    J.leaderboard_updates_stream(spark, _staged(spark, tables_dir, "evo_csv_topic", out), out)
+    J.leaderboard_updates_stream(spark, _staged(spark, tables_dir, "evo_csv_topic", out), out, FILES_PER_BATCH)
     return J.leaderboard_updates_result(spark, out)
 
 
 def stream_dedupe_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The CSV attempt topic with redelivered copies dropped as it streams."""
     out = new_run_dir(spark, "stream_dedupe_redelivered")
-    J.dedupe_stream(spark, _staged(spark, tables_dir, "evo_csv_topic", out), out)
+    J.dedupe_stream(spark, _staged(spark, tables_dir, "evo_csv_topic", out), out, FILES_PER_BATCH)
     return J.dedupe_result(spark, out)
 
 
 def attempts_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CSV attempts per label in one-minute event-time windows, closed by watermark."""
     out = new_run_dir(spark, "attempts_per_minute_stream")
-    J.attempts_per_minute(spark, _staged(spark, tables_dir, "evo_csv_topic", out), out)
+    J.attempts_per_minute(spark, _staged(spark, tables_dir, "evo_csv_topic", out), out, FILES_PER_BATCH)
     return J.attempts_per_minute_result(spark, out)
 
 
@@ -80,5 +82,5 @@ def attempts_publish_stream(spark: SparkSession, tables_dir: str, ranges: int =
     out = new_run_dir(spark, "attempts_publish_stream")
     draws = with_sequence(read_draws(spark, tables_dir), out="_seq")
     write_ordered_ranges(spark, draws, "_seq", f"{out}/source", f"{out}/staging", ranges)
-    J.publish_stream(spark, f"{out}/source", read_rules(spark, tables_dir), out)
+    J.publish_stream(spark, f"{out}/source", read_rules(spark, tables_dir), out, FILES_PER_BATCH)
     return J.publish_result(spark, out)
