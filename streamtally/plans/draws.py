@@ -166,3 +166,26 @@ SELECT DISTINCT action FROM (
                         ('Strolled by the river'), ('Spun in circles ✨')) AS extra(action)
 ) WHERE action IS NOT NULL
 """
+
+
+def validity_drift_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of arrival: JSON attempts, claimed and re-checked successes and how often they disagree.
+
+    A day whose disagreement share rises points at a producer checking
+    against stale rules.
+    """
+    from streamtally.functions.timefmt import utc_day
+    from streamtally.plans.attempts import counted_json
+
+    a = counted_json(spark, tables_dir, "success", "evolution", "action", "action_kind",
+                     utc_day(F.col("timestamp")).alias("day"))
+    a = a.where(F.col("action_kind").isin("missing", "null", "string")).withColumns({
+        "evo": F.coalesce(F.col("evolution"), F.lit("")), "act": F.coalesce(F.col("action"), F.lit(""))})
+    v = validate(a, first_rule_per_key(read_rules(spark, tables_dir)), "evo", "act")
+    agg = v.groupBy("day").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if("success").alias("claimed"),
+        F.count_if("is_valid").alias("checked"),
+        F.count_if(F.col("success") != F.col("is_valid")).alias("disagreements"),
+    )
+    return agg.withColumn("disagreement_pct", rate_pct(F.col("disagreements"), F.col("attempts")))

@@ -181,3 +181,39 @@ def approx_temperature_quantiles(spark: SparkSession, tables_dir: str, accuracy:
         F.percentile_approx("temperature", [0.5, 0.95], accuracy).alias("q"),
     )
     return agg.select("smoker", "kept", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
+
+
+# The holding band of a smoke, in degrees: readings inside it count as holding.
+HOLDING_BAND = (150.0, 170.0)
+
+
+def smoker_band_minutes(spark: SparkSession, tables_dir: str, band_width: float = 10.0,
+                        bucket_size: int = BUCKET) -> DataFrame:
+    """Minutes each smoker spends per temperature band, and inside the holding band.
+
+    A kept reading holds its temperature until the next kept reading of its
+    series; the gap between their reading times (when both parse and the
+    next is later) is credited to the reading's band. The next reading
+    comes from the same bucketed halo as the windows, over the reversed order.
+    """
+    from streamtally.operators.ordered import with_halo
+
+    r = kept(spark, tables_dir).withColumn("reading_time", parse_utc(F.col("reading_ts"), ISO_NAIVE_OPT_OFFSET))
+    rev = r.select("smoker", "partition", "offset", "temperature", "reading_time",
+                   (-F.col("partition")).alias("_np"), (-F.col("offset")).alias("_no"))
+    rows, part = with_halo(rev, ["smoker"], ["_np", "_no"], [F.col("_np"), F.floor(F.col("_no") / F.lit(bucket_size))], 1)
+    nxt = F.lag("reading_time", 1).over(Window.partitionBy(*part).orderBy("_np", "_no"))
+    held = rows.withColumn("next_time", nxt).where(~F.col("_halo"))
+    gap = (F.unix_micros("next_time") - F.unix_micros("reading_time")) / F.lit(60e6)
+    lo, hi = HOLDING_BAND
+    held = held.select(
+        "smoker",
+        (F.floor(F.col("temperature") / F.lit(band_width)) * F.lit(band_width)).alias("band_start"),
+        F.when(gap > 0, gap).alias("minutes"),
+        F.col("temperature").between(lo, hi).alias("holding"),
+    )
+    return held.groupBy("smoker", "band_start").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.coalesce(F.sum("minutes"), F.lit(0.0)).alias("minutes"),
+        F.coalesce(F.sum(F.when(F.col("holding"), F.col("minutes"))), F.lit(0.0)).alias("holding_minutes"),
+    )

@@ -105,3 +105,23 @@ def test_redact(spark, odd_dir):
                 m = m.replace(s, rep)
         assert got[r["record_id"]] == m
         assert "\\" not in got[r["record_id"]]
+
+
+def test_validity_drift_daily(spark, odd_dir):
+    from datetime import timezone
+    rules = first_rules(odd_dir)
+    days = defaultdict(lambda: [0, 0, 0, 0])
+    for a in B.json_attempts(odd_dir):
+        o = a["obj"]
+        act = o.get("chosen_action")
+        if not (act is None or isinstance(act, str)):
+            continue
+        _, ok = check(rules, o.get("chosen_evolution") or "", act or "")
+        d = days[a["timestamp"].astimezone(timezone.utc).date()]
+        d[0] += 1
+        d[1] += a["success"]
+        d[2] += ok
+        d[3] += ok != a["success"]
+    got = {r.day: (r.attempts, r.claimed, r.checked, r.disagreements, r.disagreement_pct)
+           for r in D.validity_drift_daily(spark, odd_dir).collect()}
+    assert got == {k: (v[0], v[1], v[2], v[3], B.rate_pct(v[3], v[0])) for k, v in days.items()}

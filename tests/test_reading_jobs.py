@@ -101,3 +101,25 @@ def test_quantile_ranks(spark, odd_dir):
             lo = vals.index(v) + 1
             hi = n - vals[::-1].index(v)
             assert lo - (0.01 * n + 1) <= q * n <= hi + (0.01 * n + 1)
+
+
+@pytest.mark.parametrize("bucket", [100_000, 3])
+def test_band_minutes(spark, odd_dir, bucket):
+    import math
+    kept = B.kept_readings(odd_dir)
+    want = defaultdict(lambda: [0, 0.0, 0.0])
+    for s, rows in B.series(kept).items():
+        for i, r in enumerate(rows):
+            band = math.floor(r["temperature"] / 10.0) * 10.0
+            w = want[(s, band)]
+            w[0] += 1
+            t, n = _parse(r["reading_ts"]), _parse(rows[i + 1]["reading_ts"]) if i + 1 < len(rows) else None
+            if t is not None and n is not None and n > t:
+                m = (n - t).total_seconds() / 60.0
+                w[1] += m
+                w[2] += m if 150.0 <= r["temperature"] <= 170.0 else 0.0
+    got = {(r.smoker, r.band_start): (r.readings, r.minutes, r.holding_minutes)
+           for r in R.smoker_band_minutes(spark, odd_dir, bucket_size=bucket).collect()}
+    assert set(got) == set(want)
+    for k, (n, m, h) in want.items():
+        assert got[k][0] == n and abs(got[k][1] - m) < 1e-6 and abs(got[k][2] - h) < 1e-6
