@@ -282,12 +282,12 @@ def leaderboard_snapshots(spark: SparkSession, tables_dir: str, tick_seconds: in
     row per tick of the span; they are broadcast when the span is small.
     """
     lines = counted_csv(spark, tables_dir, epoch_bucket(F.col("timestamp"), tick_seconds).alias("tick"), "label", "success")
+    # one row per (tick, label) with events, written once to the shared checkpoint folder
     per = lines.groupBy("tick", "label").agg(
         F.count(F.lit(1)).alias("a"), F.count_if("success").alias("s")
-    ).persist()
+    ).checkpoint()
     span = per.agg(F.min("tick").alias("lo"), F.max("tick").alias("hi")).first()
     if span is None or span["lo"] is None:
-        per.unpersist()
         schema = ("tick_end timestamp, rank int, label string, attempts bigint, successes bigint, "
                   "success_rate_pct double, total bigint, success bigint")
         return spark.createDataFrame([], schema)
