@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.functions.codecs import encode_csv, encode_json, python_bool_text
 from streamtally.functions.timefmt import iso_seconds_utc
 from streamtally.operators.rules import first_rule_per_key, validate
 from streamtally.plans.draws import read_draws, read_rules, with_sequence
@@ -37,12 +38,6 @@ def outcome_message(species: Column, evolution: Column, ok: Column, draw_id: Col
         F.replace(line, F.lit("%s"), species))
 
 
-def csv_field(c: Column) -> Column:
-    """Minimal CSV quoting: quote a field holding a comma, quote, CR or LF; double its quotes."""
-    s = F.coalesce(c.cast("string"), F.lit(""))
-    return F.when(s.rlike('[,"\r\n]'), F.concat(F.lit('"'), F.replace(s, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(s)
-
-
 def load_rules_once(rules: DataFrame) -> DataFrame:
     """The first rule per key, computed and cached once for the whole job."""
     first = first_rule_per_key(rules).cache()
@@ -66,20 +61,20 @@ def checked_events(draws: DataFrame, first_rules: DataFrame, with_ids: bool = Tr
 
 
 def csv_message(events: DataFrame) -> Column:
-    fields = [F.lit(ATTEMPT_EVENT), F.col("species"), F.col("chosen_evolution"), F.col("chosen_action"),
-              F.when(F.col("is_valid"), F.lit("True")).otherwise(F.lit("False")),
-              F.col("message"), F.col("author"), F.col("ts"), F.col("event_id")]
-    return F.encode(F.concat_ws(",", *[csv_field(f) for f in fields]), "UTF-8")
+    """The nine-field headerless CSV attempt line."""
+    return encode_csv([F.lit(ATTEMPT_EVENT), F.col("species"), F.col("chosen_evolution"), F.col("chosen_action"),
+                       python_bool_text(F.col("is_valid")), F.col("message"), F.col("author"), F.col("ts"),
+                       F.col("event_id")])
 
 
 def json_message(events: DataFrame) -> Column:
-    obj = F.struct(
+    """The nine-key JSON attempt object."""
+    return encode_json([
         F.lit(ATTEMPT_EVENT).alias("event"), F.col("species").alias("species"),
         F.col("chosen_evolution").alias("chosen_evolution"), F.col("chosen_action").alias("chosen_action"),
         F.col("is_valid").alias("is_valid"), F.col("message").alias("message"), F.col("author").alias("author"),
         F.col("ts").alias("ts"), F.col("event_id").alias("event_id"),
-    )
-    return F.encode(F.to_json(obj, {"ignoreNullFields": "false"}), "UTF-8")
+    ])
 
 
 def envelope(messages: DataFrame, topic: str) -> DataFrame:

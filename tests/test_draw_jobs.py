@@ -125,3 +125,35 @@ def test_validity_drift_daily(spark, odd_dir):
     got = {r.day: (r.attempts, r.claimed, r.checked, r.disagreements, r.disagreement_pct)
            for r in D.validity_drift_daily(spark, odd_dir).collect()}
     assert got == {k: (v[0], v[1], v[2], v[3], B.rate_pct(v[3], v[0])) for k, v in days.items()}
+
+
+def test_publish_messages(spark, odd_dir, scratch):
+    import csv
+    import json
+    from streamtally.plans.publish import attempts_publish_csv, attempts_publish_json
+    rules = first_rules(odd_dir)
+    draws = {d["draw_id"]: d for d in B.load(odd_dir, "evo_draws")}
+    order = sorted(draws)
+    for fmt, job in (("csv", attempts_publish_csv), ("json", attempts_publish_json)):
+        got = job(spark, odd_dir, out_dir=f"{scratch}/{fmt}").collect()
+        assert sorted(r.event_id for r in got) == list(range(len(draws)))
+        for r in got:
+            d = draws[r.draw_id]
+            rule, ok = check(rules, d["chosen_evolution"], d["chosen_action"])
+            assert r.event_id == order.index(r.draw_id)
+            assert r.is_valid == ok
+            assert r.expected_action == (None if rule is None else (rule["correct_action"] or ""))
+            text = bytes(r.value).decode("utf-8")
+            if fmt == "csv":
+                f = next(csv.reader([text]))
+                assert len(f) == 9 and "\n" not in text.rstrip("\n") or "\n" in (d["chosen_action"] or "")
+                assert f[0] == "evolution_attempt" and f[2] == (d["chosen_evolution"] or "")
+                assert f[3] == (d["chosen_action"] or "") and f[4] == ("True" if ok else "False")
+                assert f[8] == str(r.event_id)
+            else:
+                o = json.loads(text)
+                assert set(o) == {"event", "species", "chosen_evolution", "chosen_action", "is_valid",
+                                  "message", "author", "ts", "event_id"}
+                assert o["chosen_action"] == d["chosen_action"] and o["is_valid"] is ok
+                assert o["event_id"] == r.event_id
+    assert spark.read.parquet(f"{scratch}/csv/topic").count() == len(draws)
