@@ -69,18 +69,33 @@ def json_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return once.where(F.col("reason") == "rejected")
 
 
+def csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct CSV record with status, label and success; the raw value is kept for rejected lines only."""
+    configure(spark)
+    lines = csv_attempts(read_topic(spark, tables_dir, CSV_TABLE))
+    rejected = F.col("status").isin("null_value", "bad_utf8", "newline")
+    return once_per_record(lines.select(*RECORD_KEY, "timestamp", "status", "label", "success",
+                                        F.when(rejected, F.col("value")).alias("value")))
+
+
 def csv_leaderboard_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The CSV leaderboard consumer's final report as a batch job.
 
-    Writes the ranked board (with top-five bar lengths), the overall line, the
-    report text and a quarantine of rejected lines below ``out_dir`` (a new
-    folder under the shared root by default) and returns the board.
+    Decodes the topic once into a narrow record table, then writes the ranked
+    board (with top-five bar lengths), the overall line, the report text and
+    a quarantine of rejected lines below ``out_dir`` (a new folder under the
+    shared root by default) and returns the board.
     """
     out = out_dir or new_run_dir(spark, "csv_leaderboard_report")
-    board = write_and_read(spark, csv_board(spark, tables_dir), f"{out}/board")
+    records = write_and_read(spark, csv_records(spark, tables_dir), f"{out}/records")
+    counted = records.where(F.col("status") == "ok")
+    board = L.with_bars(L.rank_board(L.success_rollup(counted))).select(*BOARD_COLUMNS, "bar_len")
+    board = write_and_read(spark, board, f"{out}/board")
     overall = write_and_read(spark, L.overall_from_board(board), f"{out}/overall")
     write_table(L.report_lines(board, overall).coalesce(1), f"{out}/report")
-    write_table(csv_quarantine(spark, tables_dir), f"{out}/quarantine")
+    quarantine = records.where(F.col("status").isin("null_value", "bad_utf8", "newline"))
+    write_table(quarantine.select(*RECORD_KEY, "timestamp", F.col("status").alias("reason"), "value"),
+                f"{out}/quarantine")
     return board
 
 
@@ -99,17 +114,31 @@ def json_report_lines(board: DataFrame, overall: DataFrame, k: int = 5) -> DataF
     return lines.select(F.row_number().over(Window.orderBy("o")).cast("int").alias("line_no"), "text")
 
 
+def json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct JSON attempt record with status, label and success; the raw value is kept for rejected ones."""
+    configure(spark)
+    objs = json_attempt_objects(read_topic(spark, tables_dir, JSON_TABLE))
+    return once_per_record(objs.select(*RECORD_KEY, "timestamp", "status", "label", "success",
+                                       F.when(F.col("status") == "rejected", F.col("value")).alias("value")))
+
+
 def json_leaderboard_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The JSON leaderboard consumer's final report as a batch job.
 
-    Writes the ranked board (with best and worst flags), the overall line, the
-    report text and a quarantine of rejected records; returns the board.
+    Decodes the topic once, then writes the ranked board (with best and
+    worst flags), the overall line, the report text and a quarantine of
+    rejected records; returns the board.
     """
     out = out_dir or new_run_dir(spark, "json_leaderboard_report")
-    board = write_and_read(spark, json_board(spark, tables_dir), f"{out}/board")
+    records = write_and_read(spark, json_records(spark, tables_dir), f"{out}/records")
+    counted = records.where(F.col("status") == "ok")
+    board = L.with_best_worst(L.rank_board(L.success_rollup(counted))).select(*BOARD_COLUMNS, "is_best", "is_worst")
+    board = write_and_read(spark, board, f"{out}/board")
     overall = write_and_read(spark, L.overall_from_board(board), f"{out}/overall")
     write_table(json_report_lines(board, overall).coalesce(1), f"{out}/report")
-    write_table(json_quarantine(spark, tables_dir), f"{out}/quarantine")
+    quarantine = records.where(F.col("status") == "rejected")
+    write_table(quarantine.select(*RECORD_KEY, "timestamp", F.col("status").alias("reason"), "value"),
+                f"{out}/quarantine")
     return board
 
 

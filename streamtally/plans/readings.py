@@ -73,14 +73,22 @@ def smoker_stalls_batch(spark: SparkSession, tables_dir: str, out_dir: str | Non
                         bucket_size: int = BUCKET) -> DataFrame:
     """Stall alerts over the stored readings topic.
 
-    Writes the alerts and a quarantine of rejected readings (with reason) and
-    returns the alerts.
+    Decodes the topic once into a narrow record table (the raw value kept for
+    rejected readings only), then writes the alerts and a quarantine of
+    rejected readings (with reason) and returns the alerts.
     """
     out = out_dir or new_run_dir(spark, "smoker_stalls_batch")
-    alerts = write_and_read(spark, stall_alerts(kept(spark, tables_dir), bucket_size=bucket_size), f"{out}/alerts")
-    rec = smoker_readings(read_topic(spark, tables_dir, TABLE))
-    once = once_per_record(rec.select(*RECORD_KEY, "smoker", "timestamp", F.col("status").alias("reason"), "value"))
-    write_table(once.where(~F.col("reason").isin("ok", "missing_field")), f"{out}/quarantine")
+    configure(spark)
+    r = smoker_readings(read_topic(spark, tables_dir, TABLE))
+    rejected = ~F.col("status").isin("ok", "missing_field")
+    rec = once_per_record(r.select(*RECORD_KEY, "timestamp", "status", "smoker", "reading_ts", "temperature",
+                                   F.when(rejected, F.col("value")).alias("value")))
+    records = write_and_read(spark, rec, f"{out}/records")
+    kept_rows = records.where(F.col("status") == "ok").select("smoker", "partition", "offset", "reading_ts", "temperature")
+    alerts = write_and_read(spark, stall_alerts(kept_rows, bucket_size=bucket_size), f"{out}/alerts")
+    bad = records.where(~F.col("status").isin("ok", "missing_field"))
+    write_table(bad.select(*RECORD_KEY, "smoker", "timestamp", F.col("status").alias("reason"), "value"),
+                f"{out}/quarantine")
     return alerts
 
 
