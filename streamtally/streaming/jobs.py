@@ -8,6 +8,11 @@ a restart resumes from the checkpoint, never from zero. ``trigger`` is
 interval such as "15 seconds" for a live job. Per-batch outputs written by
 ``foreachBatch`` are replaced whole per batch id, so a replayed batch
 leaves the same files.
+
+Messages are decoded once: a first query decodes each micro-batch into
+narrow records (``out/records``, a file sink that commits each batch
+exactly once), and the result and quarantine queries stream from that
+folder. A reader of a file-sink folder sees whole committed batches only.
 """
 
 from __future__ import annotations
@@ -49,6 +54,23 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
+def _decode_stage(decoded: DataFrame, out: str, trigger: str | None, dedupe: bool = True):
+    """Start the query writing decoded records to ``out/records``; returns it and the records stream opener."""
+    rows = decoded.dropDuplicates(list(RECORD_KEY)) if dedupe else decoded
+    q = _start(rows.writeStream.format("parquet").option("path", f"{out}/records"), f"{out}/checkpoints/records", trigger)
+    schema = decoded.schema
+
+    def records(spark: SparkSession) -> DataFrame:
+        return spark.readStream.schema(schema).parquet(f"{out}/records")
+    return q, records
+
+
+def _run_after(first, trigger: str | None) -> None:
+    """On a run over available data, the decode query finishes before its readers start."""
+    if trigger is None:
+        first.awaitTermination()
+
+
 def _latest_per_key(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
     """The row of each key from the highest batch id it appears in."""
     changes = spark.read.parquet(root)
@@ -62,11 +84,14 @@ def author_counts_stream(spark: SparkSession, source: str, out: str, files_per_b
                          trigger: str | None = None):
     """Running message counts per author; each batch writes the authors whose counts changed.
 
-    A second query appends rejected records to ``out/quarantine``. Both
-    deduplicate redelivered records against their checkpointed state.
+    Redelivered records are dropped against the decode query's checkpointed
+    state; rejected records are appended to ``out/quarantine``.
     """
-    s = chat_messages(topic_stream(spark, source, files_per_batch)).select(*RECORD_KEY, "timestamp", "status", "author", "value")
-    once = s.dropDuplicates(list(RECORD_KEY))
+    s = chat_messages(topic_stream(spark, source, files_per_batch)).select(
+        *RECORD_KEY, "timestamp", "status", "author", F.when(F.col("status") != "ok", F.col("value")).alias("value"))
+    q0, records = _decode_stage(s, out, trigger)
+    _run_after(q0, trigger)
+    once = records(spark)
     counts = once.where(F.col("status") == "ok").groupBy("author").agg(F.count(F.lit(1)).alias("messages"))
 
     def write_changes(df: DataFrame, batch_id: int) -> None:
@@ -76,7 +101,7 @@ def author_counts_stream(spark: SparkSession, source: str, out: str, files_per_b
     rejected = once.where(F.col("status") != "ok").withColumnRenamed("status", "reason").drop("author")
     q2 = _start(rejected.writeStream.format("parquet").option("path", f"{out}/quarantine"),
                 f"{out}/checkpoints/quarantine", trigger)
-    return _finish([q1, q2], trigger)
+    return _finish([q0, q1, q2], trigger)
 
 
 def author_counts_result(spark: SparkSession, out: str) -> DataFrame:
@@ -90,20 +115,27 @@ def smoker_stalls_stream(spark: SparkSession, source: str, out: str, files_per_b
                          size: int = 5, threshold: float = 0.2, trigger: str | None = None):
     """Stall alerts per smoker with the window state kept in the checkpoint.
 
-    Alerts and late (replayed) readings are appended to ``out/events``
+    Redelivered readings are not dropped on decode: the state function flags
+    them late. Alerts and late readings are appended to ``out/events``
     partitioned by kind; rejected readings go to ``out/quarantine``.
     """
     s = smoker_readings(topic_stream(spark, source, files_per_batch))
-    kept = s.where(F.col("status") == "ok").select("smoker", "partition", "offset", "reading_ts", "temperature")
+    rejected = ~F.col("status").isin("ok", "missing_field")
+    s = s.select(*RECORD_KEY, "timestamp", "status", "smoker", "reading_ts", "temperature",
+                 F.when(rejected, F.col("value")).alias("value"))
+    q0, records = _decode_stage(s, out, trigger, dedupe=False)
+    _run_after(q0, trigger)
+    rec = records(spark)
+    kept = rec.where(F.col("status") == "ok").select("smoker", "partition", "offset", "reading_ts", "temperature")
     events = kept.groupBy("smoker").applyInPandasWithState(
         make_stall_function(size, threshold), OUTPUT_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
     q1 = _start(events.writeStream.format("parquet").partitionBy("kind").option("path", f"{out}/events"),
                 f"{out}/checkpoints/events", trigger)
-    rejected = s.where(~F.col("status").isin("ok", "missing_field")).select(
+    bad = rec.where(~F.col("status").isin("ok", "missing_field")).select(
         *RECORD_KEY, "smoker", "timestamp", F.col("status").alias("reason"), "value")
-    q2 = _start(rejected.writeStream.format("parquet").option("path", f"{out}/quarantine"),
+    q2 = _start(bad.writeStream.format("parquet").option("path", f"{out}/quarantine"),
                 f"{out}/checkpoints/quarantine", trigger)
-    return _finish([q1, q2], trigger)
+    return _finish([q0, q1, q2], trigger)
 
 
 def smoker_stalls_result(spark: SparkSession, out: str) -> DataFrame:
@@ -118,10 +150,6 @@ def _csv_counted(stream: DataFrame) -> DataFrame:
     return csv_attempts(stream).select(*RECORD_KEY, "timestamp", "status", "label", "success", "value")
 
 
-def _json_counted(stream: DataFrame) -> DataFrame:
-    return json_attempt_objects(stream).select(*RECORD_KEY, "timestamp", "status", "label", "success", "value")
-
-
 def _report_batch(out: str, bars: bool) -> Callable[[DataFrame, int], None]:
     """Write the ranked board, the overall line and the report text of one batch under its id."""
     def write(board: DataFrame, batch_id: int) -> None:
@@ -151,17 +179,21 @@ def leaderboard_stream(spark: SparkSession, source: str, out: str, kind: str = "
     report text. Rejected records are appended to ``out/quarantine``.
     """
     raw = topic_stream(spark, source, files_per_batch)
-    s = _csv_counted(raw) if kind == "csv" else _json_counted(raw)
-    once = s.dropDuplicates(list(RECORD_KEY))
+    bad = ["null_value", "bad_utf8", "newline"] if kind == "csv" else ["rejected"]
+    decoded = csv_attempts(raw) if kind == "csv" else json_attempt_objects(raw)
+    s = decoded.select(*RECORD_KEY, "timestamp", "status", "label", "success",
+                       F.when(F.col("status").isin(*bad), F.col("value")).alias("value"))
+    q0, records = _decode_stage(s, out, trigger)
+    _run_after(q0, trigger)
+    once = records(spark)
     board = once.where(F.col("status") == "ok").groupBy("label").agg(
         F.count(F.lit(1)).alias("attempts"), F.count_if("success").alias("successes"))
     q1 = _start(board.writeStream.outputMode("complete").foreachBatch(_report_batch(out, kind == "csv")),
                 f"{out}/checkpoints/board", trigger)
-    bad = ["null_value", "bad_utf8", "newline"] if kind == "csv" else ["rejected"]
     rejected = once.where(F.col("status").isin(*bad)).select(*RECORD_KEY, "timestamp", F.col("status").alias("reason"), "value")
     q2 = _start(rejected.writeStream.format("parquet").option("path", f"{out}/quarantine"),
                 f"{out}/checkpoints/quarantine", trigger)
-    return _finish([q1, q2], trigger)
+    return _finish([q0, q1, q2], trigger)
 
 
 def leaderboard_result(spark: SparkSession, out: str) -> DataFrame:
