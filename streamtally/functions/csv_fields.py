@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field with the comma before it; the line gets a leading comma so no match is empty.
-_FIELD = r'(?s),("(?:[^"]|"")*(?:"[^,]*)?|[^,]*)'
+_FIELD = r'(?s),("(?:[^"]|"")*+(?:"[^,]*)?|[^,]*)'
 # Quoted sections that start a field: removed to find line breaks outside quotes.
-_QUOTED_SECTION = r'(?s)(?:^|(?<=,))"(?:[^"]|"")*(?:"|\z)'
+_QUOTED_SECTION = r'(?s)(?:^|(?<=,))"(?:[^"]|"")*+(?:"|\z)'
 
 ATTEMPT_FIELDS = (
     "event", "species", "chosen_evolution", "chosen_action", "is_valid",
@@ -37,8 +37,9 @@ def split_fields(line: Column) -> Column:
     tokens = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
     def unquote(tok: Column) -> Column:
-        inner = F.regexp_extract(tok, r'(?s)^"((?:[^"]|"")*)', 1)
-        tail = F.regexp_extract(tok, r'(?s)^"(?:[^"]|"")*"(.*)$', 1)
+        # possessive: an escaped quote is never taken for the closing one
+        inner = F.regexp_extract(tok, r'(?s)^"((?:[^"]|"")*+)', 1)
+        tail = F.regexp_extract(tok, r'(?s)^"(?:[^"]|"")*+"(.*)$', 1)
         return F.when(tok.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), tail)).otherwise(tok)
 
     return F.transform(tokens, unquote)
