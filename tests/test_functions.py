@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.numbers import bar_length, overall_pcts, rate_pct, round1_binary
 from streamtally.functions.text import match_key, normalize_label, parse_flag, py_strip, redact
 
-TEXTS = ["\tmr. MIME ", None, "", " Straße", "STRASSE", "ΣΑΣ", "ẞig", "\x1cEevee\x1f", "\u3000x\u2003",
+TEXTS = ["\tmr. MIME ", None, "", " Straße", "STRASSE", "ΣΑΣ", "ẞig", "\x1cMorvik\x1f", "\u3000x\u2003",
          "İstanbul", "ß", "ǆemal", " YES ", "t", "1", "on", "2", "y", "True", "FALSE"]
 
 
