@@ -144,19 +144,22 @@ def latin1_codec(value: Column) -> Column:
     return F.decode(value, "ISO-8859-1")
 
 
-def decode_with(df: DataFrame, codec: Callable[[Column], Column] | Callable[[bytes], str]) -> DataFrame:
+def decode_with(df: DataFrame, codec: Callable[[Column], Column] | Callable[[bytes], str],
+                python: bool | None = None) -> DataFrame:
     """Decode ``value`` with a caller-supplied deserializer into ``text``.
 
     ``codec`` is either a ``Column -> Column`` builder, which stays in the
-    JVM, or a plain Python ``bytes -> str`` function, which runs in
-    Arrow batches through a pandas UDF; a value it cannot decode, or a null
-    value, gives a null text.
+    JVM, or a plain Python ``bytes -> str`` function, which runs in Arrow
+    batches through a pandas UDF; a value it cannot decode, or a null value,
+    gives a null text. ``python`` says which it is; by default a codec whose
+    first parameter is annotated ``Column`` is a builder.
     """
-    import inspect
+    if python is None:
+        import inspect
 
-    params = list(inspect.signature(codec).parameters.values())
-    annotation = params[0].annotation if params else None
-    if annotation in (Column, "Column"):
+        params = list(inspect.signature(codec).parameters.values())
+        python = not (params and params[0].annotation in (Column, "Column"))
+    if not python:
         return df.withColumn("text", codec(F.col("value")))
 
     def _decode(values: pd.Series) -> pd.Series:

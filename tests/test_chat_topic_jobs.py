@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute as B
 from streamtally.plans import chat as C
@@ -136,5 +137,7 @@ def test_custom_codec(spark, odd_dir):
     for r in got:
         v = uniq[(r.topic, r.partition, r.offset)]
         assert r.text == (None if v is None else bytes(v).decode("utf-8", errors="replace"))
-    jvm = T.decode_with(spark.createDataFrame([(b"caf\xe9",)], "value binary"), T.latin1_codec).first().text
-    assert jvm == "café"
+    one = spark.createDataFrame([(b"caf\xe9",)], "value binary")
+    assert T.decode_with(one, T.latin1_codec).first().text == "café"
+    assert T.decode_with(one, lambda c: F.decode(c, "ISO-8859-1"), python=False).first().text == "café"
+    assert T.decode_with(one, lambda b: b.decode("latin-1").upper(), python=True).first().text == "CAFÉ"
