@@ -29,6 +29,8 @@ from streamtally.llm.batches import row_key, run_starts, slices
 from streamtally.llm.components import connected_components
 
 BITS = 64
+#: Parts of the grid in which neighbours must agree. With four, hardly any unrelated fingerprints share a cell before there are hundreds of millions.
+MATCHING_PARTS = 4
 
 
 def shingle_hashes(text: str, words: int) -> np.ndarray:
@@ -86,8 +88,7 @@ def _cells(distance: int, parts: int) -> F.Column:
     masks = [sum(1 << b for b in range(lo, hi)) for lo, hi in zip(edges, edges[1:])]
     signed = lambda x: x - (1 << 64) if x >> 63 else x
     chosen = combinations(range(parts), parts - distance)
-    return F.array(*[F.struct(F.lit(i).alias("choice"), ones.bitwiseAND(F.lit(signed(sum(masks[p] for p in c)))).alias("counts"))
-                     for i, c in enumerate(chosen)])
+    return F.array(*[F.xxhash64(F.lit(i), ones.bitwiseAND(F.lit(signed(sum(masks[p] for p in c))))) for i, c in enumerate(chosen)])
 
 
 def _around(distance: int) -> F.Column:
@@ -105,7 +106,7 @@ def link_fingerprints(fingerprints: DataFrame, distance: int = 2) -> DataFrame:
     connected through links.
     """
     distinct = fingerprints.select("fingerprint").distinct()
-    cells = distinct.select("fingerprint", F.explode(_cells(distance, distance + 2)).alias("cell"))
+    cells = distinct.select("fingerprint", F.explode(_cells(distance, distance + MATCHING_PARTS)).alias("cell"))
     shared = cells.groupBy("cell").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).where("low < high")
     near = cells.join(shared.select("cell"), "cell").select("fingerprint").distinct()
     around = near.select("fingerprint", F.explode(_around(distance)).alias("x")).select("fingerprint", "x.*")
