@@ -96,9 +96,10 @@ def _in_order_with_next(docs: DataFrame) -> DataFrame:
     """Rows in ranges of ``key``, each range in one partition and ending with a copy of the row that follows it.
 
     Ranges are found from the ids alone; the texts move once. After the last range comes the first row.
+    There are as many ranges as the session has shuffle partitions.
     """
     spark = docs.sparkSession
-    keys = docs.select("key").repartitionByRange("key").groupBy(F.spark_partition_id().alias("range")).agg(F.min("key").alias("low"))
+    keys = docs.select("key").repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "key").groupBy(F.spark_partition_id().alias("range")).agg(F.min("key").alias("low"))
     lows = np.array(sorted(r["low"] for r in keys.collect()), dtype=np.int64)
     shared = spark.sparkContext.broadcast(lows)
 
