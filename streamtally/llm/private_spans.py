@@ -136,10 +136,10 @@ def find_private_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
 def redact(docs: DataFrame, found: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with each span of ``found`` replaced by its kind in brackets; overlapping spans leave no rest."""
-    spans = found.where("size(spans) > 0").select(F.col("key").alias("_key"), F.col("spans").alias("_spans")).dropDuplicates(["_key"])
-    keyed = docs.withColumn("_key", row_key(doc_id, text)).join(spans, "_key", "left")
-    own = f"`{text}`"
-    changed = F.expr(f"""aggregate(_spans, struct(0 as pos, '' as done), (at, s) -> if(s.end <= at.pos, at, struct(s.end as pos,
-        concat(at.done, substring({own}, at.pos + 1, greatest(0, s.start - at.pos)), '[', upper(s.kind), ']') as done)),
-        at -> concat(at.done, substring({own}, at.pos + 1)))""")
-    return keyed.withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(changed)).select(*docs.columns)
+    spans = found.where("size(spans) > 0").select("key", "spans").dropDuplicates(["key"])
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), row_key(doc_id, text).alias("key")).join(spans, "key", "left")
+    changed = F.expr("""aggregate(spans, struct(0 as pos, '' as done), (at, s) -> if(s.end <= at.pos, at, struct(s.end as pos,
+        concat(at.done, substring(text, at.pos + 1, greatest(0, s.start - at.pos)), '[', upper(s.kind), ']') as done)),
+        at -> concat(at.done, substring(text, at.pos + 1)))""")
+    hidden = F.when(F.col("spans").isNull(), F.col("text")).otherwise(changed)
+    return rows.select(*[hidden.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])

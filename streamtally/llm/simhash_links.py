@@ -132,9 +132,9 @@ def simhash_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 3, distance: int = 2) -> DataFrame:
     """One row of ``docs`` from each group of near copies, the one with the smallest id."""
     prints, ids = _groups(docs, doc_id, text, words, distance)
-    first = prints.join(ids, "fingerprint").groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("_key"))
-    kept = docs.withColumn("_key", row_key(doc_id, text)).join(first.select("_key"), "_key", "left_semi")
-    return kept.dropDuplicates(["_key"]).select(*docs.columns)
+    first = prints.join(ids, "fingerprint").groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("key"))
+    rows = docs.select(F.struct("*").alias("row"), row_key(doc_id, text).alias("key"))
+    return rows.join(first.select("key"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def _groups(docs: DataFrame, doc_id: str, text: str, words: int, distance: int) -> tuple[DataFrame, DataFrame]:

@@ -72,8 +72,9 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], weights: dict[str, d
     are taken together. Rows without tokens are never taken. Null values are nodes of their own with weight 1.
     """
     names = [f"_level_{k}" for k in levels]
-    placed = docs.withColumns({**{n: c.cast("string") for n, c in zip(names, levels.values())}, "_tokens": count_tokens(F.col(text))})
-    narrow = placed.where("_tokens > 0").select(*names, F.col(doc_id).alias("_id"), "_tokens").checkpoint()
+    placed = docs.select(F.struct("*").alias("_row"), *[c.cast("string").alias(n) for n, c in zip(names, levels.values())],
+                         F.col(doc_id).alias("_id"), count_tokens(F.col(text)).alias("_tokens")).where("_tokens > 0")
+    narrow = placed.select(*names, "_id", "_tokens").checkpoint()
     leaves = narrow.groupBy(*names).agg(F.sum("_tokens").alias("supply"))
     budget = budget if budget is not None else leaves.agg(F.coalesce(F.sum("supply"), F.lit(0))).first()[0]
     quotas = allocate(leaves, names, {f"_level_{k}": v for k, v in weights.items()}, budget, epochs)
@@ -92,6 +93,6 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], weights: dict[str, d
     cuts = within.withColumn("sum", F.col("before") + sums).where("sum < _rest").groupBy(*names).agg(F.max("_order").alias("_cut"))
     limits = quotas.join(cuts.select(*[F.col(n).alias(f"_{n}") for n in names], "_cut"),
                          reduce(Column.__and__, [F.col(n).eqNullSafe(F.col(f"_{n}")) for n in names]), "left").select(*names, "_whole", "_cut")
-    taken = _join(placed.where("_tokens > 0").withColumn("_id", F.col(doc_id)), limits, names)
+    taken = _join(placed, limits, names)
     taken = taken.withColumn("_epoch", F.explode(F.sequence(F.lit(0), F.col("_whole")))).withColumn("_order", place(F.col("_epoch")))
-    return taken.where("_epoch < _whole or _order <= _cut").select(*docs.columns, "_epoch", "_order", "_tokens")
+    return taken.where("_epoch < _whole or _order <= _cut").select("_row.*", "_epoch", "_order", "_tokens")
