@@ -6,15 +6,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.session import new_run_dir
+
 
 def row_key(doc_id: str, text: str) -> Column:
     """A number for an id together with its text, to join results back to rows whose ids may repeat."""
     return F.xxhash64(F.col(doc_id), F.coalesce(F.col(text), F.lit("")))
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared folder and read back, so that Spark knows their size when it plans a join."""
+    path = new_run_dir(rows.sparkSession, "stored")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def slices(frames: Iterator[pd.DataFrame], text: str = "text", chars: int = 1_000_000) -> Iterator[pd.DataFrame]:
     """Cut each batch into runs of rows with about ``chars`` characters, so that arrays over them stay small.
 

@@ -19,12 +19,20 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamtally.llm.batches import stored
+
 RANGES_LOG2 = 12
+SPACES = r"\x20\x09-\x0D"
 
 
 def count_tokens(text: Column) -> Column:
     """Runs of anything but ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    dots = F.regexp_replace(text, rf"[{SPACES}]*+[^{SPACES}]++(?:[{SPACES}]++\z)?", ".")
+    return F.when(_has_tokens(text), F.length(dots)).otherwise(0).cast("long")
+
+
+def _has_tokens(text: Column) -> Column:
+    return F.coalesce(text.rlike(f"[^{SPACES}]"), F.lit(False))
 
 
 def _weight(levels: list[str], depth: int, weights: dict[str, float]) -> Column:
@@ -72,8 +80,8 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], weights: dict[str, d
     are taken together. Rows without tokens are never taken. Null values are nodes of their own with weight 1.
     """
     names = [f"_level_{k}" for k in levels]
-    placed = docs.select(F.struct("*").alias("_row"), *[c.cast("string").alias(n) for n, c in zip(names, levels.values())],
-                         F.col(doc_id).alias("_id"), count_tokens(F.col(text)).alias("_tokens")).where("_tokens > 0")
+    placed = docs.where(_has_tokens(F.col(text))).select("*", *[c.cast("string").alias(n) for n, c in zip(names, levels.values())],
+                                                         F.col(doc_id).alias("_id"), count_tokens(F.col(text)).alias("_tokens"))
     narrow = placed.select(*names, "_id", "_tokens").checkpoint()
     leaves = narrow.groupBy(*names).agg(F.sum("_tokens").alias("supply"))
     budget = budget if budget is not None else leaves.agg(F.coalesce(F.sum("supply"), F.lit(0))).first()[0]
@@ -93,6 +101,7 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], weights: dict[str, d
     cuts = within.withColumn("sum", F.col("before") + sums).where("sum < _rest").groupBy(*names).agg(F.max("_order").alias("_cut"))
     limits = quotas.join(cuts.select(*[F.col(n).alias(f"_{n}") for n in names], "_cut"),
                          reduce(Column.__and__, [F.col(n).eqNullSafe(F.col(f"_{n}")) for n in names]), "left").select(*names, "_whole", "_cut")
+    limits = stored(limits)
     taken = _join(placed, limits, names)
     taken = taken.withColumn("_epoch", F.explode(F.sequence(F.lit(0), F.col("_whole")))).withColumn("_order", place(F.col("_epoch")))
-    return taken.where("_epoch < _whole or _order <= _cut").select("_row.*", "_epoch", "_order", "_tokens")
+    return taken.where("_epoch < _whole or _order <= _cut").select(*docs.columns, "_epoch", "_order", "_tokens")
