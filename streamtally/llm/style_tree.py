@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.llm.batches import slices
+from streamtally.llm.batches import slices, stored
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|textarea|title|svg|math|object|select|button)\b(?:[^>"']++|"[^"]*"|'[^']*')*+>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*'|["'])*?)>|<[!?][^>]*>|[^<]+|<""", re.S | re.I)
 MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -169,6 +169,7 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
     """
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(source).alias("html"), host_of(F.col(url)).alias("host"))
     low = node_importance(rows).where(F.col("importance") < least_importance).groupBy("host").agg(F.collect_set("node").alias("low"))
+    low = stored(low)
 
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in slices(frames, "html"):
