@@ -5,18 +5,20 @@ score up to each position. A search from the end back to the start then uses
 these scores as its estimate of what is left. They are exact, so complete
 segmentations leave the queue in order of their scores.
 
-No piece crosses the end of a word into the next space, nor a line break, so a
-text's lattice falls apart into that of its words: the words are searched one
-by one (and remembered while a worker lives), then combined.
+No piece mixes letters with other characters, but for spaces in front, so a
+text's lattice falls apart into that of its words and the signs between them: these are searched one
+by one (the latest are remembered while a worker lives), then combined.
 """
 
 from __future__ import annotations
 
-import heapq
 import re
+from bisect import insort
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
+from heapq import heappop, heappush, nsmallest
+from itertools import chain, count
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -27,8 +29,9 @@ from pyspark.sql import functions as F
 from streamtally.llm.batches import slices
 
 SPACE = "▁"
-WORDS = re.compile(r" *[^ \n]+| +|\n")
-CACHED_WORDS = 400_000
+#: Letters, other signs and line breaks, the first two with the spaces before them. The raised two counts as a sign, as it has a piece with a full stop.
+WORDS = re.compile(r" *[^\W\d_²]+| *(?:[^\w \n]|[\d_²])+| +|\n")
+CACHED_WORDS = 150_000
 
 
 class Pieces:
@@ -48,49 +51,63 @@ class Pieces:
                 piece = piece.replace(SPACE, " ")
                 self.known[piece] = (i, own.get_score(i))
                 self.text[i] = piece.encode()
-        if any(re.search(r"[^ ] |\n", x) for x in self.known):
+        if not all(map(WORDS.fullmatch, self.known)):
             raise ValueError("the model has pieces that reach over the end of a word")
-        self.longest = max(map(len, self.known))
+        #: The pieces, and None for all that some piece starts with.
+        self.starts = {x[:i]: None for x in self.known for i in range(1, len(x))} | self.known
         #: Bytes serve only for characters without a piece, and cost more than any character that has one.
         self.byte_score = min((s for x, (_, s) in self.known.items() if len(x) == 1), default=0.0) - 1
 
     def n_best(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best segmentations of a word, best first: score and ids."""
-        size, known = len(word), self.known
+        size, known, look_up = len(word), self.known, self.starts.get
         best = [0.0] + [float("-inf")] * size
         into: list[list] = [[] for _ in range(size + 1)]
         for i in range(size):
             here = best[i]
-            for j in range(i + 1, min(size, i + self.longest) + 1):
-                piece = known.get(word[i:j])
+            for j in range(i + 1, size + 1):
+                piece = look_up(word[i:j], False)
+                if piece is False:
+                    break
                 if piece:
-                    into[j].append((i, piece[1], (piece[0],)))
-                    if here + piece[1] > best[j]:
-                        best[j] = here + piece[1]
+                    score = here + piece[1]
+                    into[j].append((i, score, piece[1], piece[0]))
+                    if score > best[j]:
+                        best[j] = score
             if word[i] not in known:
-                ids = tuple(self.byte[b] for b in word[i].encode("utf-8", "surrogatepass"))
-                into[i + 1].append((i, self.byte_score * len(ids), ids))
-                best[i + 1] = max(best[i + 1], here + self.byte_score * len(ids))
-        found, order = [], count()
-        queue = [(-best[size], 0, size, 0.0, ())]
+                codes = word[i].encode("utf-8", "surrogatepass")
+                score = here + self.byte_score * len(codes)
+                into[i + 1].append((i, score, self.byte_score * len(codes), tuple(self.byte[b] for b in codes)))
+                best[i + 1] = max(best[i + 1], score)
+        # An entry stands for the best way that ends with its ids. ``bounds`` has the scores of the n best ways met so far.
+        found, order, bounds = [], count(), [-best[size]]
+        queue = [(-best[size], 0, size, 0.0, None)]
         while queue and len(found) < n:
-            cost, _, at, done, ids = heapq.heappop(queue)
-            if not at:
-                found.append((-cost, ids))
-                continue
-            for start, score, own in into[at]:
-                heapq.heappush(queue, (-(best[start] + score + done), next(order), start, score + done, own + ids))
+            cost, _, at, done, ids = heappop(queue)
+            while at:
+                # One way in keeps the score; it is followed at once. The others are new ways.
+                first = max(into[at], key=itemgetter(1))
+                for way in into[at]:
+                    other = -(way[1] + done)
+                    if way is not first and (len(bounds) < n or other < bounds[-1]):
+                        insort(bounds, other)
+                        del bounds[n:]
+                        heappush(queue, (other, next(order), way[0], way[2] + done, (way[3], ids)))
+                at, _, score, own = first
+                done, ids = done + score, (own, ids)
+            flat: list[int] = []
+            while ids:
+                flat.extend(ids[0] if isinstance(ids[0], tuple) else (ids[0],))
+                ids = ids[1]
+            found.append((-cost, tuple(flat)))
         return found
 
 
-def _combined(words: list[list[tuple[float, tuple[int, ...]]]], n: int) -> list[float]:
+def _combined(scores: list[tuple[float, ...]], n: int) -> list[float]:
     """The ``n`` best sums of one score per word. Only the words that lose least by their second choice matter."""
-    best = sum(w[0][0] for w in words)
-    losses = heapq.nsmallest(n - 1, ((w[0][0] - w[1][0], i) for i, w in enumerate(words) if len(w) > 1)) if n > 1 else []
-    sums = [0.0]
-    for _, i in losses:
-        own = [words[i][0][0] - s for s, _ in words[i]]
-        sums = heapq.nsmallest(n, (a + b for a in sums for b in own))
+    best, sums = sum(map(itemgetter(0), scores)), [0.0]
+    for _, own in nsmallest(n - 1, [(x[0] - x[1], x) for x in scores if len(x) > 1]):
+        sums = nsmallest(n, [a + own[0] - b for a in sums for b in own])
     return [best - x for x in sums]
 
 
@@ -108,8 +125,8 @@ def encode(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: str = "t
             ids, scores = [], []
             for t in part["text"]:
                 words = [search(w) for w in WORDS.findall(" " + t)] if t else []
-                ids.append(np.array([i for w in words for i in w[0][1]], dtype=np.int32))
-                scores.append(_combined(words, n) if words else [])
+                ids.append(np.fromiter(chain.from_iterable(map(itemgetter(0), words)), dtype=np.int32))
+                scores.append(_combined([w[1] for w in words], n) if words else [])
             yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids, "n_pieces": [len(x) for x in ids], "scores": scores}, index=part.index)
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -124,8 +141,13 @@ def _pieces(model: bytes) -> Pieces:
 
 @lru_cache(maxsize=2)
 def _searcher(model: bytes, n: int):
-    pieces = _pieces(model)
-    return lru_cache(maxsize=CACHED_WORDS)(lambda word: pieces.n_best(word, n))
+    """A search that gives a word's best ids and its ``n`` best scores."""
+
+    def search(word: str) -> tuple[tuple[int, ...], tuple[float, ...]]:
+        found = _pieces(model).n_best(word, n)
+        return found[0][1], tuple(score for score, _ in found)
+
+    return lru_cache(maxsize=CACHED_WORDS)(search)
 
 
 def decode(encoded: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:

@@ -108,8 +108,8 @@ def test_n_best_agrees_with_all_segmentations():
     for word in words:
         best = [s for s, _ in pieces.n_best(word, 5)]
         assert best == pytest.approx(sorted(everything(word), reverse=True)[:5])
-    lists = [pieces.n_best(w, 4) for w in words[:3]]
-    sums = sorted((sum(x) for x in itertools.product(*[[s for s, _ in w] for w in lists])), reverse=True)[:4]
+    lists = [tuple(s for s, _ in pieces.n_best(w, 4)) for w in words[:3]]
+    sums = sorted(map(sum, itertools.product(*lists)), reverse=True)[:4]
     assert _combined(lists, 4) == pytest.approx(sums)
 
 
