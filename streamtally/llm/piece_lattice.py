@@ -13,11 +13,12 @@ by one (the latest are remembered while a worker lives), then combined.
 from __future__ import annotations
 
 import re
+from array import array
 from bisect import insort
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
-from itertools import chain, count
+from itertools import count
 from operator import itemgetter
 
 import numpy as np
@@ -31,7 +32,7 @@ from streamtally.llm.batches import slices
 SPACE = "▁"
 #: Letters, other signs and line breaks, the first two with the spaces before them. The raised two counts as a sign, as it has a piece with a full stop.
 WORDS = re.compile(r" *[^\W\d_²]+| *(?:[^\w \n]|[\d_²])+| +|\n")
-CACHED_WORDS = 150_000
+CACHED_WORDS = 300_000
 
 
 class Pieces:
@@ -125,7 +126,7 @@ def encode(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: str = "t
             ids, scores = [], []
             for t in part["text"]:
                 words = [search(w) for w in WORDS.findall(" " + t)] if t else []
-                ids.append(np.fromiter(chain.from_iterable(map(itemgetter(0), words)), dtype=np.int32))
+                ids.append(np.frombuffer(b"".join(map(itemgetter(0), words)), dtype=np.int32))
                 scores.append(_combined([w[1] for w in words], n) if words else [])
             yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids, "n_pieces": [len(x) for x in ids], "scores": scores}, index=part.index)
 
@@ -141,11 +142,12 @@ def _pieces(model: bytes) -> Pieces:
 
 @lru_cache(maxsize=2)
 def _searcher(model: bytes, n: int):
-    """A search that gives a word's best ids and its ``n`` best scores."""
+    """A search that gives a word's best ids, as the bytes of 32-bit numbers, and its ``n`` best scores."""
+    pieces = _pieces(model)
 
-    def search(word: str) -> tuple[tuple[int, ...], tuple[float, ...]]:
-        found = _pieces(model).n_best(word, n)
-        return found[0][1], tuple(score for score, _ in found)
+    def search(word: str) -> tuple[bytes, tuple[float, ...]]:
+        found = pieces.n_best(word, n)
+        return array("i", found[0][1]).tobytes(), tuple([score for score, _ in found])
 
     return lru_cache(maxsize=CACHED_WORDS)(search)
 
