@@ -16,9 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Variant type names of JSON integers (a literal without fraction or exponent).
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-
 
 def with_object(df: DataFrame, text: str, out: str) -> DataFrame:
     """Add ``out``: the variant of column ``text`` when it is exactly one JSON object, else null.

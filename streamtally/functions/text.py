@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ PY_WHITESPACE = (
 TRUE_FLAG_SPELLINGS = ("1", "true", "t", "yes", "y")
 
 
+CHEROKEE_SMALL = "".join(map(chr, [*range(0x13F8, 0x13FE), *range(0xAB70, 0xABC0)]))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -45,11 +48,14 @@ def match_key(c: Column | str) -> Column:
     Upper- then lower-casing folds most characters as ``str.casefold`` does
     (``ß`` becomes ``ss``); capital sharp s and final sigma need their own
     replacements. The inner ``replace`` also keeps the optimizer from
-    collapsing ``lower(upper(x))`` into ``lower(x)``.
+    collapsing ``lower(upper(x))`` into ``lower(x)``. The dotless i folds to
+    itself, so a private character stands for it meanwhile, and Cherokee
+    folds to its capitals.
     """
-    up = F.replace(F.upper(py_strip(F.coalesce(_col(c), F.lit("")))), F.lit("ẞ"), F.lit("SS"))
-    low = F.lower(up)
-    return F.replace(F.replace(low, F.lit("ß"), F.lit("ss")), F.lit("ς"), F.lit("σ"))
+    kept = F.replace(py_strip(F.coalesce(_col(c), F.lit(""))), F.lit("ı"), F.lit("\ue131"))
+    low = F.lower(F.replace(F.upper(kept), F.lit("ẞ"), F.lit("SS")))
+    low = F.replace(F.replace(low, F.lit("ß"), F.lit("ss")), F.lit("ς"), F.lit("σ"))
+    return F.translate(low, "\ue131" + CHEROKEE_SMALL, "ı" + CHEROKEE_SMALL.upper())
 
 
 def parse_flag(c: Column | str) -> Column:
@@ -84,7 +90,3 @@ def right_just(c: Column, width: int) -> Column:
 def one_decimal(c: Column) -> Column:
     """Python ``f"{x:.1f}"`` for values that are already rounded to one decimal."""
     return F.format_string("%.1f", c)
-
-
-def columns_or_literals(values: Sequence[str]) -> list[Column]:
-    return [F.lit(v) for v in values]

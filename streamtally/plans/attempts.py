@@ -56,19 +56,6 @@ def json_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.with_best_worst(L.rank_board(board)).select(*BOARD_COLUMNS, "is_best", "is_worst")
 
 
-def csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """CSV records the consumer rejects (null, bad UTF-8, line break outside quotes), with the raw value."""
-    lines = csv_attempt_lines(read_topic(spark, tables_dir, CSV_TABLE))
-    once = once_per_record(lines.select(*RECORD_KEY, "timestamp", F.col("status").alias("reason"), "value"))
-    return once.where(F.col("reason").isin("null_value", "bad_utf8", "newline"))
-
-
-def json_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    objs = json_attempt_objects(read_topic(spark, tables_dir, JSON_TABLE))
-    once = once_per_record(objs.select(*RECORD_KEY, "timestamp", F.col("status").alias("reason"), "value"))
-    return once.where(F.col("reason") == "rejected")
-
-
 def csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct CSV record with status, label and success; the raw value is kept for rejected lines only."""
     configure(spark)
@@ -108,8 +95,8 @@ def json_report_lines(board: DataFrame, overall: DataFrame, k: int = 5) -> DataF
             F.col("label"), F.col("successes"), F.col("attempts"), F.col("success_rate_pct").cast("string"),
         ).alias("text"))
     base = L.report_lines(board, overall, k=k, bars=False)
-    best = who("is_best", "Most successful:  ").select(F.lit(1.5).alias("o"), "text")
-    worst = who("is_worst", "Least successful: ").select(F.lit(1.6).alias("o"), "text")
+    best = who("is_best", "Highest success rate: ").select(F.lit(1.5).alias("o"), "text")
+    worst = who("is_worst", "Lowest success rate: ").select(F.lit(1.6).alias("o"), "text")
     lines = base.select(F.col("line_no").cast("double").alias("o"), "text").unionByName(best).unionByName(worst)
     return lines.select(F.row_number().over(Window.orderBy("o")).cast("int").alias("line_no"), "text")
 
@@ -246,7 +233,7 @@ def event_id_restarts(spark: SparkSession, tables_dir: str, bucket_size: int = 1
     """
     lines = counted_csv(spark, tables_dir, py_strip(F.col("event_id")).alias("eid_text"))
     lines = lines.where(F.col("eid_text").rlike(r"^-?[0-9]+\z")).select(
-        "partition", "offset", F.col("eid_text").cast("long").alias("eid")
+        "partition", "offset", F.col("eid_text").try_cast("long").alias("eid")
     ).where(F.col("eid").isNotNull())
     rows, part = with_halo(lines, ["partition"], ["offset"], [F.floor(F.col("offset") / bucket_size)], 1)
     w = Window.partitionBy(*part).orderBy("offset")
@@ -254,7 +241,7 @@ def event_id_restarts(spark: SparkSession, tables_dir: str, bucket_size: int = 1
     flagged = rows.withColumn("_prev", prev).where(~F.col("_halo")).select(
         "partition", "offset", "eid",
         (F.col("_prev").isNull() | (F.col("eid") <= F.col("_prev"))).alias("starts"),
-        (F.col("eid") - F.col("_prev") > 1).alias("jump"),
+        F.coalesce(F.try_subtract("eid", "_prev") > 1, F.lit(True)).alias("jump"),
     )
     # run id = number of run starts at or before the line (a running count per partition)
     runs = running_totals(

@@ -64,7 +64,7 @@ def messages_file_publish(spark: SparkSession, paths: str | Sequence[str], out_d
     items = FS.read_json_array_files(spark, paths)
     items = J.with_fields(items, "item", ["message", "author"])
     out = items.select(
-        "file", "element",
+        F.element_at(F.split("file", "/"), -1).alias("file"), "element",
         F.when(F.col("_k_message") == "string", J.as_string(F.col("_f_message"))).alias("message"),
         F.when(F.col("_k_author") == "string", J.as_string(F.col("_f_author"))).alias("author"),
         F.encode(F.to_json(F.col("item")), "UTF-8").alias("value"),

@@ -20,10 +20,11 @@ STAGE_RANGES = 4
 FILES_PER_BATCH = 2
 
 
-def _staged(spark: SparkSession, tables_dir: str, table: str, out: str, ranges: int = STAGE_RANGES) -> str:
+def _staged(spark: SparkSession, tables_dir: str, table: str, out: str, ranges: int = STAGE_RANGES,
+            by_arrival: bool = False) -> str:
     configure(spark)
     folder = f"{out}/source"
-    stage_topic(spark, read_topic(spark, tables_dir, table), folder, f"{out}/staging", ranges)
+    stage_topic(spark, read_topic(spark, tables_dir, table), folder, f"{out}/staging", ranges, by_arrival=by_arrival)
     return folder
 
 
@@ -69,10 +70,10 @@ def stream_dedupe_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame
     return J.dedupe_result(spark, out)
 
 
-def attempts_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def attempts_per_minute_stream(spark: SparkSession, tables_dir: str, ranges: int = STAGE_RANGES) -> DataFrame:
     """CSV attempts per label in one-minute event-time windows, closed by watermark."""
     out = new_run_dir(spark, "attempts_per_minute_stream")
-    J.attempts_per_minute(spark, _staged(spark, tables_dir, "evo_csv_topic", out), out, FILES_PER_BATCH)
+    J.attempts_per_minute(spark, _staged(spark, tables_dir, "evo_csv_topic", out, ranges, by_arrival=True), out, FILES_PER_BATCH)
     return J.attempts_per_minute_result(spark, out)
 
 

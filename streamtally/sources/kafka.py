@@ -30,7 +30,7 @@ def source_options(topic: str, bootstrap_servers: str = DEFAULT_BROKER, starting
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic.strip(),
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))

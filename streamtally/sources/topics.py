@@ -90,11 +90,6 @@ def once_per_record(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def utf8_text(value: Column) -> Column:
-    """The value as strict UTF-8 text; null for null or invalid bytes."""
-    return F.try_validate_utf8(value.cast("string"))
-
-
 def text_reject_reason(value: Column) -> Column:
     """'null_value', 'bad_utf8' or null when the value decodes."""
     return (

@@ -49,15 +49,16 @@ def write_ordered_ranges(spark: SparkSession, numbered: DataFrame, offset_col: s
     return written
 
 
-def stream_folder(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A streaming DataFrame over an ordered replay folder, ``files_per_batch`` files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
-
-
 def stage_topic(spark: SparkSession, topic: DataFrame, folder: str, work_dir: str, ranges: int = 6,
-                bucket_size: int = 100_000) -> int:
-    """Append a topic dump to ``folder`` as range files in (partition, offset) order, copies included."""
-    numbered = number_rows(topic, ["partition", "offset"],
-                           [F.col("partition"), F.floor(F.col("offset") / F.lit(bucket_size))], "_seq")
+                bucket_size: int = 100_000, by_arrival: bool = False) -> int:
+    """Append a topic dump to ``folder`` as range files in (partition, offset) order, copies included.
+
+    With ``by_arrival`` all partitions advance together in order of arrival, as they do for a live
+    reader. Jobs with a watermark need that: else one partition's last events close the windows of the next.
+    """
+    if by_arrival:
+        numbered = number_rows(topic, ["timestamp", "partition", "offset"], [F.date_trunc("hour", "timestamp")], "_seq")
+    else:
+        numbered = number_rows(topic, ["partition", "offset"],
+                               [F.col("partition"), F.floor(F.col("offset") / F.lit(bucket_size))], "_seq")
     return write_ordered_ranges(spark, numbered, "_seq", folder, work_dir, ranges)
