@@ -6,19 +6,17 @@ these scores as its estimate of what is left. They are exact, so complete
 segmentations leave the queue in order of their scores.
 
 No piece mixes letters with other characters, but for spaces in front, so a
-text's lattice falls apart into that of its words and the signs between them: these are searched one
-by one (the latest are remembered while a worker lives), then combined.
+text's lattice falls apart into that of its words and the signs between them.
+The different words of many texts are searched side by side, and remembered for
+the texts that follow.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
-from bisect import insort
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heappop, heappush, nsmallest
-from itertools import count
+from heapq import nsmallest
 from operator import itemgetter
 
 import numpy as np
@@ -27,12 +25,18 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.llm.batches import slices
+from streamtally.llm.batches import code_points, run_starts, slices
 
 SPACE = "▁"
 #: Letters, other signs and line breaks, the first two with the spaces before them. The raised two counts as a sign, as it has a piece with a full stop.
 WORDS = re.compile(r" *[^\W\d_²]+| *(?:[^\w \n]|[\d_²])+| +|\n")
+#: A worker forgets its words when it knows more than this.
 CACHED_WORDS = 150_000
+#: Words are searched side by side while their lattices have no more positions than this.
+POSITIONS = 100_000
+
+#: Of a word: the ids of its best segmentation as the bytes of 32-bit numbers, and the scores of the best ones, best first.
+Found = tuple[bytes, tuple[float, ...]]
 
 
 class Pieces:
@@ -54,55 +58,107 @@ class Pieces:
                 self.text[i] = piece.encode()
         if not all(map(WORDS.fullmatch, self.known)):
             raise ValueError("the model has pieces that reach over the end of a word")
-        #: The pieces, and None for all that some piece starts with.
-        self.starts = {x[:i]: None for x in self.known for i in range(1, len(x))} | self.known
+        # The pieces as a tree: a node for all that some piece starts with, found by its parent's number and its last character.
+        nodes = {x: i for i, x in enumerate(dict.fromkeys(x[:i] for x in self.known for i in range(len(x) + 1)))}
+        steps = sorted((nodes[x[:-1]] << 21 | ord(x[-1]), i) for x, i in nodes.items() if x)
+        self.steps, self.to = np.array(steps, dtype=np.int64).reshape(-1, 2).T.copy()
+        ends = [self.known.get(x, (-1, float("-inf"))) for x in nodes]
+        self.node_id = np.array([i for i, _ in ends], dtype=np.int32)
+        self.node_score = np.array([score for _, score in ends])
+        self.longest = max(map(len, self.known))
         #: Bytes serve only for characters without a piece, and cost more than any character that has one.
         self.byte_score = min((s for x, (_, s) in self.known.items() if len(x) == 1), default=0.0) - 1
 
-    def n_best(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        """The ``n`` best segmentations of a word, best first: score and ids."""
-        size, known, look_up = len(word), self.known, self.starts.get
-        best = [0.0] + [float("-inf")] * size
-        into: list[list] = [[] for _ in range(size + 1)]
-        for i in range(size):
-            here = best[i]
-            for j in range(i + 1, size + 1):
-                piece = look_up(word[i:j], False)
-                if piece is False:
-                    break
-                if piece:
-                    score = here + piece[1]
-                    into[j].append((i, score, piece[1], piece[0]))
-                    if score > best[j]:
-                        best[j] = score
-            if word[i] not in known:
-                codes = word[i].encode("utf-8", "surrogatepass")
-                score = here + self.byte_score * len(codes)
-                into[i + 1].append((i, score, self.byte_score * len(codes), tuple(self.byte[b] for b in codes)))
-                best[i + 1] = max(best[i + 1], score)
-        # An entry stands for the best way that ends with its ids. ``bounds`` has the scores of the n best ways met so far.
-        found, order, bounds = [], count(), [-best[size]]
-        queue = [(-best[size], 0, size, 0.0, None)]
-        while queue and len(found) < n:
-            cost, _, at, done, ids = heappop(queue)
-            while at:
-                # One way in keeps the score; it is followed at once. The others are new ways.
-                first = max(into[at], key=itemgetter(1))
-                for way in into[at]:
-                    other = -(way[1] + done)
-                    if way is not first and (len(bounds) < n or other < bounds[-1]):
-                        insort(bounds, other)
-                        del bounds[n:]
-                        heappush(queue, (other, next(order), way[0], way[2] + done, (way[3], ids)))
-                at, _, score, own = first
-                done, ids = done + score, (own, ids)
-            flat: list[int] = []
-            while ids:
-                flat.extend(ids[0] if isinstance(ids[0], tuple) else (ids[0],))
-                ids = ids[1]
-            found.append((-cost, tuple(flat)))
+    def n_best(self, words: list[str], n: int) -> dict[str, Found]:
+        """The best segmentation of every word, and the scores of its ``n`` best."""
+        found: dict[str, Found] = {}
+        words = sorted(words, key=len)
+        while words:
+            # Words of like length share a table as wide as the longest of them.
+            fit = 1
+            while fit < len(words) and (fit + 1) * len(words[fit]) <= POSITIONS:
+                fit += 1
+            found.update(zip(words[:fit], self._search(words[:fit], n)))
+            words = words[fit:]
         return found
 
+    def _lattice(self, words: list[str], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Score and id of the piece by start, length less one and word. A character's bytes have the id -1 - character."""
+        own = np.full((sizes.max(), self.longest, len(words)), -np.inf)
+        ids = np.zeros(own.shape, dtype=np.int32)
+        chars = code_points(words).astype(np.int64)
+        word = np.repeat(np.arange(len(words)), sizes)
+        start = np.arange(len(chars)) - run_starts(sizes)[word]
+        at, node = np.arange(len(chars)), np.zeros(len(chars), dtype=np.int64)
+        for length in range(self.longest):
+            inside = start[at] + length < sizes[word[at]]
+            at, node = at[inside], node[inside]
+            step = node << 21 | chars[at + length]
+            place = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            known = self.steps[place] == step
+            at, node = at[known], self.to[place[known]]
+            own[start[at], length, word[at]] = self.node_score[node]
+            ids[start[at], length, word[at]] = self.node_id[node]
+        lone = np.flatnonzero(own[start, 0, word] == -np.inf)
+        n_bytes = 1 + sum((chars[lone] >= least).astype(int) for least in (0x80, 0x800, 0x10000))
+        own[start[lone], 0, word[lone]] = self.byte_score * n_bytes
+        ids[start[lone], 0, word[lone]] = -1 - chars[lone]
+        return own, ids
+
+    def _search(self, words: list[str], n: int) -> Iterator[Found]:
+        sizes = np.array([len(w) for w in words])
+        own, ids = self._lattice(words, sizes)
+        width, longest, many = own.shape
+        # Forward: the best score up to each position.
+        best = np.full((width + longest + 1, many), -np.inf)
+        best[0] = 0
+        for i in range(width):
+            reached = best[i + 1 : i + 1 + longest]
+            np.maximum(reached, best[i] + own[i], out=reached)
+        # Backward: every word has a queue of its n best entries. An entry stands for the best segmentation with a certain end:
+        # its score, where that end starts, and the score of the end.
+        score, place, done = np.full((n, many), -np.inf), np.zeros((n, many), dtype=np.int64), np.zeros((n, many))
+        score[0], place[0] = best[sizes, np.arange(many)], sizes
+        lengths, path = np.arange(longest, 0, -1)[:, None], []
+        for k in range(max(n - 1, 1)):
+            live = np.flatnonzero(place[k])
+            while len(live):
+                # One way in keeps the entry's score; it is followed. The others are new entries, if they are among the best.
+                start, after = place[k, live] - lengths, done[k, live]
+                from_start = np.maximum(start, 0)
+                ways = own[from_start, lengths - 1, live]
+                total = best[from_start, live] + ways
+                total[start < 0] = -np.inf
+                first = total.argmax(axis=0), np.arange(len(live))
+                if k == 0:
+                    path.append((live, ids[start[first], longest - 1 - first[0], live]))
+                place[k, live], done[k, live] = start[first], after + ways[first]
+                total[first] = -np.inf
+                for j in range(k + 1, n):
+                    # The best of the new entries takes the place of a worse one, which then looks for its own place.
+                    new = total.argmax(axis=0), first[1]
+                    better = np.flatnonzero(total[new] + after > score[j, live])
+                    if not len(better):
+                        continue
+                    new, to = (new[0][better], better), live[better]
+                    old = score[j, to], place[j, to], done[j, to]
+                    score[j, to], place[j, to], done[j, to] = total[new] + after[better], start[new], ways[new] + after[better]
+                    total[new], start[new], ways[new] = old[0] - after[better], old[1], old[2] - after[better]
+                live = live[place[k, live] > 0]
+        word, flat = (np.concatenate(x[::-1]) for x in zip(*path))
+        order = np.argsort(word, kind="stable")
+        packed, ends = flat[order].tobytes(), np.cumsum(np.bincount(word, minlength=many)) * 4
+        with_bytes = np.bincount(word, weights=flat < 0, minlength=many).tolist()
+        for begin, end, any_bytes, scores in zip([0, *ends.tolist()], ends.tolist(), with_bytes, score.T.tolist()):
+            own_ids = packed[begin:end]
+            if any_bytes:
+                listed = np.frombuffer(own_ids, dtype=np.int32).tolist()
+                own_ids = np.array([i for x in listed for i in ([x] if x >= 0 else self._bytes(-1 - x))], dtype=np.int32).tobytes()
+            yield own_ids, tuple([x for x in scores if x > float("-inf")])
+
+    def _bytes(self, char: int) -> list[int]:
+        return [self.byte[b] for b in chr(char).encode("utf-8", "surrogatepass")]
+
 
 def _combined(scores: list[tuple[float, ...]], n: int) -> list[float]:
     """The ``n`` best sums of one score per word. Only the words that lose least by their second choice matter."""
@@ -121,13 +177,17 @@ def encode(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: str = "t
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def segment(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        search = _searcher(shared.value, n)
+        pieces, remembered = _pieces(shared.value), {}
         for part in slices(frames):
+            texts = [WORDS.findall(" " + t) if t else [] for t in part["text"]]
+            if len(remembered) > CACHED_WORDS:
+                remembered = {}
+            remembered |= pieces.n_best(list({w for words in texts for w in words if w not in remembered}), n)
             ids, scores = [], []
-            for t in part["text"]:
-                words = [search(w) for w in WORDS.findall(" " + t)] if t else []
-                ids.append(np.frombuffer(b"".join(map(itemgetter(0), words)), dtype=np.int32))
-                scores.append(_combined([w[1] for w in words], n) if words else [])
+            for words in texts:
+                known = [remembered[w] for w in words]
+                ids.append(np.frombuffer(b"".join(map(itemgetter(0), known)), dtype=np.int32))
+                scores.append(_combined([x[1] for x in known], n) if known else [])
             yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids, "n_pieces": [len(x) for x in ids], "scores": scores}, index=part.index)
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -140,18 +200,6 @@ def _pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
-@lru_cache(maxsize=2)
-def _searcher(model: bytes, n: int):
-    """A search that gives a word's best ids, as the bytes of 32-bit numbers, and its ``n`` best scores."""
-    pieces = _pieces(model)
-
-    def search(word: str) -> tuple[bytes, tuple[float, ...]]:
-        found = pieces.n_best(word, n)
-        return array("i", found[0][1]).tobytes(), tuple([score for score, _ in found])
-
-    return lru_cache(maxsize=CACHED_WORDS)(search)
-
-
 def decode(encoded: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:
     """The rows of ``encoded`` with the text of their ``ids`` as ``decoded``; no ids give an empty text."""
     shared = encoded.sparkSession.sparkContext.broadcast(model)

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -104,11 +105,13 @@ def test_n_best_agrees_with_all_segmentations():
             if own is not None:
                 yield from (own + rest for rest in everything(word[j:]))
 
-    words = [" hello", " lattice", "①x", " naïve", "   ", " aaaa"]
+    words = [" hello", " lattice", "①x", " naïve", "   ", " aaaa", "é"]
+    found = pieces.n_best(words, 5)
     for word in words:
-        best = [s for s, _ in pieces.n_best(word, 5)]
-        assert best == pytest.approx(sorted(everything(word), reverse=True)[:5])
-    lists = [tuple(s for s, _ in pieces.n_best(w, 4)) for w in words[:3]]
+        ids, scores = found[word]
+        assert list(scores) == pytest.approx(sorted(everything(word), reverse=True)[:5])
+        assert b"".join(pieces.text[i] for i in np.frombuffer(ids, dtype=np.int32).tolist()).decode() == word
+    lists = [scores for _, scores in pieces.n_best(words[:3], 4).values()]
     sums = sorted(map(sum, itertools.product(*lists)), reverse=True)[:4]
     assert _combined(lists, 4) == pytest.approx(sums)
 
