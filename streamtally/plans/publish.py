@@ -118,7 +118,7 @@ def replay_draws(spark: SparkSession, draws: DataFrame, folder: str, work_dir: s
 
     offset = pass * n + seq. Each pass is a copy of the numbered table with
     its offsets shifted (an explode over the pass numbers), and the folder's
-    files follow offset order.
+    ranges follow offset order. Returns the number of files in each range.
     """
     numbered = with_sequence(draws, out="seq", target_buckets=target_buckets)
     n = draws.count()
@@ -132,15 +132,15 @@ def replay_draws(spark: SparkSession, draws: DataFrame, folder: str, work_dir: s
 def replay_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = None, passes: int = 3) -> DataFrame:
     """Backfill a topic folder from the draws (three passes) and read it back as a stream.
 
-    The stream takes one range file per micro-batch; the rows it delivers
+    The stream takes one range per micro-batch; the rows it delivers
     are written by a file sink, which records each batch once.
     """
     configure(spark)
     out = out_dir or new_run_dir(spark, "replay_backfill")
     draws = read_draws(spark, tables_dir)
-    replay_draws(spark, draws, f"{out}/topic", f"{out}/work", passes)
+    files = replay_draws(spark, draws, f"{out}/topic", f"{out}/work", passes)
     schema = spark.read.parquet(f"{out}/topic").schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{out}/topic")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(f"{out}/topic")
     q = (stream.writeStream.format("parquet").option("path", f"{out}/delivered")
          .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()

@@ -16,64 +16,72 @@ from streamtally.streaming import jobs as J
 from streamtally.streaming.replay import stage_topic, write_ordered_ranges
 
 STAGE_RANGES = 4
-# range files per micro-batch when a stored dump is replayed as a stream
-FILES_PER_BATCH = 2
+# ranges per micro-batch when a stored dump is replayed as a stream
+RANGES_PER_BATCH = 2
 
 
 def _staged(spark: SparkSession, tables_dir: str, table: str, out: str, ranges: int = STAGE_RANGES,
-            by_arrival: bool = False) -> str:
+            by_arrival: bool = False) -> tuple[str, int]:
+    """The folder of the staged topic, and the number of files that a micro-batch takes."""
     configure(spark)
     folder = f"{out}/source"
-    stage_topic(spark, read_topic(spark, tables_dir, table), folder, f"{out}/staging", ranges, by_arrival=by_arrival)
-    return folder
+    files = stage_topic(spark, read_topic(spark, tables_dir, table), folder, f"{out}/staging", ranges, by_arrival=by_arrival)
+    return folder, RANGES_PER_BATCH * files
 
 
 def author_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message counts per author as a checkpointed stream over the message topic."""
     out = new_run_dir(spark, "author_counts_stream")
-    J.author_counts_stream(spark, _staged(spark, tables_dir, "chat_topic", out), out, FILES_PER_BATCH)
+    source, files = _staged(spark, tables_dir, "chat_topic", out)
+    J.author_counts_stream(spark, source, out, files)
     return J.author_counts_result(spark, out)
 
 
 def smoker_stalls_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stall alerts as a checkpointed stream over the readings topic."""
     out = new_run_dir(spark, "smoker_stalls_stream")
-    J.smoker_stalls_stream(spark, _staged(spark, tables_dir, "smoker_topic", out), out, FILES_PER_BATCH)
+    source, files = _staged(spark, tables_dir, "smoker_topic", out)
+    J.smoker_stalls_stream(spark, source, out, files)
     return J.smoker_stalls_result(spark, out)
 
 
 def csv_leaderboard_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The CSV leaderboard as a checkpointed stream with a report per batch; returns the final board."""
     out = new_run_dir(spark, "csv_leaderboard_stream")
-    J.leaderboard_stream(spark, _staged(spark, tables_dir, "evo_csv_topic", out), out, "csv", FILES_PER_BATCH)
+    source, files = _staged(spark, tables_dir, "evo_csv_topic", out)
+    J.leaderboard_stream(spark, source, out, "csv", files)
     return J.leaderboard_result(spark, out)
 
 
 def json_leaderboard_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The JSON leaderboard as a checkpointed stream with a report per batch; returns the final board."""
     out = new_run_dir(spark, "json_leaderboard_stream")
-    J.leaderboard_stream(spark, _staged(spark, tables_dir, "evo_json_topic", out), out, "json", FILES_PER_BATCH)
+    source, files = _staged(spark, tables_dir, "evo_json_topic", out)
+    J.leaderboard_stream(spark, source, out, "json", files)
     return J.leaderboard_result(spark, out)
 
 
 def stream_leaderboard_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch, the CSV labels whose totals changed and their new ranks."""
     out = new_run_dir(spark, "stream_leaderboard_updates")
-    J.leaderboard_updates_stream(spark, _staged(spark, tables_dir, "evo_csv_topic", out), out, FILES_PER_BATCH)
+    source, files = _staged(spark, tables_dir, "evo_csv_topic", out)
+    J.leaderboard_updates_stream(spark, source, out, files)
     return J.leaderboard_updates_result(spark, out)
 
 
 def stream_dedupe_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The CSV attempt topic with redelivered copies dropped as it streams."""
     out = new_run_dir(spark, "stream_dedupe_redelivered")
-    J.dedupe_stream(spark, _staged(spark, tables_dir, "evo_csv_topic", out), out, FILES_PER_BATCH)
+    source, files = _staged(spark, tables_dir, "evo_csv_topic", out)
+    J.dedupe_stream(spark, source, out, files)
     return J.dedupe_result(spark, out)
 
 
 def attempts_per_minute_stream(spark: SparkSession, tables_dir: str, ranges: int = STAGE_RANGES) -> DataFrame:
     """CSV attempts per label in one-minute event-time windows, closed by watermark."""
     out = new_run_dir(spark, "attempts_per_minute_stream")
-    J.attempts_per_minute(spark, _staged(spark, tables_dir, "evo_csv_topic", out, ranges, by_arrival=True), out, FILES_PER_BATCH)
+    source, files = _staged(spark, tables_dir, "evo_csv_topic", out, ranges, by_arrival=True)
+    J.attempts_per_minute(spark, source, out, files)
     return J.attempts_per_minute_result(spark, out)
 
 
@@ -82,6 +90,6 @@ def attempts_publish_stream(spark: SparkSession, tables_dir: str, ranges: int =
     configure(spark)
     out = new_run_dir(spark, "attempts_publish_stream")
     draws = with_sequence(read_draws(spark, tables_dir), out="_seq")
-    write_ordered_ranges(spark, draws, "_seq", f"{out}/source", f"{out}/staging", ranges)
-    J.publish_stream(spark, f"{out}/source", read_rules(spark, tables_dir), out, FILES_PER_BATCH)
+    files = write_ordered_ranges(spark, draws, "_seq", f"{out}/source", f"{out}/staging", ranges)
+    J.publish_stream(spark, f"{out}/source", read_rules(spark, tables_dir), out, RANGES_PER_BATCH * files)
     return J.publish_result(spark, out)

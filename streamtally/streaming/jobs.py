@@ -9,16 +9,15 @@ interval such as "15 seconds" for a live job. Per-batch outputs written by
 ``foreachBatch`` are replaced whole per batch id, so a replayed batch
 leaves the same files.
 
-Messages are decoded once: a first query decodes each micro-batch into
-narrow records (``out/records``, a file sink that commits each batch
-exactly once), and the result and quarantine queries stream from that
-folder. A reader of a file-sink folder sees whole committed batches only.
+Messages are decoded once. The leaderboards store each micro-batch's records
+and derive its report from them. For message counts and stalls, a first query
+decodes each micro-batch into narrow records (``out/records``, a file sink that
+commits each batch exactly once), and the result and quarantine queries stream
+from that folder. A reader of a file-sink folder sees whole committed batches only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -150,50 +149,68 @@ def _csv_counted(stream: DataFrame) -> DataFrame:
     return csv_attempts(stream).select(*RECORD_KEY, "timestamp", "status", "label", "success", "value")
 
 
-def _report_batch(out: str, bars: bool) -> Callable[[DataFrame, int], None]:
+def _add_to_totals(records: DataFrame, out: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Add a batch's accepted attempts to the totals of the batch before; returns the new totals and the batch's own.
+
+    Both are stored under the batch id, so that a batch that runs again starts from the same totals.
+    """
+    spark = records.sparkSession
+    own, totals = _batch_path(f"{out}/changes", batch_id), _batch_path(f"{out}/totals", batch_id)
+    records.where(F.col("status") == "ok").groupBy("label").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if("success").alias("successes")).write.mode("overwrite").parquet(own)
+    changes = together = spark.read.parquet(own)
+    if batch_id > 0:
+        before = spark.read.parquet(_batch_path(f"{out}/totals", batch_id - 1))
+        together = before.unionByName(changes).groupBy("label").agg(
+            F.sum("attempts").alias("attempts"), F.sum("successes").alias("successes"))
+    together.write.mode("overwrite").parquet(totals)
+    return spark.read.parquet(totals), changes
+
+
+def _write_report(board: DataFrame, out: str, batch_id: int, bars: bool) -> None:
     """Write the ranked board, the overall line and the report text of one batch under its id."""
-    def write(board: DataFrame, batch_id: int) -> None:
-        spark = board.sparkSession
-        board = board.withColumn("success_rate_pct", rate_pct(F.col("successes"), F.col("attempts")))
-        ranked = L.rank_board(board)
-        ranked = L.with_bars(ranked) if bars else L.with_best_worst(ranked)
-        ranked.write.mode("overwrite").parquet(_batch_path(f"{out}/boards", batch_id))
-        written = spark.read.parquet(_batch_path(f"{out}/boards", batch_id))
-        L.overall_from_board(written).write.mode("overwrite").parquet(_batch_path(f"{out}/overall", batch_id))
-        overall = spark.read.parquet(_batch_path(f"{out}/overall", batch_id))
-        if bars:
-            lines = L.report_lines(written, overall)
-        else:
-            from streamtally.plans.attempts import json_report_lines
-            lines = json_report_lines(written, overall)
-        lines.coalesce(1).write.mode("overwrite").parquet(_batch_path(f"{out}/reports", batch_id))
-    return write
+    spark = board.sparkSession
+    board = board.withColumn("success_rate_pct", rate_pct(F.col("successes"), F.col("attempts")))
+    ranked = L.rank_board(board)
+    ranked = L.with_bars(ranked) if bars else L.with_best_worst(ranked)
+    ranked.write.mode("overwrite").parquet(_batch_path(f"{out}/boards", batch_id))
+    written = spark.read.parquet(_batch_path(f"{out}/boards", batch_id))
+    L.overall_from_board(written).write.mode("overwrite").parquet(_batch_path(f"{out}/overall", batch_id))
+    overall = spark.read.parquet(_batch_path(f"{out}/overall", batch_id))
+    if bars:
+        lines = L.report_lines(written, overall)
+    else:
+        from streamtally.plans.attempts import json_report_lines
+        lines = json_report_lines(written, overall)
+    lines.coalesce(1).write.mode("overwrite").parquet(_batch_path(f"{out}/reports", batch_id))
 
 
 def leaderboard_stream(spark: SparkSession, source: str, out: str, kind: str = "csv", files_per_batch: int = 1,
                        trigger: str | None = None):
     """The cumulative success leaderboard of a CSV or JSON attempt topic.
 
-    Every batch rewrites the whole report for its batch id: the ranked board
-    (with bars for CSV, best and worst for JSON), the overall line and the
-    report text. Rejected records are appended to ``out/quarantine``.
+    Every batch writes the whole report over all records so far under its
+    batch id: the ranked board (with bars for CSV, best and worst for JSON),
+    the overall line and the report text. Its rejected records go to
+    ``out/quarantine``.
     """
     raw = topic_stream(spark, source, files_per_batch)
     bad = ["null_value", "bad_utf8", "newline"] if kind == "csv" else ["rejected"]
     decoded = csv_attempts(raw) if kind == "csv" else json_attempt_objects(raw)
     s = decoded.select(*RECORD_KEY, "timestamp", "status", "label", "success",
                        F.when(F.col("status").isin(*bad), F.col("value")).alias("value"))
-    q0, records = _decode_stage(s, out, trigger)
-    _run_after(q0, trigger)
-    once = records(spark)
-    board = once.where(F.col("status") == "ok").groupBy("label").agg(
-        F.count(F.lit(1)).alias("attempts"), F.count_if("success").alias("successes"))
-    q1 = _start(board.writeStream.outputMode("complete").foreachBatch(_report_batch(out, kind == "csv")),
-                f"{out}/checkpoints/board", trigger)
-    rejected = once.where(F.col("status").isin(*bad)).select(*RECORD_KEY, "timestamp", F.col("status").alias("reason"), "value")
-    q2 = _start(rejected.writeStream.format("parquet").option("path", f"{out}/quarantine"),
-                f"{out}/checkpoints/quarantine", trigger)
-    return _finish([q0, q1, q2], trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        path = _batch_path(f"{out}/records", batch_id)
+        batch.write.mode("overwrite").parquet(path)  # decoded once for all that follows
+        records = batch.sparkSession.read.parquet(path)
+        rejected = records.where(F.col("status").isin(*bad)).select(*RECORD_KEY, "timestamp", F.col("status").alias("reason"), "value")
+        rejected.write.mode("overwrite").parquet(_batch_path(f"{out}/quarantine", batch_id))
+        totals, _ = _add_to_totals(records, out, batch_id)
+        _write_report(totals, out, batch_id, kind == "csv")
+
+    q = _start(s.dropDuplicates(list(RECORD_KEY)).writeStream.foreachBatch(write), f"{out}/checkpoints/board", trigger)
+    return _finish([q], trigger)
 
 
 def leaderboard_result(spark: SparkSession, out: str) -> DataFrame:
@@ -207,34 +224,18 @@ def leaderboard_updates_stream(spark: SparkSession, source: str, out: str, files
                                trigger: str | None = None):
     """Per batch, the CSV labels whose totals changed, with their new totals and ranks.
 
-    The board after each batch is kept per batch id; a batch merges its
-    changes into the previous board, ranks it and writes the changed rows.
+    The totals after each batch are kept per batch id; a batch adds its own
+    to those before, ranks them and writes the changed rows.
     """
     s = _csv_counted(topic_stream(spark, source, files_per_batch)).dropDuplicates(list(RECORD_KEY))
-    agg = s.where(F.col("status") == "ok").groupBy("label").agg(
-        F.count(F.lit(1)).alias("attempts"), F.count_if("success").alias("successes"))
-    boards, updates = f"{out}/boards", f"{out}/updates"
 
-    def write(changes: DataFrame, batch_id: int) -> None:
-        spark_ = changes.sparkSession
-        prev = None
-        try:
-            all_boards = spark_.read.parquet(boards).where(F.col("batch_id") < batch_id)
-            last = all_boards.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                prev = all_boards.where(F.col("batch_id") == last).drop("batch_id")
-        except Exception as e:  # no board written yet
-            if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-                raise
-        ch = changes.select("label", "attempts", "successes")
-        board = ch if prev is None else prev.select("label", "attempts", "successes").join(ch, "label", "left_anti").unionByName(ch)
-        board.write.mode("overwrite").parquet(_batch_path(boards, batch_id))
-        ranked = L.rank_board(spark_.read.parquet(_batch_path(boards, batch_id)))
-        upd = ranked.join(ch.select("label"), "label").withColumn(
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals, changes = _add_to_totals(batch, out, batch_id)
+        changed = L.rank_board(totals).join(changes.select("label"), "label").withColumn(
             "success_rate_pct", rate_pct(F.col("successes"), F.col("attempts")))
-        upd.write.mode("overwrite").parquet(_batch_path(updates, batch_id))
+        changed.write.mode("overwrite").parquet(_batch_path(f"{out}/updates", batch_id))
 
-    q = _start(agg.writeStream.outputMode("update").foreachBatch(write), f"{out}/checkpoints/updates", trigger)
+    q = _start(s.writeStream.foreachBatch(write), f"{out}/checkpoints/updates", trigger)
     return _finish([q], trigger)
 
 
