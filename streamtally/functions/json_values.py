@@ -101,6 +101,25 @@ def truthy(value: Column, k: Column) -> Column:
     )
 
 
+def double_text(number: Column) -> Column:
+    """Shortest decimal text of a double: plain from 0.0001 to below 1e16, else with an exponent of two digits or more.
+
+    Doubles below 1e-321, which hold hardly a digit, may show one digit more than they need.
+    """
+    short = number.cast("string")  # 1.5, 1.5E7 or 1.5E-4
+    digits = F.regexp_replace(F.regexp_extract(short, r"^-?([0-9.]+)", 1), r"\.0$", "")
+    power = F.regexp_extract(short, r"E(-?[0-9]+)$", 1).try_cast("int")
+    bare = F.replace(digits, F.lit("."), F.lit(""))
+    padded = F.when(F.length(bare) > power, bare).otherwise(F.rpad(bare, power + 1, F.lit("0")))
+    rest = F.substring(padded, power + 2, F.lit(400))
+    plain = F.concat(F.substring(padded, F.lit(1), power + 1), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    exponent = F.concat(F.when(power < 0, "e-").otherwise("e+"), F.when(F.abs(power) < 10, "0").otherwise(""), F.abs(power).cast("string"))
+    text = (F.when(power.between(0, 15), plain)
+            .when(power.between(-4, -1), F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), bare))
+            .otherwise(F.concat(digits, exponent)))
+    return F.when(power.isNull(), short).otherwise(F.concat(F.when(short.startswith("-"), "-").otherwise(""), text))
+
+
 def python_text(value: Column, k: Column, missing: str = "") -> Column:
     """``str(obj.get(name, missing))`` for scalar JSON values; compact JSON for arrays and objects.
 
@@ -112,5 +131,6 @@ def python_text(value: Column, k: Column, missing: str = "") -> Column:
         .when(k == "null", F.lit("None"))
         .when(k == "string", as_string(value))
         .when(k == "boolean", F.when(b, F.lit("True")).otherwise(F.lit("False")))
+        .when(k == "number", double_text(as_double(value)))
         .otherwise(compact_text(value))
     )

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.numbers import rate_pct
 from streamtally.functions.text import match_key, py_strip
+from streamtally.operators.messages import csv_attempts, json_attempt_objects
 from streamtally.operators.ordered import dense_sequence
 from streamtally.operators.rules import first_rule_per_key, sized_lookup, validate
 from streamtally.session import configure
-from streamtally.sources.topics import table_path
+from streamtally.sources.topics import read_topic, table_path
 
 RULES, DRAWS = "evo_rules", "evo_draws"
 
@@ -65,6 +66,23 @@ def unknown_label_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def label_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per evolution key, when it first and last arrived on each attempt topic, and whether a rule knows it."""
+    configure(spark)
+    known = read_rules(spark, tables_dir).where(F.col("evolution").isNotNull()).select(
+        match_key(F.col("evolution")).alias("evolution_key"), F.lit(True).alias("known")).distinct()
+    seen = None
+    for name, table, read, text in (("csv", "evo_csv_topic", csv_attempts, "chosen_evolution"),
+                                    ("json", "evo_json_topic", json_attempt_objects, "raw_label")):
+        rows = read(read_topic(spark, tables_dir, table)).where("status = 'ok'").select(
+            match_key(F.col(text)).alias("evolution_key"), F.lit(name).alias("kind"), "timestamp")
+        seen = rows if seen is None else seen.unionByName(rows)
+    times = {f"{name}_{end}_ts": at(F.when(F.col("kind") == name, F.col("timestamp")))
+             for name in ("csv", "json") for end, at in (("first", F.min), ("last", F.max))}
+    keys = seen.groupBy("evolution_key").agg(*[c.alias(name) for name, c in times.items()])
+    return keys.join(known, "evolution_key", "left").select("evolution_key", *times, F.coalesce("known", F.lit(False)).alias("known"))
+
+
 def action_success_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per action match key: how often draws tried it and how often it was the valid action."""
     d = checked_draws(spark, tables_dir).withColumn("action_key", match_key(F.col("chosen_action")))

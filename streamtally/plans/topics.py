@@ -17,6 +17,7 @@ from streamtally.session import configure, new_run_dir
 from streamtally.sources.sinks import write_and_read, write_table
 from streamtally.sources.topics import (
     ENVELOPE, RECORD_KEY, TOPIC_TABLES, check_envelope, decode_text, once_per_record, read_topic, read_topics,
+    table_path,
     text_reject_reason,
 )
 
@@ -53,6 +54,50 @@ def partition_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+CONSUMER_LAG_REPORT_SQL = """
+with records as (
+    select topic, "partition", "offset", "timestamp" from evo_csv_topic union all
+    select topic, "partition", "offset", "timestamp" from evo_json_topic union all
+    select topic, "partition", "offset", "timestamp" from chat_topic union all
+    select topic, "partition", "offset", "timestamp" from smoker_topic),
+ranges as (select topic, "partition", min("offset") lowest, max("offset") highest from records group by all),
+latest as (
+    select group_id, topic, "partition", next_offset from consumer_commits
+    qualify row_number() over (partition by group_id, topic, "partition" order by committed_at desc, commit_id desc) = 1),
+starts as (
+    select g.group_id, r.*, l.next_offset, coalesce(l.next_offset, r.lowest) as first_unread
+    from (select distinct group_id, topic from consumer_commits) g join ranges r using (topic)
+    left join latest l on l.group_id = g.group_id and l.topic = r.topic and l."partition" = r."partition")
+select s.group_id, s.topic, s."partition", s.next_offset, s.highest as highest_offset, s.highest + 1 - s.first_unread as lag,
+    (select min("timestamp") from records x
+     where x.topic = s.topic and x."partition" = s."partition" and x."offset" >= s.first_unread) as oldest_unread_ts
+from starts s
+"""
+
+
+def consumer_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each consumer group is behind on every partition of its topics, and since when its oldest unread record waits.
+
+    A group's latest commit counts, even if an earlier one was further on. Without a commit it reads from the start.
+    """
+    records = read_topics(spark, tables_dir)
+    ranges = records.groupBy("topic", "partition").agg(F.min("offset").alias("lowest"), F.max("offset").alias("highest_offset"))
+    commits = spark.read.parquet(table_path(tables_dir, "consumer_commits"))
+    latest = commits.groupBy("group_id", "topic", "partition").agg(
+        F.max_by("next_offset", F.struct("committed_at", "commit_id")).alias("next_offset"))
+    every = commits.select("group_id", "topic").distinct().join(ranges, "topic")
+    same = every.group_id.eqNullSafe(latest.group_id) & (every.topic == latest.topic) & (every.partition == latest.partition)
+    starts = every.join(latest, same, "left").select(
+        every["*"], "next_offset", F.coalesce("next_offset", "lowest").alias("start"))
+    # Groups that start at the same offset share the search for their oldest record.
+    unread = records.select("topic", "partition", "offset", "timestamp").join(
+        starts.select("topic", "partition", "start").distinct(), ["topic", "partition"]).where(F.col("offset") >= F.col("start"))
+    oldest = unread.groupBy("topic", "partition", "start").agg(F.min("timestamp").alias("oldest_unread_ts"))
+    return starts.join(oldest, ["topic", "partition", "start"], "left").select(
+        "group_id", "topic", "partition", "next_offset", "highest_offset",
+        (F.col("highest_offset") + 1 - F.col("start")).alias("lag"), "oldest_unread_ts")
+
+
 def redelivered_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records present more than once in the dumps, with their number of copies."""
     t = read_topics(spark, tables_dir)

@@ -7,13 +7,14 @@ import pytest
 
 from streamtally.plans import draws, logs, topics
 
-TABLES = ["evo_csv_topic", "evo_json_topic", "chat_topic", "smoker_topic", "evo_rules", "evo_draws", "app_log"]
+TABLES = ["evo_csv_topic", "evo_json_topic", "chat_topic", "smoker_topic", "evo_rules", "evo_draws", "app_log", "consumer_commits"]
 
 CASES = [
     ("draw_sequence_ids", draws.DRAW_SEQUENCE_IDS_SQL, draws.draw_sequence_ids),
     ("action_pool", draws.ACTION_POOL_SQL, draws.action_pool),
     ("partition_offset_ranges", topics.PARTITION_OFFSET_RANGES_SQL, topics.partition_offset_ranges),
     ("redelivered_offsets", topics.REDELIVERED_OFFSETS_SQL, topics.redelivered_offsets),
+    ("consumer_lag_report", topics.CONSUMER_LAG_REPORT_SQL, topics.consumer_lag_report),
     ("decode_topic_text", topics.DECODE_TOPIC_TEXT_SQL, topics.decode_topic_text),
     ("redact_log_messages", logs.REDACT_LOG_MESSAGES_SQL, logs.redact_log_messages),
 ]
