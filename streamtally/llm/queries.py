@@ -56,13 +56,13 @@ def host_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 
 #: Kinds of sources by the number in their name, and target weights for the training mix.
-DOMAIN = F.expr("case when source is null then null when pmod(crc32(source), 10) < 5 then 'web' when pmod(crc32(source), 10) < 8 then 'reference' else 'forum' end")
+DOMAIN = "case when source is null then null when pmod(crc32(source), 10) < 5 then 'web' when pmod(crc32(source), 10) < 8 then 'reference' else 'forum' end"
 WEIGHTS = {"domain": {"web": 0.5, "reference": 0.3, "forum": 0.2}, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}}
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` mixed to the weights by domain, language and source."""
-    return mix_sources(docs, {"domain": DOMAIN, "lang": F.col("lang"), "source": F.col("source")}, WEIGHTS)
+    return mix_sources(docs, {"domain": F.expr(DOMAIN), "lang": F.col("lang"), "source": F.col("source")}, WEIGHTS)
 
 
 def training_mix(spark: SparkSession, tables: str) -> DataFrame:
