@@ -12,6 +12,8 @@ time) and stitch the buckets together through small per-bucket tables:
 * ``with_halo`` copies the last ``k`` rows before each bucket into it, so a
   frame reaching ``k`` rows back can be evaluated per bucket.
 * ``dense_sequence`` numbers rows 0, 1, 2, ... in order, as a running count.
+* ``number_rows`` does the same where no bucket is known beforehand: Spark cuts
+  the rows into ranges of like size.
 
 Null group keys form their own group. Each heavy exchange is on the group
 keys plus the bucket, so a hot key spreads over as many tasks as it has
@@ -107,6 +109,16 @@ def dense_sequence(df: DataFrame, by: Sequence[str], order: Sequence[Column | st
     return res.withColumn(out, F.col(out).cast("long"))
 
 
+def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], out: str = "seq") -> DataFrame:
+    """``dense_sequence`` over ranges that Spark samples from the rows, so outlying or crowded values don't matter.
+
+    The ranges are written to the checkpoint folder first: a range keeps its number when a task runs again.
+    Rows that are equal in ``by`` and ``order`` stay in one range.
+    """
+    ranges = df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    return dense_sequence(ranges, by, order, [F.col("_range")], out).drop("_range")
+
+
 def with_halo(df: DataFrame, by: Sequence[str], order: Sequence[Column | str],
               buckets: Sequence[Column], k: int) -> tuple[DataFrame, list[str]]:
     """Copy the ``k`` rows preceding each bucket (in ``order``, within ``by``) into it.

@@ -7,13 +7,13 @@ wins. Draw arrival order is draw_id order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.numbers import rate_pct
 from streamtally.functions.text import match_key, py_strip
 from streamtally.operators.messages import csv_attempts, json_attempt_objects
-from streamtally.operators.ordered import dense_sequence
+from streamtally.operators.ordered import number_rows
 from streamtally.operators.rules import first_rule_per_key, sized_lookup, validate
 from streamtally.session import configure
 from streamtally.sources.topics import read_topic, table_path
@@ -57,7 +57,7 @@ def unknown_label_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = read_rules(spark, tables_dir).where(F.col("evolution").isNotNull()).select(
         match_key(F.col("evolution")).alias("evolution_key")).distinct()
     d = read_draws(spark, tables_dir).withColumn("evolution_key", match_key(F.col("chosen_evolution")))
-    unknown = d.join(F.broadcast(known) if known.count() <= 1_000_000 else known, "evolution_key", "left_anti")
+    unknown = d.join(known, "evolution_key", "left_anti")
     return unknown.groupBy("evolution_key").agg(
         F.count(F.lit(1)).alias("draws"),
         (F.count_distinct("chosen_evolution")
@@ -88,9 +88,8 @@ def action_success_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = checked_draws(spark, tables_dir).withColumn("action_key", match_key(F.col("chosen_action")))
     agg = d.groupBy("action_key").agg(F.count(F.lit(1)).alias("attempts"), F.count_if("is_valid").alias("valid"))
     agg = agg.withColumn("valid_pct", rate_pct(F.col("valid"), F.col("attempts")))
-    # one row per action key: a bounded board
-    w = Window.orderBy(F.col("valid").desc(), F.col("attempts").desc(), F.col("action_key"))
-    return agg.withColumn("rank", F.row_number().over(w))
+    ranked = number_rows(agg, [], [F.col("valid").desc(), F.col("attempts").desc(), F.col("action_key")], "rank")
+    return ranked.withColumn("rank", (F.col("rank") + 1).cast("int"))
 
 
 def rules_as_loaded(rules: DataFrame) -> DataFrame:
@@ -125,23 +124,9 @@ def rule_table_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     })
 
 
-def draw_bucket_width(draws: DataFrame, target_buckets: int = 4096) -> int:
-    """Width of draw_id ranges that cut the id span into about ``target_buckets`` buckets."""
-    span = draws.agg(F.min("draw_id").alias("lo"), F.max("draw_id").alias("hi")).first()
-    if span is None or span["lo"] is None:
-        return 1
-    return max(1, (span["hi"] - span["lo"]) // target_buckets + 1)
-
-
-def with_sequence(draws: DataFrame, out: str = "seq", target_buckets: int = 4096) -> DataFrame:
-    """Gap-free 0-based number of each draw in draw_id order, over all draws.
-
-    Draws are cut into draw_id ranges; counts per range are summed over
-    earlier ranges (a table of ``target_buckets`` rows), then each range is
-    numbered on its own, so no task sees more than one range.
-    """
-    width = draw_bucket_width(draws, target_buckets)
-    return dense_sequence(draws, [], ["draw_id"], [F.floor(F.col("draw_id") / F.lit(width))], out)
+def with_sequence(draws: DataFrame, out: str = "seq") -> DataFrame:
+    """Gap-free 0-based number of each draw in draw_id order, over all draws."""
+    return number_rows(draws, [], ["draw_id"], out)
 
 
 def draw_sequence_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

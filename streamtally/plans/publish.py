@@ -113,14 +113,14 @@ REPLAY_COLUMNS = ["offset", "pass", "draw_id", "species", "chosen_evolution", "c
 
 
 def replay_draws(spark: SparkSession, draws: DataFrame, folder: str, work_dir: str, passes: int = 3,
-                 ranges_per_pass: int = 4, target_buckets: int = 4096) -> int:
+                 ranges_per_pass: int = 4) -> int:
     """Write ``passes`` copies of the draws in draw_id order with continuous offsets into ``folder``.
 
     offset = pass * n + seq. Each pass is a copy of the numbered table with
     its offsets shifted (an explode over the pass numbers), and the folder's
     ranges follow offset order. Returns the number of files in each range.
     """
-    numbered = with_sequence(draws, out="seq", target_buckets=target_buckets)
+    numbered = with_sequence(draws, out="seq")
     n = draws.count()
     passes_col = F.explode(F.sequence(F.lit(0), F.lit(passes - 1))).alias("pass")
     copies = numbered.select("*", passes_col).withColumn(

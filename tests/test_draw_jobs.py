@@ -73,11 +73,12 @@ def test_pool_and_audit(spark, odd_dir):
 
 
 def test_sequence(spark, odd_dir):
+    from streamtally.plans.draws import read_draws, with_sequence
     ids = sorted(d["draw_id"] for d in B.load(odd_dir, "evo_draws"))
-    for buckets in (4096, 3):
-        from streamtally.plans.draws import read_draws, with_sequence
-        got = {r.draw_id: r.seq for r in with_sequence(read_draws(spark, odd_dir), target_buckets=buckets).collect()}
-        assert got == {d: i for i, d in enumerate(ids)}
+    draws = read_draws(spark, odd_dir).select("draw_id")
+    outlier = spark.createDataFrame([(-(2**62),)], "draw_id long")
+    for rows, want in ((draws, ids), (draws.unionByName(outlier), [-(2**62), *ids])):
+        assert {r.draw_id: r.seq for r in with_sequence(rows).collect()} == {d: i for i, d in enumerate(want)}
 
 
 def test_validity_disagreement(spark, odd_dir):
