@@ -9,8 +9,8 @@ interval such as "15 seconds" for a live job. Per-batch outputs written by
 ``foreachBatch`` are replaced whole per batch id, so a replayed batch
 leaves the same files.
 
-Messages are decoded once. The leaderboards store each micro-batch's records
-and derive its report from them. For message counts and stalls, a first query
+Messages are decoded once. The leaderboards and the stall detector store each
+micro-batch's records and derive the rest from them. For message counts, a first query
 decodes each micro-batch into narrow records (``out/records``, a file sink that
 commits each batch exactly once), and the result and quarantine queries stream
 from that folder. A reader of a file-sink folder sees whole committed batches only.
@@ -25,9 +25,9 @@ from streamtally.functions.numbers import rate_pct
 from streamtally.functions.timefmt import ISO_OFFSET_OR_NAIVE, parse_utc
 from streamtally.operators import leaderboard as L
 from streamtally.operators.messages import chat_messages, csv_attempts, json_attempt_objects, smoker_readings
+from streamtally.operators.stalls import rolling_range, stall_flag
 from streamtally.session import configure
 from streamtally.sources.topics import ENVELOPE, RECORD_KEY
-from streamtally.streaming.stall_state import OUTPUT_SCHEMA, STATE_SCHEMA, make_stall_function
 
 
 def topic_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -53,9 +53,16 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
-def _decode_stage(decoded: DataFrame, out: str, trigger: str | None, dedupe: bool = True):
+def _store(rows: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Write the rows of a batch under its id, in place of those of an earlier try, and read them back."""
+    path = _batch_path(root, batch_id)
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _decode_stage(decoded: DataFrame, out: str, trigger: str | None):
     """Start the query writing decoded records to ``out/records``; returns it and the records stream opener."""
-    rows = decoded.dropDuplicates(list(RECORD_KEY)) if dedupe else decoded
+    rows = decoded.dropDuplicates(list(RECORD_KEY))
     q = _start(rows.writeStream.format("parquet").option("path", f"{out}/records"), f"{out}/checkpoints/records", trigger)
     schema = decoded.schema
 
@@ -110,37 +117,53 @@ def author_counts_result(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------------------ stall detection
 
+READING = ("smoker", "partition", "offset", "reading_ts", "temperature")
+
+
 def smoker_stalls_stream(spark: SparkSession, source: str, out: str, files_per_batch: int = 1,
                          size: int = 5, threshold: float = 0.2, trigger: str | None = None):
-    """Stall alerts per smoker with the window state kept in the checkpoint.
+    """Stall alerts per smoker; the windows of a batch go on where those of the batch before ended.
 
-    Redelivered readings are not dropped on decode: the state function flags
-    them late. Alerts and late readings are appended to ``out/events``
-    partitioned by kind; rejected readings go to ``out/quarantine``.
+    Each batch stores the last offset of every topic partition (``out/positions``)
+    and the last ``size - 1`` readings of every series (``out/tails``) for the next.
+    Readings up to the stored offset, and second copies, were delivered before:
+    they go to ``out/late`` and take no place in a window. Alerts go to
+    ``out/alerts`` and rejected readings to ``out/quarantine``.
     """
     s = smoker_readings(topic_stream(spark, source, files_per_batch))
     rejected = ~F.col("status").isin("ok", "missing_field")
     s = s.select(*RECORD_KEY, "timestamp", "status", "smoker", "reading_ts", "temperature",
                  F.when(rejected, F.col("value")).alias("value"))
-    q0, records = _decode_stage(s, out, trigger, dedupe=False)
-    _run_after(q0, trigger)
-    rec = records(spark)
-    kept = rec.where(F.col("status") == "ok").select("smoker", "partition", "offset", "reading_ts", "temperature")
-    events = kept.groupBy("smoker").applyInPandasWithState(
-        make_stall_function(size, threshold), OUTPUT_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
-    q1 = _start(events.writeStream.format("parquet").partitionBy("kind").option("path", f"{out}/events"),
-                f"{out}/checkpoints/events", trigger)
-    bad = rec.where(~F.col("status").isin("ok", "missing_field")).select(
-        *RECORD_KEY, "smoker", "timestamp", F.col("status").alias("reason"), "value")
-    q2 = _start(bad.writeStream.format("parquet").option("path", f"{out}/quarantine"),
-                f"{out}/checkpoints/quarantine", trigger)
-    return _finish([q0, q1, q2], trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        records = _store(batch, f"{out}/records", batch_id)
+        _store(records.where(rejected).select(*RECORD_KEY, "smoker", "timestamp", F.col("status").alias("reason"), "value"),
+               f"{out}/quarantine", batch_id)
+        kept = records.where(F.col("status") == "ok").groupBy(*READING).agg(F.count(F.lit(1)).alias("copies"))
+        positions = records.groupBy("partition").agg(F.max("offset").alias("last_offset"))
+        before, tails = positions.limit(0), kept.select(*READING).limit(0)
+        if batch_id > 0:
+            before, tails = (batch.sparkSession.read.parquet(_batch_path(f"{out}/{x}", batch_id - 1)) for x in ("positions", "tails"))
+        _store(before.unionByName(positions).groupBy("partition").agg(F.max("last_offset").alias("last_offset")),
+               f"{out}/positions", batch_id)
+
+        kept = kept.join(before, "partition", "left").withColumn("new", F.coalesce(F.col("offset") > F.col("last_offset"), F.lit(True)))
+        late = kept.withColumn("copies", F.col("copies") - F.col("new").cast("long")).where("copies > 0")
+        _store(late.select(*READING, "copies"), f"{out}/late", batch_id)
+        # Earlier readings stand before the first partition.
+        series = tails.unionByName(kept.where("new").select(*READING))
+        alerts = rolling_range(series, size).where(stall_flag(size, threshold) & (F.col("partition") >= 0))
+        _store(alerts.select(*READING, "window_range"), f"{out}/alerts", batch_id)
+        latest = Window.partitionBy("smoker").orderBy(F.col("partition").desc(), F.col("offset").desc())
+        ends = series.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") < size)
+        _store(ends.withColumns({"partition": F.lit(-1), "offset": -F.col("_n").cast("long")}).drop("_n"), f"{out}/tails", batch_id)
+
+    q = _start(s.writeStream.foreachBatch(write), f"{out}/checkpoints/stalls", trigger)
+    return _finish([q], trigger)
 
 
 def smoker_stalls_result(spark: SparkSession, out: str) -> DataFrame:
-    ev = spark.read.parquet(f"{out}/events")
-    return ev.where(F.col("kind") == "alert").select(
-        "smoker", "partition", "offset", "reading_ts", "temperature", "window_range")
+    return spark.read.parquet(f"{out}/alerts").select(*READING, "window_range")
 
 
 # ------------------------------------------------------------------ leaderboards
