@@ -1,7 +1,8 @@
 """Checkpointed streaming versions of the consumers and the validating producer.
 
-Each job reads a topic folder in the Kafka source layout as a file stream
-(``files_per_batch`` files per micro-batch), keeps its offsets and state in
+Each job reads a topic in the Kafka source layout, either a stream that the
+caller opened (for example on a Kafka topic) or a folder as a file stream
+(``files_per_batch`` files per micro-batch). It keeps its offsets and state in
 a checkpoint below its output folder and can be stopped and started again:
 a restart resumes from the checkpoint, never from zero. ``trigger`` is
 ``None`` for a run over what is available now, or a processing-time
@@ -18,6 +19,8 @@ from that folder. A reader of a file-sink folder sees whole committed batches on
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,10 +33,12 @@ from streamtally.session import configure
 from streamtally.sources.topics import ENVELOPE, RECORD_KEY
 
 
-def topic_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """A topic folder as a stream of envelope rows."""
+def topic_stream(spark: SparkSession, source: str | DataFrame, files_per_batch: int = 1) -> DataFrame:
+    """A topic as a stream of envelope rows: its folder, or a stream that is open already, as ``read_kafka_stream`` gives."""
     configure(spark)
-    return spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    if isinstance(source, DataFrame):
+        return source
+    return spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 def _start(writer, checkpoint: str, trigger: str | None):
@@ -86,7 +91,7 @@ def _latest_per_key(spark: SparkSession, root: str, keys: list[str]) -> DataFram
 
 # ------------------------------------------------------------------ message counts
 
-def author_counts_stream(spark: SparkSession, source: str, out: str, files_per_batch: int = 1,
+def author_counts_stream(spark: SparkSession, source: str | DataFrame, out: str, files_per_batch: int = 1,
                          trigger: str | None = None):
     """Running message counts per author; each batch writes the authors whose counts changed.
 
@@ -120,7 +125,7 @@ def author_counts_result(spark: SparkSession, out: str) -> DataFrame:
 READING = ("smoker", "partition", "offset", "reading_ts", "temperature")
 
 
-def smoker_stalls_stream(spark: SparkSession, source: str, out: str, files_per_batch: int = 1,
+def smoker_stalls_stream(spark: SparkSession, source: str | DataFrame, out: str, files_per_batch: int = 1,
                          size: int = 5, threshold: float = 0.2, trigger: str | None = None):
     """Stall alerts per smoker; the windows of a batch go on where those of the batch before ended.
 
@@ -208,7 +213,7 @@ def _write_report(board: DataFrame, out: str, batch_id: int, bars: bool) -> None
     lines.coalesce(1).write.mode("overwrite").parquet(_batch_path(f"{out}/reports", batch_id))
 
 
-def leaderboard_stream(spark: SparkSession, source: str, out: str, kind: str = "csv", files_per_batch: int = 1,
+def leaderboard_stream(spark: SparkSession, source: str | DataFrame, out: str, kind: str = "csv", files_per_batch: int = 1,
                        trigger: str | None = None):
     """The cumulative success leaderboard of a CSV or JSON attempt topic.
 
@@ -243,7 +248,7 @@ def leaderboard_result(spark: SparkSession, out: str) -> DataFrame:
     return boards.where(F.col("batch_id") == last).select("label", "attempts", "successes", "success_rate_pct", "rank")
 
 
-def leaderboard_updates_stream(spark: SparkSession, source: str, out: str, files_per_batch: int = 1,
+def leaderboard_updates_stream(spark: SparkSession, source: str | DataFrame, out: str, files_per_batch: int = 1,
                                trigger: str | None = None):
     """Per batch, the CSV labels whose totals changed, with their new totals and ranks.
 
@@ -269,7 +274,7 @@ def leaderboard_updates_result(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------------------ deduplication, windows
 
-def dedupe_stream(spark: SparkSession, source: str, out: str, files_per_batch: int = 1, trigger: str | None = None):
+def dedupe_stream(spark: SparkSession, source: str | DataFrame, out: str, files_per_batch: int = 1, trigger: str | None = None):
     """Pass each (topic, partition, offset) downstream once, across batches and restarts."""
     s = topic_stream(spark, source, files_per_batch).dropDuplicates(list(RECORD_KEY))
     q = _start(s.select(*RECORD_KEY, "value", "timestamp").writeStream.format("parquet").option("path", f"{out}/records"),
@@ -281,7 +286,7 @@ def dedupe_result(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/records").select(*RECORD_KEY, "value", "timestamp")
 
 
-def attempts_per_minute(spark: SparkSession, source: str, out: str, files_per_batch: int = 1,
+def attempts_per_minute(spark: SparkSession, source: str | DataFrame, out: str, files_per_batch: int = 1,
                         delay: str = "10 minutes", trigger: str | None = None):
     """CSV attempts per label in one-minute windows of their own event time.
 
@@ -309,20 +314,22 @@ def attempts_per_minute_result(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------------------ producer
 
-def publish_stream(spark: SparkSession, source: str, rules: DataFrame, out: str, files_per_batch: int = 1,
-                   trigger: str | None = None):
+def publish_stream(spark: SparkSession, source: str | DataFrame, rules: DataFrame, out: str, files_per_batch: int = 1,
+                   trigger: str | None = None, send: Callable[[DataFrame], None] | None = None):
     """Validate streamed draws against rules loaded once and append them to the attempt topic folder.
 
     Each batch writes its messages and its row count under its batch id
     (replaced whole on a replay), so every draw is published once. Event ids
-    continue from the counts of earlier batches.
+    continue from the counts of earlier batches. ``send`` gets the stored
+    messages of each batch, for example to write them to Kafka with
+    ``write_kafka``; a batch that runs again is sent again.
     """
     from streamtally.plans.draws import with_sequence
     from streamtally.plans.publish import checked_events, csv_message, load_rules_once
 
     first = load_rules_once(rules)  # the rules are read once, when the job starts
-    draws = spark.readStream.schema(spark.read.parquet(source).schema).option(
-        "maxFilesPerTrigger", files_per_batch).parquet(source)
+    draws = source if isinstance(source, DataFrame) else spark.readStream.schema(
+        spark.read.parquet(source).schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     topic, counts = f"{out}/topic", f"{out}/counts"
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -336,9 +343,10 @@ def publish_stream(spark: SparkSession, source: str, rules: DataFrame, out: str,
         ev = checked_events(batch, first, with_ids=False)
         ev = with_sequence(ev, out="event_id").withColumn("event_id", F.col("event_id") + F.lit(before))
         msgs = ev.select("draw_id", "event_id", "expected_action", "is_valid", csv_message(ev).alias("value"))
-        msgs.write.mode("overwrite").parquet(_batch_path(topic, batch_id))
-        n = spark_.read.parquet(_batch_path(topic, batch_id)).count()
-        spark_.createDataFrame([(n,)], "n long").write.mode("overwrite").parquet(_batch_path(counts, batch_id))
+        stored = _store(msgs, topic, batch_id)
+        if send is not None:
+            send(stored)
+        spark_.createDataFrame([(stored.count(),)], "n long").write.mode("overwrite").parquet(_batch_path(counts, batch_id))
 
     q = _start(draws.writeStream.foreachBatch(write), f"{out}/checkpoints/publish", trigger)
     return _finish([q], trigger)
