@@ -1,7 +1,7 @@
 """Producer input files: the rules CSV, temperature CSVs and JSON-array message files.
 
-Files are read whole (one row per file) so every record keeps its line
-number or array position; a file is the unit of work, and the records of all
+Files are read whole (one row per file) so every record keeps its number
+or array position; a file is the unit of work, and the records of all
 files are then processed in parallel.
 """
 
@@ -25,13 +25,19 @@ class MalformedFileError(ValueError):
     """An input file is not what the job reads (for example not one JSON array)."""
 
 
+# One CSV record with the line break before it; line breaks within quoted fields belong to the record.
+_FIELD = r'(?:"(?:[^"]|"")*+(?:"[^,\n]*+)?|[^,\n]*+)'
+_RECORD = rf"(?s)\n({_FIELD}(?:,{_FIELD})*+)"
+
+
 def _lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """One row per line: file, line_no (1-based) and text without its line end."""
+    """One row per CSV record: file, line_no (records counted from 1) and text without its line end."""
     files = spark.read.text(paths, wholetext=True).select(
         F.input_file_name().alias("file"), F.col("value").alias("content"))
     body = F.regexp_replace(F.col("content"), r"\r?\n\z", "")
-    return files.select("file", F.posexplode(F.split(body, r"\r?\n")).alias("i", "text")).select(
-        "file", (F.col("i") + 1).cast("long").alias("line_no"), "text")
+    records = F.regexp_extract_all(F.concat(F.lit("\n"), body), F.lit(_RECORD), 1)
+    return files.select("file", F.posexplode(records).alias("i", "text")).select(
+        "file", (F.col("i") + 1).cast("long").alias("line_no"), F.regexp_replace("text", r"\r\z", "").alias("text"))
 
 
 def csv_records(spark: SparkSession, paths: str | Sequence[str], required: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ import sys
 from pyspark.sql import functions as F
 
 import brute as B
+from streamtally.sources.files import read_rules_csv
 from streamtally.functions.json_values import double_text
 from streamtally.functions.text import match_key
 from streamtally.plans import attempts, draws, streams
@@ -50,3 +51,11 @@ def test_labels_are_seen_under_one_key(spark, odd_dir):
     assert all(r.csv_first_ts is None or r.csv_first_ts <= r.csv_last_ts for r in got.values())
     rules = {(r.evolution).strip().casefold() for r in draws.read_rules(spark, odd_dir).collect() if r.evolution is not None}
     assert {k for k, r in got.items() if r.known} == set(got) & rules
+
+
+def test_rules_file_with_line_breaks_in_quotes(spark, scratch):
+    # A rules file made up for the test.
+    with open(f"{scratch}/rules.csv", "w", newline="") as f:
+        f.write('evolution,correct_action\r\n"Two\nlines","Say ""hi"",\r\nthen go"\r\n\r\nPlain,6" ruler\nLast,')
+    got = [tuple(r) for r in read_rules_csv(spark, f"{scratch}/rules.csv").orderBy("line_no").collect()]
+    assert got == [(2, "Two\nlines", 'Say "hi",\r\nthen go'), (3, None, None), (4, "Plain", '6" ruler'), (5, "Last", None)]
