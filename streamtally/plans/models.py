@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import match_key
-from streamtally.operators.ordered import with_halo
-from streamtally.operators.stalls import rolling_range, stall_flag
+from streamtally.operators.ordered import dense_sequence, with_halo
+from streamtally.operators.stalls import rolling_range, series_buckets, stall_flag
 from streamtally.plans.attempts import counted_json
 from streamtally.plans.readings import BUCKET, THRESHOLD, WINDOW, kept
 
@@ -88,6 +88,21 @@ def stall_onset_features(readings: DataFrame, horizon: int = 10, bucket_size: in
     )
 
 
+# Readings of a series are held out or trained on in blocks of so many.
+SPLIT_BLOCK = 100
+
+
+def split_series(features: DataFrame, reach: int, bucket_size: int = BUCKET) -> DataFrame:
+    """Add ``test``, the same for a whole block of a series; training rows within ``reach`` of a block's ends are left out.
+
+    So no training row shares a reading of its window or its outcome with a held-out row.
+    """
+    placed = dense_sequence(features, ["smoker"], ["partition", "offset"], series_buckets(bucket_size), "_n")
+    placed = placed.withColumn("_block", F.floor(F.col("_n") / SPLIT_BLOCK)).withColumn("test", held_out("smoker", "_block"))
+    inside = (F.col("_n") % SPLIT_BLOCK).between(reach, SPLIT_BLOCK - reach - 1)
+    return placed.where(F.col("test") | inside).drop("_n", "_block")
+
+
 def stall_onset_model(spark: SparkSession, tables_dir: str, horizon: int = 10) -> DataFrame:
     """Predict from a smoker's recent readings whether a stall alert follows within ``horizon`` readings.
 
@@ -96,7 +111,7 @@ def stall_onset_model(spark: SparkSession, tables_dir: str, horizon: int = 10) -
 
     Returns the held-out readings with the predicted probability and the true outcome.
     """
-    f = stall_onset_features(kept(spark, tables_dir), horizon).withColumn("test", held_out("partition", "offset"))
+    f = split_series(stall_onset_features(kept(spark, tables_dir), horizon), horizon + WINDOW)
     f = f.withColumns({"log_span": F.log1p(F.col("span") * 10), "log_prev_span": F.log1p(F.col("prev_span") * 10)})
     feats = ["temperature", "window_count", "log_span", "log_prev_span"]
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
