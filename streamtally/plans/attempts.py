@@ -95,8 +95,8 @@ def json_report_lines(board: DataFrame, overall: DataFrame, k: int = 5) -> DataF
             F.col("label"), F.col("successes"), F.col("attempts"), F.col("success_rate_pct").cast("string"),
         ).alias("text"))
     base = L.report_lines(board, overall, k=k, bars=False)
-    best = who("is_best", "Highest success rate: ").select(F.lit(1.5).alias("o"), "text")
-    worst = who("is_worst", "Lowest success rate: ").select(F.lit(1.6).alias("o"), "text")
+    best = who("is_best", "First on the board: ").select(F.lit(1.5).alias("o"), "text")
+    worst = who("is_worst", "Last on the board: ").select(F.lit(1.6).alias("o"), "text")
     lines = base.select(F.col("line_no").cast("double").alias("o"), "text").unionByName(best).unionByName(worst)
     return lines.select(F.row_number().over(Window.orderBy("o")).cast("int").alias("line_no"), "text")
 
