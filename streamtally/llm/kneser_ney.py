@@ -1,48 +1,76 @@
-"""Text quality by the perplexity of an interpolated modified Kneser-Ney model of character 4-grams.
+"""Text quality by an interpolated modified Kneser-Ney model of word 3-grams, and by how much a text repeats itself.
 
-The model is trained on trusted documents. All its counts stay rows of tables:
-the probability of every 4-gram of the corpus comes from joins of these tables
-on the 4-gram, its contexts and its shorter endings. The most frequent 4-grams'
-probabilities, a fixed number, are sent to the tasks that read the texts; the
-others are joined in, summed up per document first.
+The model is trained on trusted documents. All its counts stay rows of tables
+that grow with the text: the probability of every word comes from joins of these
+tables on the 3-gram, its contexts and its shorter endings, and is summed up per
+document. One trusted document in five is not counted: the model knows the
+others by heart, so only texts new to it tell what is usual.
 
-Each language has its own threshold, a quantile of its trusted documents.
+A word repeated over and over can be as probable as good text, so the 3-grams
+that a text has more than once count as well. Each language has its own limits,
+quantiles of its trusted documents.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.llm.batches import code_points, run_starts, slices
+from streamtally.llm.batches import code_points, mix, run_starts, slices
 
-ORDER = 4
-FREQUENT = 1 << 20
+ORDER = 3
+#: A word that the model has never seen is one of so many.
+VOCABULARY = 1 << 20
+#: Scripts that put no spaces between words; each of their characters is a word.
+UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0xABFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]
+SPACE, LETTER, DIGIT, SIGN, LONE = range(5)
 
 
-def four_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The packed 4-gram that ends at each character, text by text, and the lengths of the texts.
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """The kind of every code point."""
+    groups = {"L": LETTER, "M": LETTER, "N": DIGIT, "Z": SPACE, "C": SPACE}
+    kinds = np.array([groups.get(unicodedata.category(chr(i))[0], SIGN) for i in range(0x110000)], dtype=np.int8)
+    for first, last in UNSPACED:
+        part = kinds[first : last + 1]
+        part[part == LETTER] = LONE
+    return kinds
 
-    Three zeros stand before a text. Digits are alike, and so is white space. A character is known by its
-    lowest 16 bits.
-    """
-    lengths = np.array([len(t) for t in texts], dtype=np.int64)
-    points = code_points(["\0\0\0" + t for t in texts]).astype(np.int64) & 0xFFFF
-    points[(points >= 48) & (points <= 57)] = 48
-    points[((points >= 9) & (points <= 13)) | (points == 160)] = 32
-    grams = (points[:-3] << 48) | (points[1:-2] << 32) | (points[2:-1] << 16) | points[3:]
-    keep = np.ones(len(points), bool)
-    starts = run_starts(lengths + 3)
-    keep[(starts[:, None] + np.arange(3)).ravel()] = False
-    return grams[keep[3:]], lengths
 
+def three_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word the two words before it, packed, and the word itself; and the number of words of each text.
 
-def _ending(gram: str, characters: int) -> Column:
-    return F.col(gram).bitwiseAND(F.lit((1 << (16 * characters)) - 1))
+    Runs of letters, of digits and of other signs are words, known by a hash of 32 bits. Numbers of as many
+    digits are alike. Two zeros stand before a text.
+    """
+    points = code_points([t + "\n" for t in texts])
+    kind = _kinds()[points]
+    first = (kind != SPACE) & ((kind != np.concatenate([[SPACE], kind[:-1]])) | (kind == LONE))
+    starts, of = np.flatnonzero(first), np.cumsum(first) - 1
+    text_ends = np.cumsum([len(t) + 1 for t in texts])
+    n_words = np.diff(np.searchsorted(starts, text_ends), prepend=0)
+    if not len(starts):
+        return np.zeros(0, np.int64), np.zeros(0, np.int32), n_words
+    inside = np.flatnonzero(kind != SPACE)
+    place = inside - starts[of[inside]]
+    chars = mix(np.where(kind[inside] == DIGIT, 48, points[inside]).astype(np.uint64) + np.uint64(1) + (place.astype(np.uint64) << np.uint64(21)))
+    words = mix(np.add.reduceat(chars, np.searchsorted(inside, starts))) >> np.uint64(32)
+    # Two zeros in front of each text.
+    at = np.arange(len(words)) + 2 * (np.repeat(np.arange(len(texts)), n_words) + 1)
+    padded = np.zeros(len(words) + 2 * len(texts), dtype=np.uint64)
+    padded[at] = words
+    return (padded[at - 2] << np.uint64(32) | padded[at - 1]).view(np.int64), words.astype(np.uint32).view(np.int32), n_words
+
+
+def _before(words: int) -> Column:
+    """The last ``words`` words of a packed context."""
+    return F.col("before").bitwiseAND(F.lit([0, (1 << 32) - 1, -1][words]).cast("long"))
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -54,84 +82,82 @@ def _discounts(counts: DataFrame) -> list[float]:
 
 
 def gram_scores(grams: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``gram``, ``score`` (natural logarithm of the last character's probability) for each row of ``grams``.
+    """``grams`` with ``score``, the natural logarithm of the probability of ``word`` after ``before``.
 
-    ``trusted`` has ``gram`` and its count ``n``. Shorter endings are counted by the different characters
+    ``trusted`` has ``before``, ``word`` and their count ``n``. Shorter endings are counted by the different words
     before them, and each order is interpolated with the next shorter one, the shortest with equal chances.
     """
     levels, counts = [], trusted
     for size in range(ORDER, 0, -1):
         levels.append((size, counts))
-        counts = counts.select(_ending("gram", size - 1).alias("gram")).groupBy("gram").agg(F.count("*").alias("n"))
-    alphabet = 1 << 10
-    scored = grams.select("gram").withColumn("p", F.lit(1.0 / alphabet))
+        counts = counts.select(_before(max(size - 2, 0)).alias("before"), "word").groupBy("before", "word").agg(F.count("*").alias("n"))
+    scored = grams.withColumn("_p", F.lit(1.0 / VOCABULARY))
     for size, counts in reversed(levels):
         one, two, more = _discounts(counts)
         off = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-        context = F.shiftrightunsigned("gram", 16)
-        around = counts.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.sum(off).alias("held"))
-        known = counts.select(F.col("gram").alias("ending"), (F.col("n") - off).alias("left"))
-        scored = scored.withColumn("ending", _ending("gram", size) if size < ORDER else F.col("gram")).withColumn("context", F.shiftrightunsigned("ending", 16))
-        scored = scored.join(known, "ending", "left").join(around, "context", "left")
-        p = (F.coalesce("left", F.lit(0.0)) + F.col("held") * F.col("p")) / F.col("total")
-        scored = scored.select("gram", F.coalesce(p, F.col("p")).alias("p"))
-    return scored.select("gram", F.log("p").alias("score"))
+        around = counts.groupBy(F.col("before").alias("_context")).agg(F.sum("n").alias("_total"), F.sum(off).alias("_held"))
+        known = counts.select(F.col("before").alias("_context"), "word", (F.col("n") - off).alias("_left"))
+        if size == 1:  # all words have the same, empty context
+            known, around = known.drop("_context"), F.broadcast(around)
+        scored = scored.withColumn("_context", _before(size - 1)).join(known, ["word"] if size == 1 else ["_context", "word"], "left").join(around, "_context", "left")
+        p = (F.coalesce("_left", F.lit(0.0)) + F.col("_held") * F.col("_p")) / F.col("_total")
+        scored = scored.select(*grams.columns, F.coalesce(p, F.col("_p")).alias("_p"))
+    return scored.select(*grams.columns, F.log("_p").alias("score"))
 
 
 def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for part in slices(frames, chars=4_000_000):
-        for trusted, own in part.groupby("trusted"):
-            grams, n = np.unique(four_grams(own["text"].tolist())[0], return_counts=True)
-            yield pd.DataFrame({"gram": grams, "n": n, "trusted": n * int(trusted)})
+        before, word, _ = three_grams(part["text"].tolist())
+        yield pd.DataFrame({"before": before, "word": word})
+
+
+def _list_grams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The different 3-grams of each text and how often it has them."""
+    for part in slices(frames):
+        before, word, n_words = three_grams(part["text"].tolist())
+        of = np.repeat(np.arange(len(part)), n_words)
+        order = np.lexsort((word, before, of))
+        before, word, of = before[order], word[order], of[order]
+        new = np.ones(len(of), bool)
+        new[1:] = (before[1:] != before[:-1]) | (word[1:] != word[:-1]) | (of[1:] != of[:-1])
+        firsts = np.flatnonzero(new)
+        times = np.diff(firsts, append=len(of)).astype(np.int32)
+        ends = np.cumsum(np.bincount(of[firsts], minlength=len(part)))[:-1]
+        lists = {k: np.split(v, ends) for k, v in (("before", before[firsts]), ("word", word[firsts]), ("times", times))}
+        yield part[["doc_id", "lang"]].assign(words=n_words, **lists)
 
 
 def score_quality(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
-                  quantile: float = 0.99, margin: float = 1.1, prior: int = 200) -> DataFrame:
-    """``doc_id``, ``lang``, ``perplexity`` per character and ``kept`` for every row of ``docs``.
-
-    ``trusted`` holds the ids of the documents to learn from. A document is kept if its perplexity is at most
-    ``margin`` times the ``quantile`` of the trusted documents of its language; a language without any is
-    held to that of all. ``prior`` characters of average text are added to each document, so that a few odd words
-    don't condemn a short text. A text that is null or empty has no perplexity and is not kept. Without
-    trusted documents all other texts are kept.
+                  quantile: float = 0.99, margin: float = 1.1, prior: int = 40) -> DataFrame:
+    """``doc_id``, ``lang``, ``perplexity`` per word and ``kept`` for every row of ``docs``.
+
+    ``trusted`` holds the ids of the documents to learn from. A document is kept if its perplexity, and its number of
+    words per different 3-gram, are at most ``margin`` times the ``quantile`` of the trusted documents of its language
+    that the model has not counted; a language without any is held to that of all. ``prior`` words of average text are
+    added to each document, so that a few odd words don't condemn a short text. A text without words has no
+    perplexity and is not kept. Without trusted documents all other texts are kept.
     """
-    spark = docs.sparkSession
-    ids = trusted.select(F.col(trusted.columns[0]).alias("doc_id")).where("doc_id is not null").distinct().withColumn("trusted", F.lit(True))
+    ids = trusted.select(F.col(trusted.columns[0]).alias("doc_id")).where("doc_id is not null").distinct()
+    ids = ids.withColumn("counted", F.crc32(F.concat(F.lit("counted"), F.col("doc_id").cast("string"))) % 5 != 0)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
-    marks = rows.select("doc_id").join(ids, "doc_id", "left_semi").distinct()
-    rows = rows.join(marks.withColumn("trusted", F.lit(True)), "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
-    grams = (rows.select("text", "trusted").mapInPandas(_count, "gram long, n long, trusted long")
-             .groupBy("gram").agg(F.sum("n").alias("n"), F.sum("trusted").alias("trusted")).checkpoint())
-    scores = gram_scores(grams, grams.where("trusted > 0").select("gram", F.col("trusted").alias("n"))).join(grams.select("gram", "n"), "gram").checkpoint()
-    frequent = scores.orderBy(F.desc("n"), "gram").limit(FREQUENT).toPandas().sort_values("gram")
-    shared = spark.sparkContext.broadcast((frequent["gram"].to_numpy(dtype=np.int64), frequent["score"].to_numpy(dtype=np.float32)))
-
-    def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, score = shared.value
-        for part in slices(frames):
-            grams, lengths = four_grams(part["text"].tolist())
-            sums, rare = np.zeros(len(part)), [[] for _ in range(len(part))]
-            if len(grams):
-                at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-                found = known[at] == grams
-                full = lengths > 0
-                sums[full] = np.add.reduceat(np.where(found, score[at], 0).astype(np.float64), run_starts(lengths)[full])
-                of = np.repeat(np.arange(len(part)), lengths)
-                for i, gram in zip(of[~found].tolist(), grams[~found].tolist()):
-                    rare[i].append(gram)
-            yield part[["doc_id", "lang", "trusted"]].assign(chars=lengths, score=sums, rare=rare)
+    counts = rows.join(ids.where("counted"), "doc_id", "left_semi").select("text").mapInPandas(_count, "before long, word int").groupBy("before", "word").agg(F.count("*").alias("n")).checkpoint()
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    sums = rows.mapInPandas(add_up, f"doc_id {kind}, lang string, trusted boolean, chars long, score double, rare array<long>").checkpoint()
-    sums = sums.withColumn("row", F.monotonically_increasing_id())
-    rest = sums.select("row", F.explode("rare").alias("gram")).groupBy("row", "gram").agg(F.count("*").alias("times"))
-    rest = rest.join(scores.select("gram", F.col("score").alias("own")), "gram").groupBy("row").agg(F.sum(F.col("own") * F.col("times")).alias("more"))
-    sums = sums.drop("rare").join(rest, "row", "left").withColumn("score", F.col("score") + F.coalesce("more", F.lit(0.0)))
-
-    usual = sums.where("trusted and chars > 0").agg(F.sum("score") / F.sum("chars")).first()[0] or 0.0
-    perplexity = F.when(F.col("chars") > 0, F.exp(-(F.col("score") + prior * usual) / (F.col("chars") + prior)))
-    judged = sums.withColumn("perplexity", perplexity)
-    limits = judged.where("trusted and lang is not null").groupBy("lang").agg((F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("most"))
-    overall = judged.where("trusted").agg(F.percentile_approx("perplexity", quantile, 10_000)).first()[0]
-    most = F.coalesce(F.col("most"), F.lit(overall * margin if overall else float("inf")))
-    return judged.join(limits, "lang", "left").select("doc_id", "lang", "perplexity", F.coalesce(F.col("perplexity") <= most, F.lit(False)).alias("kept"))
+    listed = rows.mapInPandas(_list_grams, f"doc_id {kind}, lang string, words long, before array<long>, word array<int>, times array<int>")
+    listed = listed.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    grams = listed.select("row", F.explode(F.arrays_zip("before", "word", "times")).alias("g")).select("row", "g.*")
+    scores = gram_scores(grams, counts).groupBy("row").agg(F.sum(F.col("score") * F.col("times")).alias("score"))
+    sums = listed.select("row", "doc_id", "lang", "words", F.size("before").alias("different")).join(scores, "row", "left").join(ids, "doc_id", "left").checkpoint()
+
+    # Texts that are counted tell what is usual only if there are no others.
+    known = sums.where("counted is not null and words > 0")
+    fresh = known.where("not counted")
+    known = known if fresh.isEmpty() else fresh
+    usual = known.agg(F.sum("score") / F.sum("words")).first()[0] or 0.0
+    judged = lambda x: x.withColumns({"perplexity": F.when(F.col("words") > 0, F.exp(-(F.col("score") + prior * usual) / (F.col("words") + prior))),
+                                      "repeats": (F.col("words") + prior) / (F.col("different") + prior)})
+    most = [(F.percentile_approx(c, quantile, 10_000) * margin).alias(f"most_{c}") for c in ("perplexity", "repeats")]
+    limits = judged(known).where("lang is not null").groupBy("lang").agg(*most)
+    overall = judged(known).agg(*most).first()
+    fits = [F.col(c) <= F.coalesce(f"most_{c}", F.lit(overall[f"most_{c}"] or float("inf"))) for c in ("perplexity", "repeats")]
+    return judged(sums).join(limits, "lang", "left").select("doc_id", "lang", "perplexity", F.coalesce(fits[0] & fits[1], F.lit(False)).alias("kept"))

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from streamtally.llm.host_rules import host_rates, text_counts
-from streamtally.llm.kneser_ney import _discounts, four_grams, gram_scores
+from streamtally.llm.kneser_ney import _discounts, gram_scores, score_quality, three_grams
 from streamtally.llm.one_permutation import fingerprints, likeness
 from streamtally.llm.piece_lattice import Pieces, _combined
 from streamtally.llm.private_spans import find_private_spans
@@ -117,27 +117,58 @@ def test_n_best_agrees_with_all_segmentations():
 
 
 def test_gram_probabilities_follow_the_formula(spark):
-    text = "abracadabra abracadabra cadabra abba"
-    grams = Counter(four_grams([text])[0].tolist())
-    trusted = spark.createDataFrame(list(grams.items()), "gram long, n long")
-    found = {r["gram"]: r["score"] for r in gram_scores(trusted.select("gram"), trusted).collect()}
+    text = " ".join("abracadabra_abracadabra_cadabra_abba")
+    before, word, _ = three_grams([text])
+    grams = Counter((b >> 32 & 0xFFFFFFFF, b & 0xFFFFFFFF, w) for b, w in zip(before.tolist(), word.tolist()))
+    trusted = spark.createDataFrame([(b, w, n) for (b, w), n in Counter(zip(before.tolist(), word.tolist())).items()], "before long, word int, n long")
+    found = {(r["before"] >> 32 & 0xFFFFFFFF, r["before"] & 0xFFFFFFFF, r["word"]): r["score"] for r in gram_scores(trusted.select("before", "word"), trusted).collect()}
     counts = [grams]
-    for size in (3, 2, 1):
-        counts.append(Counter(g & ((1 << 16 * size) - 1) for g in counts[-1]))
-    off = [_discounts(spark.createDataFrame(list(c.items()), "gram long, n long")) for c in counts]
+    for _ in range(2):
+        counts.append(Counter(g[1:] for g in counts[-1]))
+    off = [_discounts(spark.createDataFrame([(n,) for n in c.values()], "n long")) for c in counts]
 
     def chance(gram, level):
-        if level == 4:
-            return 1 / 1024
-        own, context = counts[level], gram >> 16
-        same = {g: n for g, n in own.items() if g >> 16 == context}
+        if level == 3:
+            return 1 / (1 << 20)
+        own = counts[level]
+        same = [n for g, n in own.items() if g[:-1] == gram[:-1]]
         less = lambda n: off[level][min(n, 3) - 1]
-        shorter = chance(gram & ((1 << 16 * (3 - level)) - 1), level + 1)
-        return (max(0, own[gram] - less(own[gram])) + sum(map(less, same.values())) * shorter) / sum(same.values())
+        return (max(0, own[gram] - less(own[gram])) + sum(map(less, same)) * chance(gram[1:], level + 1)) / sum(same)
 
     assert found == pytest.approx({g: math.log(chance(g, 0)) for g in grams})
 
 
+def test_words_of_a_text():
+    words = lambda text: three_grams([text])[1].tolist()
+    assert len(words("Naïve cafés, 12 times!!\n")) == 6
+    assert words("a 12 b") == words("a\t34  b") != words("a 123 b")
+    assert words("ab") != words("ba") and len(words("語語")) == 2
+    before, word, n_words = three_grams(["", "a b c", " ", "a b"])
+    assert n_words.tolist() == [0, 3, 0, 2] and before[:2].tolist() == before[3:].tolist() and before[0] == 0
+
+
+def test_shuffled_and_repeated_words_are_rejected(spark):
+    # Invented texts: after each word stands one of three others.
+    rng = random.Random(8)
+    names = ["".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(300)]
+    follow = {w: rng.sample(names, 3) for w in names}
+
+    def text():
+        words = [rng.choice(names)]
+        while len(words) < 200:
+            words.append(rng.choice(follow[words[-1]]))
+        return words
+
+    rows = [(i, " ".join(text())) for i in range(300)]
+    rows += [(1000 + i, " ".join(text())) for i in range(20)]
+    rows += [(2000 + i, " ".join(rng.sample(x := text(), len(x)))) for i in range(20)]
+    rows += [(3000 + i, " ".join([names[i]] * 1000)) for i in range(20)]
+    rows += [(4000 + i, " ".join(text()[:10] * 100)) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit("en"))
+    kept = Counter(r["doc_id"] // 1000 for r in score_quality(docs, docs.where("doc_id < 300").select("doc_id")).where("kept").collect())
+    assert kept[1] >= 19 and kept[2] == kept[3] == kept[4] == 0
+
+
 def test_likeness_estimates_common_shingles():
     rng = random.Random(2)
     words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(4000)]
