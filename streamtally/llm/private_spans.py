@@ -1,19 +1,18 @@
 """Personal data in texts: fixed forms first, then whatever stands where such data usually stands.
 
 Addresses, IP numbers, cards and phone numbers of fixed form are the seeds. The
-words before and after them are the patterns. Tokens with digits or an ``@``
-that no fixed form covers are candidates. Patterns and instances score each
-other in turns: a pattern is as good for a kind as the instances found with it,
-an instance as good as its best pattern. Candidates that end up with a high
-score for a kind, and whose form allows it, are personal data too.
+words before and after them are the patterns. Tokens with digits, an ``@`` or
+an ``(at)`` that no fixed form covers are candidates. Patterns and instances
+score each other in turns: a pattern is as good for a kind as the instances
+found with it, an instance as good as its best pattern. So what is found leads
+to new patterns, and these to more instances. Candidates that end up with a high
+score for a kind that their form allows are personal data wherever they stand.
 
 All of it is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +29,14 @@ FORMS = {
 }
 #: What a text must hold for the form to be worth looking for.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){11}", "phone": "+"}
-#: A token with a digit or an ``@``, and the purely numeric tokens that follow it.
-CANDIDATE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+(?:\x20[0-9().-]++(?![^\x20\x09-\x0D]))*+"
+#: What may stand for an ``@``.
+AT = r"[(\[][aA][tT][)\]]"
+#: A token with a digit, an ``@`` or an ``(at)``, and the purely numeric tokens that follow it.
+CANDIDATE = (rf"(?<![^\x20\x09-\x0D])(?:[^\x20\x09-\x0D0-9@(\[]|(?!{AT})[(\[])*+(?:[0-9@]|{AT})[^\x20\x09-\x0D]*+"
+             r"(?:(?<![.,;:!?])\x20[0-9().-]++(?![^\x20\x09-\x0D,;:!?]))*+")
+#: Punctuation around a candidate. A bracket stays if it holds the first digits of a number.
+OPENING = r"^(?:[\x22\x27<\[{]|\((?![0-9\x20]+\)[^.,;:!?]))+"
+CLOSING = r"[\x22\x27>\]}).,;:!?]+$"
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 CONTEXT = 40
 
@@ -83,20 +88,19 @@ def spans_as_text(spans: str) -> Column:
 def _score(edges: DataFrame, rounds: int, least: float) -> DataFrame:
     """``instance``, ``kind`` of candidates that reach ``least``.
 
-    ``edges`` has ``pattern``, ``instance``, ``kind`` (null for candidates) and the number ``n`` of times
-    they were seen together.
+    ``edges`` has ``pattern``, ``instance``, ``kind`` (null for candidates), the kinds that the instance's form
+    ``allows`` and the number ``n`` of times they were seen together.
     """
-    total = edges.groupBy("pattern").agg(F.sum("n").alias("total"))
-    seeds = edges.where("kind is not null").groupBy("pattern", "kind").agg(F.sum("n").cast("double").alias("good"))
-    open_edges = edges.where("kind is null").join(seeds.select("pattern").distinct(), "pattern", "left_semi").select("pattern", "instance", "n").checkpoint()
-    known = seeds.join(total, "pattern").checkpoint()
-    good, instances = known, None
+    total = edges.groupBy("pattern").agg(F.sum("n").alias("total")).checkpoint()
+    seeds = edges.where("kind is not null").groupBy("pattern", "kind").agg(F.sum("n").cast("double").alias("good")).checkpoint()
+    open_edges = edges.where("kind is null and size(allows) > 0").select("pattern", "instance", "allows", "n").checkpoint()
+    good, instances = seeds, None
     for _ in range(rounds):
         # Two unseen failures are added, so that patterns seen a few times don't count for much.
-        patterns = good.select("pattern", "kind", (F.col("good") / (F.col("total") + 2)).alias("score"))
-        instances = open_edges.join(patterns, "pattern").groupBy("instance", "kind").agg(F.max("score").alias("score")).where("score >= 0.5")
-        gained = open_edges.join(instances, "instance").groupBy("pattern", "kind").agg(F.sum(F.col("n") * F.col("score")).alias("more"))
-        good = known.join(gained, ["pattern", "kind"], "left").withColumn("good", F.col("good") + F.coalesce("more", F.lit(0.0))).drop("more").checkpoint()
+        patterns = good.join(total, "pattern").select("pattern", "kind", (F.col("good") / (F.col("total") + 2)).alias("score")).where("score >= 0.5")
+        instances = open_edges.join(patterns, "pattern").where("array_contains(allows, kind)").groupBy("instance", "kind").agg(F.max("score").alias("score")).checkpoint()
+        gained = open_edges.join(instances, "instance").groupBy("pattern", "kind").agg(F.sum(F.col("n") * F.col("score")).alias("good"))
+        good = seeds.unionByName(gained).groupBy("pattern", "kind").agg(F.sum("good").alias("good"))
     return instances.where(F.col("score") >= least).select("instance", "kind")
 
 
@@ -107,27 +111,27 @@ def find_private_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     the id with its text; repeated rows share it. A null text has no spans.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    hinted = F.col("text").rlike("[0-9@]")
+    hinted = F.col("text").rlike(f"[0-9@]|{AT}")
     found = rows.select("doc_id", row_key("doc_id", "text").alias("key"), "text", F.when(hinted, fixed_spans()).otherwise(F.array().cast(SPAN)).alias("base"))
     free = F.when(hinted, _find("text", "candidate", CANDIDATE)).otherwise(F.array().cast(SPAN))
-    found = found.withColumn("free", free).withColumn("free", F.expr("filter(free, c -> not exists(base, b -> b.start < c.end and c.start < b.end))"))
+    trimmed = F.expr(f"""transform(free, c -> struct(c.kind, c.start + length(regexp_extract(c.value, r'{OPENING}', 0)) as start,
+        c.end - length(regexp_extract(c.value, r'{CLOSING}', 0)) as end, regexp_replace(regexp_replace(c.value, r'{OPENING}', ''), r'{CLOSING}', '') as value))""")
+    found = found.withColumn("free", free).withColumn("free", trimmed).withColumn("free", F.expr("filter(free, c -> not exists(base, b -> b.start < c.end and c.start < b.end))"))
     around = F.expr(f"""transform(concat(base, free), s -> struct(s.kind, s.start, s.end, lower(s.value) as value,
         regexp_extract(lower(substring(text, greatest(1, s.start - {CONTEXT - 1}), least(s.start, {CONTEXT}))), r'([^\\x20\\x09-\\x0D]+)[\\x20\\x09-\\x0D]*$', 1) as before,
-        regexp_extract(lower(substring(text, s.end + 1, {CONTEXT})), r'^[\\x20\\x09-\\x0D]*([^\\x20\\x09-\\x0D]+)', 1) as after))""")
+        regexp_extract(lower(substring(text, s.end + 1, {CONTEXT})), r'^[\\x20\\x09-\\x0D.,;:!?)]*([^\\x20\\x09-\\x0D]+)', 1) as after))""")
     found = found.select("doc_id", "key", F.expr(_sorted("base")).alias("base"), around.alias("around")).checkpoint()
 
     seen = found.select("key", F.explode("around").alias("s")).select("key", "s.*")
     seen = seen.withColumn("kind", F.when(F.col("kind") != "candidate", F.col("kind")))
     patterns = F.filter(F.array(F.concat(F.lit("< "), F.col("before")), F.concat(F.lit("> "), F.col("after"))), lambda p: F.length(p) > 2)
-    # An instance is a value with the two words around it, so that a number is judged where it stands.
-    seen = seen.withColumn("instance", F.xxhash64("value", "before", "after"))
-    edges = seen.select("instance", "kind", F.explode(patterns).alias("pattern")).groupBy("pattern", "instance", "kind").agg(F.count("*").alias("n"))
-    good = _score(edges, rounds, least)
     n = F.length(F.regexp_replace("value", "[^0-9]", ""))
-    allowed = {"email": F.col("value").rlike("@|[(\\[]at[)\\]]"), "ip": F.col("value").rlike(r"^[0-9a-f]*[.:][0-9a-f.:]+$"),
+    allowed = {"email": F.col("value").rlike(rf"@|[^\x20]{AT}[^\x20]"), "ip": F.col("value").rlike(r"^[0-9a-f]*[.:][0-9a-f.:]+$"),
                "card": n.between(12, 19), "phone": n.between(7, 15) & F.col("value").rlike(r"^[0-9().\x20-]+$")}
-    fits = reduce(Column.__or__, [(F.col("found_kind") == k) & c for k, c in allowed.items()])
-    new = seen.where("kind is null").join(good.withColumnRenamed("kind", "found_kind"), "instance").where(fits)
+    seen = seen.withColumn("allows", F.array_compact(F.array(*[F.when(c, F.lit(k)) for k, c in allowed.items()]))).withColumn("instance", F.xxhash64("value"))
+    edges = seen.select("instance", "kind", "allows", F.explode(patterns).alias("pattern")).groupBy("pattern", "instance", "kind", "allows").agg(F.count("*").alias("n"))
+    good = _score(edges, rounds, least)
+    new = seen.where("kind is null and size(allows) > 0").join(good.withColumnRenamed("kind", "found_kind"), "instance")
     new = new.groupBy("key").agg(F.collect_set(F.struct(F.col("found_kind").alias("kind"), "start", "end")).alias("new"))
     whole = found.select("doc_id", "key", "base").join(new, "key", "left")
     everything = F.when(F.col("new").isNull(), F.col("base")).otherwise(F.expr(_sorted("concat(base, new)")))

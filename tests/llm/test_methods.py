@@ -85,12 +85,20 @@ def test_fixed_forms_agree_with_plain_search(spark):
 
 
 def test_contexts_reveal_other_identifiers(spark):
-    # Invented numbers in a context where only phone numbers stand, and one in no such context.
-    rows = [(i, f"word{i} telephone: +1 555 010 {i:04d} thanks") for i in range(40)]
-    rows += [(100, "some telephone: 555-010-7788 thanks"), (101, "about 555-010-7788 things")]
+    # Invented numbers and addresses in contexts where only such data stands, and numbers in no such context.
+    rows = [(i, f"word{i} telephone: +1 555 010 {i:04d} thanks") for i in range(1000)] + [(5000 + i, f"mail to: joe{i}@site.example today") for i in range(40)]
+    rows += [(1000, "some telephone: 555-010-7788 thanks"), (1001, "about 555-010-7788 things"), (1002, "some telephone: 555-010-7789, thanks"),
+             (1003, "telephone: (555) 010 7790; thanks"), (1004, "mail to: jane.doe(at)site.example today"), (1005, "about 555-010-9999 things")]
+    # Numbers found beside "telephone:" also stand after "ring"; another stands only there.
+    rows += [(2000 + i, f"some telephone: 555-011-{i:04d} thanks") for i in range(80)] + [(3000 + i, f"ring 555-011-{i:04d} tonight") for i in range(80)]
+    rows += [(4000, "ring 555-012-0000 tonight")]
     found = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in find_private_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert found[100] == [("phone", 16, 28)]
-    assert found[101] == []
+    assert found[1000] == found[1002] == [("phone", 16, 28)]
+    assert found[1001] == [("phone", 6, 18)]
+    assert found[1003] == [("phone", 11, 25)]
+    assert found[1004] == [("email", 9, 33)]
+    assert found[1005] == []
+    assert found[4000] == [("phone", 5, 17)]
 
 
 def test_n_best_agrees_with_all_segmentations():
