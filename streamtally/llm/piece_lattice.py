@@ -35,8 +35,8 @@ CACHED_WORDS = 150_000
 #: Words are searched side by side while their lattices have no more positions than this.
 POSITIONS = 100_000
 
-#: Of a word: the ids of its best segmentation as the bytes of 32-bit numbers, and the scores of the best ones, best first.
-Found = tuple[bytes, tuple[float, ...]]
+#: Of a word, best first: the ids of its best segmentations as the bytes of 32-bit numbers, and their scores.
+Found = tuple[tuple[bytes, ...], tuple[float, ...]]
 
 
 class Pieces:
@@ -70,7 +70,7 @@ class Pieces:
         self.byte_score = min((s for x, (_, s) in self.known.items() if len(x) == 1), default=0.0) - 1
 
     def n_best(self, words: list[str], n: int) -> dict[str, Found]:
-        """The best segmentation of every word, and the scores of its ``n`` best."""
+        """The ``n`` best segmentations of every word and their scores."""
         found: dict[str, Found] = {}
         words = sorted(words, key=len)
         while words:
@@ -116,11 +116,12 @@ class Pieces:
             reached = best[i + 1 : i + 1 + longest]
             np.maximum(reached, best[i] + own[i], out=reached)
         # Backward: every word has a queue of its n best entries. An entry stands for the best segmentation with a certain end:
-        # its score, where that end starts, and the score of the end.
+        # its score, where that end starts, the score of the end, its first piece, and the link to the pieces after that.
         score, place, done = np.full((n, many), -np.inf), np.zeros((n, many), dtype=np.int64), np.zeros((n, many))
         score[0], place[0] = best[sizes, np.arange(many)], sizes
-        lengths, path = np.arange(longest, 0, -1)[:, None], []
-        for k in range(max(n - 1, 1)):
+        piece, link = np.zeros((n, many), dtype=np.int32), np.full((n, many), -1)
+        lengths, linked, n_linked = np.arange(longest, 0, -1)[:, None], [], 0
+        for k in range(n):
             live = np.flatnonzero(place[k])
             while len(live):
                 # One way in keeps the entry's score; it is followed. The others are new entries, if they are among the best.
@@ -130,9 +131,13 @@ class Pieces:
                 total = best[from_start, live] + ways
                 total[start < 0] = -np.inf
                 first = total.argmax(axis=0), np.arange(len(live))
-                if k == 0:
-                    path.append((live, ids[start[first], longest - 1 - first[0], live]))
+                linked.append((piece[k, live], link[k, live]))
+                here = np.arange(n_linked, n_linked + len(live))
+                n_linked += len(live)
+                piece[k, live], link[k, live] = ids[start[first], longest - 1 - first[0], live], here
                 place[k, live], done[k, live] = start[first], after + ways[first]
+                if k + 1 < n:
+                    pieces, links = ids[from_start, lengths - 1, live], np.tile(here, (longest, 1))
                 total[first] = -np.inf
                 for j in range(k + 1, n):
                     # The best of the new entries takes the place of a worse one, which then looks for its own place.
@@ -141,35 +146,59 @@ class Pieces:
                     if not len(better):
                         continue
                     new, to = (new[0][better], better), live[better]
-                    old = score[j, to], place[j, to], done[j, to]
+                    old = score[j, to], place[j, to], done[j, to], piece[j, to], link[j, to]
                     score[j, to], place[j, to], done[j, to] = total[new] + after[better], start[new], ways[new] + after[better]
+                    piece[j, to], link[j, to] = pieces[new], links[new]
                     total[new], start[new], ways[new] = old[0] - after[better], old[1], old[2] - after[better]
+                    pieces[new], links[new] = old[3], old[4]
                 live = live[place[k, live] > 0]
-        word, flat = (np.concatenate(x[::-1]) for x in zip(*path))
-        order = np.argsort(word, kind="stable")
-        packed, ends = flat[order].tobytes(), np.cumsum(np.bincount(word, minlength=many)) * 4
-        with_bytes = np.bincount(word, weights=flat < 0, minlength=many).tolist()
-        for begin, end, any_bytes, scores in zip([0, *ends.tolist()], ends.tolist(), with_bytes, score.T.tolist()):
-            own_ids = packed[begin:end]
-            if any_bytes:
-                listed = np.frombuffer(own_ids, dtype=np.int32).tolist()
-                own_ids = np.array([i for x in listed for i in ([x] if x >= 0 else self._bytes(-1 - x))], dtype=np.int32).tobytes()
-            yield own_ids, tuple([x for x in scores if x > float("-inf")])
+        # From the start along the links; the last one of each path is the end of the word, which is no piece.
+        all_pieces, all_links = (np.concatenate(x) for x in zip(*linked))
+        entry = np.flatnonzero(score.T.ravel() > -np.inf)
+        own, after, path = piece.T.ravel()[entry], link.T.ravel()[entry], []
+        while len(entry):
+            path.append((entry, own))
+            own, after = all_pieces[after], all_links[after]
+            entry, own, after = (x[after >= 0] for x in (entry, own, after))
+        entry, flat = (np.concatenate(x) for x in zip(*path))
+        packed, ends = flat[np.argsort(entry, kind="stable")].tobytes(), (np.cumsum(np.bincount(entry, minlength=n * many)) * 4).tolist()
+        with_bytes = np.bincount(entry, weights=flat < 0, minlength=n * many).tolist()
+        begins = [0, *ends]
+        for i, scores in enumerate(score.T.tolist()):
+            scores = tuple([x for x in scores if x > float("-inf")])
+            yield tuple([self._with_bytes(packed[begins[j]:ends[j]]) if with_bytes[j] else packed[begins[j]:ends[j]] for j in range(i * n, i * n + len(scores))]), scores
+
+    def _with_bytes(self, ids: bytes) -> bytes:
+        """``ids`` with the ids of its bytes for each character without a piece."""
+        listed = np.frombuffer(ids, dtype=np.int32).tolist()
+        return np.array([i for x in listed for i in ([x] if x >= 0 else self._bytes(-1 - x))], dtype=np.int32).tobytes()
 
     def _bytes(self, char: int) -> list[int]:
         return [self.byte[b] for b in chr(char).encode("utf-8", "surrogatepass")]
 
 
-def _combined(scores: list[tuple[float, ...]], n: int) -> list[float]:
-    """The ``n`` best sums of one score per word. Only the words that lose least by their second choice matter."""
-    best, sums = sum(map(itemgetter(0), scores)), [0.0]
-    for _, own in nsmallest(n - 1, [(x[0] - x[1], x) for x in scores if len(x) > 1]):
-        sums = nsmallest(n, [a + own[0] - b for a in sums for b in own])
-    return [best - x for x in sums]
+def _combined(scores: list[tuple[float, ...]], n: int) -> list[tuple[float, tuple[tuple[int, int], ...]]]:
+    """The ``n`` best sums of one score per word, each with the words (by position) that don't take their first choice, and their choice.
+
+    Only the words that lose least by their second choice matter.
+    """
+    best, sums = sum(map(itemgetter(0), scores)), [(0.0, ())]
+    for _, i in nsmallest(n - 1, [(x[0] - x[1], i) for i, x in enumerate(scores) if len(x) > 1]):
+        own = scores[i]
+        sums = nsmallest(n, [(a + own[0] - b, (*others, (i, j)) if j else others) for a, others in sums for j, b in enumerate(own)])
+    return [(best - x, others) for x, others in sums]
+
+
+def _joined(known: list[Found], others: tuple[tuple[int, int], ...]) -> np.ndarray:
+    """The ids of a text whose words take their first choice, but for ``others``."""
+    parts = [x[0][0] for x in known]
+    for i, j in others:
+        parts[i] = known[i][0][j]
+    return np.frombuffer(b"".join(parts), dtype=np.int32)
 
 
 def encode(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: str = "text", n: int = 2) -> DataFrame:
-    """``doc_id``, ``ids`` (the best segmentation), ``n_pieces`` and ``scores`` (of the ``n`` best) for every row.
+    """``doc_id``, ``ids`` (the best segmentation), ``n_pieces``, ``other_ids`` (the next best ones) and ``scores`` (of all ``n``) for every row.
 
     ``model`` is the content of a SentencePiece model file. As such models ask, the text gets one space in
     front. A null or empty text has no ids and no scores.
@@ -183,16 +212,18 @@ def encode(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: str = "t
             if len(remembered) > CACHED_WORDS:
                 remembered = {}
             remembered |= pieces.n_best(list({w for words in texts for w in words if w not in remembered}), n)
-            ids, scores = [], []
+            ids, other_ids, scores = [], [], []
             for words in texts:
                 known = [remembered[w] for w in words]
-                ids.append(np.frombuffer(b"".join(map(itemgetter(0), known)), dtype=np.int32))
-                scores.append(_combined([x[1] for x in known], n) if known else [])
-            yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids, "n_pieces": [len(x) for x in ids], "scores": scores}, index=part.index)
+                best = _combined([x[1] for x in known], n) if known else []
+                ids.append(_joined(known, ()))
+                other_ids.append([_joined(known, others) for _, others in best[1:]])
+                scores.append([x for x, _ in best])
+            yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids, "n_pieces": [len(x) for x in ids], "other_ids": other_ids, "scores": scores}, index=part.index)
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = docs.schema[doc_id].dataType.simpleString()
-    return rows.mapInPandas(segment, f"doc_id {kind}, ids array<int>, n_pieces long, scores array<double>")
+    return rows.mapInPandas(segment, f"doc_id {kind}, ids array<int>, n_pieces long, other_ids array<array<int>>, scores array<double>")
 
 
 @lru_cache(maxsize=2)

@@ -78,7 +78,7 @@ def _piece_model(spark: SparkSession) -> bytes:
 
 
 def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
-    """The best segmentation of every document into pieces, the scores of the two best, and the characters it decodes to."""
+    """The two best segmentations of every document into pieces, their scores, and the characters it decodes to."""
     return encoded_documents(_documents(spark, tables))
 
 

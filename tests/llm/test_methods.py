@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from streamtally.llm.host_rules import host_rates, text_counts
 from streamtally.llm.kneser_ney import _discounts, gram_scores, score_quality, three_grams
 from streamtally.llm.one_permutation import fingerprints, likeness
-from streamtally.llm.piece_lattice import Pieces, _combined
+from streamtally.llm.piece_lattice import Pieces, _combined, encode
 from streamtally.llm.private_spans import find_private_spans
 from streamtally.llm.simhash_links import link_fingerprints, simhash
 from streamtally.llm.components import connected_components
@@ -118,10 +118,26 @@ def test_n_best_agrees_with_all_segmentations():
     for word in words:
         ids, scores = found[word]
         assert list(scores) == pytest.approx(sorted(everything(word), reverse=True)[:5])
-        assert b"".join(pieces.text[i] for i in np.frombuffer(ids, dtype=np.int32).tolist()).decode() == word
+        listed = [np.frombuffer(x, dtype=np.int32).tolist() for x in ids]
+        assert len(listed) == len(scores) == len(set(ids))
+        assert all(b"".join(pieces.text[i] for i in x).decode() == word for x in listed)
+        if word.isascii():
+            by_id = dict(pieces.known.values())
+            assert [sum(by_id[i] for i in x) for x in listed] == pytest.approx(list(scores))
     lists = [scores for _, scores in pieces.n_best(words[:3], 4).values()]
     sums = sorted(map(sum, itertools.product(*lists)), reverse=True)[:4]
-    assert _combined(lists, 4) == pytest.approx(sums)
+    found = _combined(lists, 4)
+    assert [x for x, _ in found] == pytest.approx(sums)
+    assert [sum(x[dict(others).get(i, 0)] for i, x in enumerate(lists)) for _, others in found] == pytest.approx(sums)
+
+
+def test_all_segmentations_are_returned(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    found = encode(spark.createDataFrame([(1, "hello lattice, hello ①")], "doc_id long, text string"), model, n=4).first()
+    listed = [found["ids"], *found["other_ids"]]
+    assert len(listed) == len(found["scores"]) == len(set(map(tuple, listed))) == 4
+    assert {b"".join(Pieces(model).text[i] for i in x).decode() for x in listed} == {" hello lattice, hello ①"}
 
 
 def test_gram_probabilities_follow_the_formula(spark):
