@@ -26,7 +26,12 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.batches import slices, stored
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|textarea|title|svg|math|object|select|button)\b(?:[^>"']++|"[^"]*"|'[^']*')*+>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*'|["'])*?)>|<[!?][^>]*>|[^<]+|<""", re.S | re.I)
+ATTRIBUTES = r"""(?:[^>"']++|"[^"]*"|'[^']*')*+"""
+#: Embedded elements end at their own end, one level of the same kind inside included. One that is never closed ends with the block around it.
+EMBEDDED = rf"""<(?:svg|math)\b(?:[^>"'/]++|"[^"]*"|'[^']*'|/(?!>))*+/>|<(svg|math|object|select|button)\b{ATTRIBUTES}>(?:
+    (?:[^<]++|<(?!/?\2\b)|<\2\b(?:[^<]++|<(?!/?\2\b))*+</\2\s*>)*+</\2\s*>
+    |.*?(?=</(?:address|article|aside|blockquote|body|d[dlt]|div|fieldset|figure|footer|form|h[1-6]|header|html|li|main|nav|ol|p|pre|section|table|t[dhr]|ul)\b|\Z))""".replace("\n    ", "")
+TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|textarea|title)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|{EMBEDDED}|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*'|["'])*?)>|<[!?][^>]*>|[^<]+|<""", re.S | re.I)
 MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -66,14 +71,14 @@ class Page:
                     elements[stack[-1]][7] = True
 
         for m in TOKEN.finditer(source):
-            tag = m[3]
+            tag = m[4]
             if tag is None:
                 text = m[0]
                 if text[0] != "<" or text == "<":
                     texts.append(text)
                 continue
             tag = tag.lower()
-            if m[2]:
+            if m[3]:
                 for depth in range(len(stack) - 1, -1, -1):
                     open_tag = elements[stack[depth]][2]
                     if open_tag == tag:
@@ -94,13 +99,13 @@ class Page:
                     if open_tag in LISTS or open_tag not in INLINE and open_tag not in ENDS:
                         break
                 texts.append(None)
-            marks = {k.lower(): a or b or c for k, a, b, c in MARKS.findall(m[4])} if m[4] else {}
+            marks = {k.lower(): a or b or c for k, a, b, c in MARKS.findall(m[5])} if m[5] else {}
             words = {w.lower() for k in ("class", "id") for w in NAMES.findall(marks.get(k, ""))}
             label = " ".join([tag, *sorted(words)])
             parent = stack[-1] if stack else -1
             path = xxhash.xxh64_intdigest(label, elements[parent][0] if stack else 0) >> 1
             furniture = (tag in FURNITURE_TAGS or marks.get("role", "").lower() in FURNITURE_ROLES
-                         or not words.isdisjoint(FURNITURE_WORDS) or bool(m[4] and HIDDEN.search(m[4]))
+                         or not words.isdisjoint(FURNITURE_WORDS) or bool(m[5] and HIDDEN.search(m[5]))
                          or tag == "header" and not any(elements[i][2] in CONTENT_TAGS for i in stack))
             elements.append([path, label, tag, parent, len(texts), 0, furniture and tag not in ("html", "body"), False])
             stack.append(len(elements) - 1)

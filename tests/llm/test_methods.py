@@ -20,7 +20,7 @@ from streamtally.llm.private_spans import find_private_spans
 from streamtally.llm.simhash_links import link_fingerprints, simhash
 from streamtally.llm.components import connected_components
 from streamtally.llm.source_mix import allocate, mix_sources
-from streamtally.llm.style_tree import extract_main_text
+from streamtally.llm.style_tree import Page, extract_main_text
 from streamtally.llm.transcripts import fit_turn_model, parse_transcripts
 
 FORMS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -242,6 +242,14 @@ def test_site_furniture_is_cut(spark):
     assert found == {i: f"Title {i}\nFirst & bold text {i}\nSecond line {i}" for i in range(60)}
 
 
+def test_embedded_elements_end():
+    text = lambda source: Page(source).main_text(set())
+    assert text('<article><p>one <svg class="i"/> two</p><p>three</p></article>') == "one two\nthree"
+    assert text('<article><p>one <svg class="a/b"><path d="x"/><svg>no</svg>no</svg> two</p><p>three</p></article>') == "one two\nthree"
+    assert text("<article><p>one <svg> lost</p><p>three <button><div>no</div></button></p></article>") == "one\nthree"
+    assert text("<p>a <math/> b <math>no</math> c</p>") == "a b c"
+
+
 def test_roles_without_markers_are_recovered(spark):
     # Chat turns invented for this test.
     turn = lambda i: [("user", f"User: what about number {i}?"), ("assistant", f"Bot: number {i} is fine.\nIt is even good."), ("user", "User: thanks"), ("assistant", "Bot: you are welcome.")]
