@@ -9,7 +9,8 @@ every page; a host with few pages hardly moves a node from its prior importance.
 
 The prior comes from what an element calls itself. Menus, forms, adverts or
 comments can differ on every page and still are no content, so what is marked as
-such has no importance, and articles always have some.
+such has no importance, and articles are never cut for want of it. Copies of a
+page count once.
 """
 
 from __future__ import annotations
@@ -48,6 +49,8 @@ FURNITURE_WORDS = set("""ad ads advert adverts advertisement advertising alert b
     pager popup promo promoted promotion recommended related replies respond responses search share sharing sidebar signup skip social
     sponsor sponsored subscribe subscription toolbar widget widgets""".split())
 CONTENT_TAGS = {"article", "main"}
+#: As many equally frequent texts or layouts give a node full importance, so that a fixed set of headings counts alike on hosts of any size.
+VARIED = 100
 
 
 class Page:
@@ -129,7 +132,7 @@ class Page:
         """The text outside furniture and unimportant nodes, a line for each block."""
         texts = list(self.texts)
         for own in self.elements:
-            if own[6] and not own[7] or own[0] in unimportant:
+            if not own[7] and (own[6] or own[0] in unimportant and own[2] not in CONTENT_TAGS):
                 texts[own[4]:own[5]] = [None] * (own[5] - own[4])
         blocks, block = [], []
         for text in [*texts, None]:
@@ -150,19 +153,25 @@ def node_importance(pages: DataFrame, prior: float = 10.0) -> DataFrame:
     """``host``, ``node``, ``importance`` (0 to 1) of the merged trees; ``pages`` has ``host`` and ``html``.
 
     Importance is the entropy of a node's layouts or of its texts, whichever is larger, as a share of the most that its elements
-    could have. ``prior`` elements of importance 1 are added.
+    could have. ``prior`` elements of importance 1 are added. Equal pages of a host share the weight of one.
     """
+    pages = pages.select("host", "html", F.xxhash64("html").alias("page"))
+    copies = stored(pages.groupBy("host", "page").agg(F.count("*").alias("copies")).where("copies > 1"))
+    pages = pages.join(copies, ["host", "page"], "left").select("host", "html", F.coalesce("copies", F.lit(1)).alias("copies"))
 
     def signs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in slices(frames, "html", 4_000_000):
-            seen = Counter((host, *sign) for host, source in zip(part["host"], part["html"]) for sign in Page(source).signs())
+            seen = Counter()
+            for host, source, copies in zip(part["host"], part["html"], part["copies"]):
+                for sign in Page(source).signs():
+                    seen[host, *sign] += 1 / copies
             yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["host", "node", "kind", "value", "n"])
 
-    values = pages.select("host", "html").mapInPandas(signs, "host string, node long, kind string, value long, n long")
-    values = values.groupBy("host", "node", "kind", "value").agg(F.sum("n").alias("n"))
+    values = pages.mapInPandas(signs, "host string, node long, kind string, value long, n double")
+    values = values.groupBy("host", "node", "kind", "value").agg(F.round(F.sum("n")).cast("long").alias("n"))
     kinds = values.groupBy("host", "node", "kind").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.log("n")).alias("logs"))
-    share = F.when(F.col("all") > 1, (F.log("all") - F.col("logs") / F.col("all")) / F.log("all")).otherwise(1.0)
-    nodes = kinds.withColumn("share", share).groupBy("host", "node").agg(F.max("share").alias("share"), F.max("all").alias("all"))
+    share = F.when(F.col("all") > 1, (F.log("all") - F.col("logs") / F.col("all")) / F.log(F.least("all", F.lit(VARIED)))).otherwise(1.0)
+    nodes = kinds.withColumn("share", share).groupBy("host", "node").agg(F.least(F.max("share"), F.lit(1.0)).alias("share"), F.max("all").alias("all"))
     return nodes.select("host", "node", ((F.col("share") * F.col("all") + prior) / (F.col("all") + prior)).alias("importance"))
 
 

@@ -242,6 +242,15 @@ def test_site_furniture_is_cut(spark):
     assert found == {i: f"Title {i}\nFirst & bold text {i}\nSecond line {i}" for i in range(60)}
 
 
+def test_copies_of_a_page_leave_its_article(spark):
+    # Pages invented for this test: one host stores a single page again and again, another has unique pages as well.
+    page = "<html><body><main><article><h2>Summary</h2><p>Text {i}</p></article></main></body></html>"
+    rows = [(i, "https://one.example/", page.replace("{i}", "one")) for i in range(60)]
+    rows += [(100 + i, "https://two.example/", page.replace("{i}", "same" if i < 300 else str(i))) for i in range(320)]
+    found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[0] == "Summary\nText one" and found[100].endswith("Text same") and found[419].endswith("Text 319")
+
+
 def test_embedded_elements_end():
     text = lambda source: Page(source).main_text(set())
     assert text('<article><p>one <svg class="i"/> two</p><p>three</p></article>') == "one two\nthree"
