@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.llm.batches import stored
 from streamtally.llm.host_rules import apply_host_rules
 from streamtally.llm.kneser_ney import score_quality
 from streamtally.llm.language_filter import fit_language_filter, identify_languages
@@ -16,6 +18,8 @@ from streamtally.llm.private_spans import KINDS, find_private_spans, spans_as_te
 from streamtally.llm.simhash_links import simhash_groups
 from streamtally.llm.source_mix import mix_sources
 from streamtally.llm.style_tree import extract_main_text
+from streamtally.llm.vector_codes import compress_vectors
+from streamtally.llm.vector_links import link_vectors
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -99,3 +103,19 @@ def private_data(spark: SparkSession, tables: str) -> DataFrame:
     found = find_private_spans(_documents(spark, tables))
     numbers = [F.expr(f"cast(size(filter(base, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *numbers, F.sha2(spans_as_text("base"), 256).alias("base_sha256"), spans_as_text("spans").alias("spans"))
+
+
+def vector_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Compressed form of every embedding, its error, the error of all embeddings with its label, and a digest of the codebooks."""
+    coded, books = compress_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"))
+    code = F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    coded = coded.select("vec_id", "label", code.alias("code"), F.aggregate("distance", F.lit(0).cast("long"), lambda a, b: a + b).alias("error"))
+    by_label = stored(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    found = coded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+    return found.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def vector_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """How many near copies every embedding has, and the group it belongs to."""
+    return link_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"))
