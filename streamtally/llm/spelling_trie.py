@@ -23,9 +23,13 @@ from pyspark.sql import functions as F
 from streamtally.llm.batches import code_points, run_starts, slices, stored
 
 #: Letter groups, the levels of the trie.
-GROUPS = 8
+GROUPS = 12
+#: Upper levels that can spread words over tasks.
+UPPER = 6
 #: Words of a node that are no longer split by further levels.
-LEAF = 16
+LEAF = 64
+#: Words that go down the trie together.
+ASKING = 10_000
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -41,11 +45,19 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(F.col(text).alias("text")).mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def letter_counts(words: list[str], groups: int) -> np.ndarray:
-    """For each word, how many of its letters fall into each group; a letter's group is its code point modulo ``groups``."""
+def letter_counts(words: list[str], groups: int = GROUPS) -> np.ndarray:
+    """How many letters of each word (column) fall into each group (row); a letter's group is its code point modulo ``groups``.
+
+    Counts end at 100: words that differ by one letter still differ by one at most.
+    """
     lengths = np.array([len(w) for w in words], dtype=np.int64)
-    cells = np.repeat(np.arange(len(words)), lengths) * groups + code_points(words) % groups
-    return np.bincount(cells, minlength=len(words) * groups).reshape(-1, groups)
+    cells = code_points(words) % groups * len(words) + np.repeat(np.arange(len(words)), lengths)
+    return np.minimum(np.bincount(cells, minlength=len(words) * groups), 100).astype(np.int8).reshape(groups, -1)
+
+
+def word_ends(words: list[str], letters: int) -> np.ndarray:
+    """Hashes of the first and of the last ``letters`` letters of each word."""
+    return np.array([[hash(w[:letters]) for w in words], [hash(w[len(w) - letters:]) for w in words]], dtype=np.int64)
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -58,34 +70,40 @@ def one_edit_apart(a: str, b: str) -> bool:
     return a[i + 1:] == (b[i + 1:] if len(a) == len(b) else b[i:])
 
 
-def search_trie(filed: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (row of ``filed``, row of ``asked``) whose letter counts differ by at most one surplus and one deficit.
+def search_trie(filed: np.ndarray, asked: np.ndarray, filed_ends: np.ndarray, asked_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (filed word, asking word) whose letter counts differ by at most one surplus and one deficit and that share an end.
 
-    ``filed`` must be sorted by its columns from left to right. All asking words go down the trie together.
+    Columns are words; those of ``filed`` must be sorted by their rows from the first to the last. All asking words go down
+    the trie together, each with what is left of its budget.
     """
+    one = np.ones(asked.shape[1], dtype=np.int8)
     pairs = [(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64))]
-    nodes = [(0, len(filed), 0, np.arange(len(asked)), np.ones(len(asked), dtype=np.int64), np.ones(len(asked), dtype=np.int64))]
+    nodes = [(0, filed.shape[1], 0, np.arange(asked.shape[1]), one, one)]
     while nodes:
         low, high, level, words, surplus, deficit = nodes.pop()
-        if high - low <= LEAF or level == filed.shape[1]:
-            more = filed[low:high, None, level:] - asked[words, level:]
-            fits = (np.maximum(more, 0).sum(2) <= surplus) & (np.maximum(-more, 0).sum(2) <= deficit)
-            row, word = np.nonzero(fits)
+        if high - low <= LEAF or level == len(filed):
+            over = np.zeros((high - low, len(words)), dtype=np.int8)
+            under = over.copy()
+            for here, own in zip(filed[level:, low:high], asked[level:]):
+                more = here[:, None] - own[words]
+                over += np.minimum(np.maximum(more, 0), 2)
+                under += np.minimum(np.maximum(-more, 0), 2)
+            ends = (filed_ends[:, low:high, None] == asked_ends[:, None, words]).any(axis=0)
+            row, word = np.nonzero((over <= surplus) & (under <= deficit) & ends)
             pairs.append((row + low, words[word]))
             continue
-        counts = filed[low:high, level]
-        edges = np.flatnonzero(np.diff(counts)) + 1
-        own = asked[words, level]
-        for a, b in zip([0, *edges.tolist()], [*edges.tolist(), high - low]):
+        counts, own = filed[level, low:high], asked[level, words]
+        edges = [0, *(np.flatnonzero(np.diff(counts)) + 1).tolist(), high - low]
+        for a, b in zip(edges, edges[1:]):
             more = counts[a] - own
-            go = (more <= surplus) & (-more <= deficit)
-            if go.any():
+            go = np.flatnonzero((more <= surplus) & (-more <= deficit))
+            if len(go):
                 more = more[go]
                 nodes.append((low + a, low + b, level + 1, words[go], surplus[go] - np.maximum(more, 0), deficit[go] - np.maximum(-more, 0)))
     return tuple(np.concatenate(side) for side in zip(*pairs))
 
 
-def near_words(words: DataFrame, shard: int = 100_000) -> DataFrame:
+def near_words(words: DataFrame, shard: int = 50_000) -> DataFrame:
     """``word``, ``n``, ``near`` and ``near_n`` for every word and each of its near words, from distinct ``word`` with ``n``.
 
     The fewest upper levels below which no node has more than ``shard`` words decide which words meet. A node that
@@ -95,13 +113,18 @@ def near_words(words: DataFrame, shard: int = 100_000) -> DataFrame:
 
     def filed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield frame.assign(counts=list(letter_counts(frame["word"].tolist(), GROUPS).astype(np.int32)))
+            yield frame.assign(counts=list(letter_counts(frame["word"].tolist())[:UPPER].T.astype(np.int32)))
 
-    levels = [f"c{i}" for i in range(GROUPS)]
+    levels = [f"c{i}" for i in range(UPPER)]
     words = stored(words.select("word", "n").mapInPandas(filed, "word string, n long, counts array<int>"))
-    sizes = words.select(*[F.col("counts")[i].alias(c) for i, c in enumerate(levels)]).rollup(*levels).agg(F.grouping_id().alias("id"), F.count("*").alias("n"))
-    largest = {r["id"]: r["n"] for r in sizes.groupBy("id").agg(F.max("n").alias("n")).collect()}
-    depth = next((d for d in range(GROUPS) if largest.get((1 << (GROUPS - d)) - 1, 0) <= shard), GROUPS)
+    sizes = words.select("word", *[F.col("counts")[i].alias(c) for i, c in enumerate(levels)]).rollup(*levels).agg(
+        F.grouping_id().alias("id"), F.count("*").alias("n"), F.min(F.length("word")).alias("shortest"))
+    largest = {r["id"]: r for r in sizes.groupBy("id").agg(F.max("n").alias("n"), F.min("shortest").alias("shortest")).collect()}
+    if not largest:
+        return words.select("word", "n", F.col("word").alias("near"), F.col("n").alias("near_n"))
+    depth = next((d for d in range(UPPER) if largest[(1 << (UPPER - d)) - 1]["n"] <= shard), UPPER)
+    # A changed letter lies in one half of a word and leaves the other as it was.
+    end = min(3, largest[0]["shortest"] // 2)
 
     home = F.slice("counts", 1, depth)
     steps = [[0] * depth] + [[-(i == down) + (i == up) for i in range(depth)] for down in range(depth) for up in [None, *range(down + 1, depth)]]
@@ -113,19 +136,23 @@ def near_words(words: DataFrame, shard: int = 100_000) -> DataFrame:
 
     def meet(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         own, guests = frame[frame["resident"]], frame[~frame["resident"]]
-        counts, asked = letter_counts(own["word"].tolist(), GROUPS), letter_counts(guests["word"].tolist(), GROUPS)
-        order = np.lexsort(counts.T[::-1])
-        i, j = search_trie(counts[order], asked)
-        i = order[i]
-        a, b, at_home = own["word"].to_numpy(), guests["word"].to_numpy(), (asked[:, :depth] == np.array(key[0], dtype=np.int64)).all(axis=1)
-        fine_a, fine_b = letter_counts(a.tolist(), 32).astype(np.int8), letter_counts(b.tolist(), 32).astype(np.int8)
-        near = np.zeros(len(i), dtype=bool)
-        for k in range(0, len(i), 1_000_000):
-            x, y = i[k:k + 1_000_000], j[k:k + 1_000_000]
-            likely = np.flatnonzero(np.abs(fine_a[x] - fine_b[y]).sum(1, dtype=np.int64) <= 2)
-            near[k + likely] = [one_edit_apart(v, w) and (v < w or not h) for v, w, h in zip(a[x[likely]], b[y[likely]], at_home[y[likely]])]
-        own, guests = own[["word", "n"]].iloc[i[near]], guests[["word", "n"]].iloc[j[near]]
-        both = [np.concatenate([own[c], guests[c]]) for c in ("word", "n")] + [np.concatenate([guests[c], own[c]]) for c in ("word", "n")]
+        a, b = own["word"].to_numpy(), guests["word"].to_numpy()
+        order = np.lexsort(letter_counts(a.tolist())[::-1])
+        a = a[order]
+        counts, ends, letters = letter_counts(a.tolist()), word_ends(a, end), letter_counts(a.tolist(), 32)
+        rows, words = [], []
+        for k in range(0, len(b), ASKING):
+            some = b[k:k + ASKING]
+            asked = letter_counts(some.tolist())
+            i, j = search_trie(counts, asked, ends, word_ends(some, end))
+            likely = np.abs(letters[:, i] - letter_counts(some.tolist(), 32)[:, j]).sum(0) <= 2
+            i, j = i[likely], j[likely]
+            at_home = (asked[:depth] == np.array(key[0], dtype=np.int64)[:, None]).all(axis=0)
+            near = np.array([one_edit_apart(v, w) and (v < w or not h) for v, w, h in zip(a[i], some[j], at_home[j])], dtype=bool)
+            rows.append(order[i[near]])
+            words.append(j[near] + k)
+        own, guests = (f[["word", "n"]].iloc[np.concatenate([np.empty(0, dtype=np.int64), *found])] for f, found in ((own, rows), (guests, words)))
+        both = [np.concatenate([x[c], y[c]]) for x, y in ((own, guests), (guests, own)) for c in ("word", "n")]
         return pd.DataFrame(dict(zip(("word", "n", "near", "near_n"), both)))
 
     return residents.union(visitors).groupBy("node", "part").applyInPandas(meet, "word string, n long, near string, near_n long")
