@@ -32,15 +32,16 @@ LEAF = 64
 ASKING = 10_000
 
 
+def latin_words(text: str) -> list[str]:
+    """The runs of Latin letters in ``text``, with A to Z in lower case."""
+    return re.findall("[a-zÀ-ÿ]+", text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass"))
+
+
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     """``word`` and ``n``: how often each run of Latin letters occurs in all texts, with A to Z in lower case; null texts have none."""
-    letters = re.compile("[a-zÀ-ÿ]+")
-
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in slices(frames, chars=4_000_000):
-            whole = " ".join(part["text"]).encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
-            found = Counter(letters.findall(whole))
-            yield pd.DataFrame(found.items(), columns=["word", "n"], dtype=object)
+            yield pd.DataFrame(Counter(latin_words(" ".join(part["text"]))).items(), columns=["word", "n"], dtype=object)
 
     return docs.select(F.col(text).alias("text")).mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -103,11 +104,11 @@ def search_trie(filed: np.ndarray, asked: np.ndarray, filed_ends: np.ndarray, as
     return tuple(np.concatenate(side) for side in zip(*pairs))
 
 
-def near_words(words: DataFrame, shard: int = 50_000) -> DataFrame:
+def near_words(words: DataFrame, shard: int = 15_000) -> DataFrame:
     """``word``, ``n``, ``near`` and ``near_n`` for every word and each of its near words, from distinct ``word`` with ``n``.
 
-    The fewest upper levels below which no node has more than ``shard`` words decide which words meet. A node that
-    is larger even below the last level is dealt to several tasks. Each pair is looked up once: of two words below
+    The fewest upper levels below which no node has more than four times ``shard`` words decide which words meet. A node
+    with more than ``shard`` words is dealt to several tasks, whatever its size. Each pair is looked up once: of two words below
     different nodes, the one whose count is larger at the first difference visits the other.
     """
 
@@ -122,7 +123,7 @@ def near_words(words: DataFrame, shard: int = 50_000) -> DataFrame:
     largest = {r["id"]: r for r in sizes.groupBy("id").agg(F.max("n").alias("n"), F.min("shortest").alias("shortest")).collect()}
     if not largest:
         return words.select("word", "n", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    depth = next((d for d in range(UPPER) if largest[(1 << (UPPER - d)) - 1]["n"] <= shard), UPPER)
+    depth = next((d for d in range(UPPER) if largest[(1 << (UPPER - d)) - 1]["n"] <= 4 * shard), UPPER)
     # A changed letter lies in one half of a word and leaves the other as it was.
     end = min(3, largest[0]["shortest"] // 2)
 

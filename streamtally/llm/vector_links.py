@@ -61,33 +61,38 @@ def _with_sides(rows: DataFrame, planes: int, tables: int, seed: int) -> DataFra
     return rows.mapInArrow(sides, f"{fields}, sides array<long>")
 
 
-def _compare(rows: DataFrame, near: Callable[[pd.DataFrame, pd.DataFrame], np.ndarray], report: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame], schema: str) -> DataFrame:
+def _compare(rows: DataFrame, values: str, near: Callable[[np.ndarray, np.ndarray], np.ndarray], report: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame], schema: str) -> DataFrame:
     """What ``report`` makes of the links inside every cell.
 
     ``rows`` have a ``table``, a ``cell``, the blocks ``low`` and ``high`` that meet, the own ``block`` and ``sides``.
-    Only pairs whose first common table is this one count, of which ``near`` tells the links.
+    Only pairs whose first common table is this one count, of which ``near`` tells the links from their ``values``.
     """
 
-    def links(cell: pd.DataFrame) -> np.ndarray:
-        sides, table = np.stack(cell["sides"].to_numpy()), cell["table"].iloc[0]
-        block, across = cell["block"].to_numpy(), cell["low"].iloc[0] != cell["high"].iloc[0]
-        out = np.zeros((len(cell), len(cell)), dtype=bool)
-        for i in range(0, len(cell), 128):
-            part = sides[i:i + 128]
-            first = part[:, None, table] == sides[:, table]
+    def links(table: int, sides: np.ndarray, own: np.ndarray, block: np.ndarray | None) -> np.ndarray:
+        out = np.zeros((len(own), len(own)), dtype=bool)
+        for i in range(0, len(own), 128):
+            first = sides[i:i + 128, None, table] == sides[:, table]
             for t in range(table):
-                first &= part[:, None, t] != sides[:, t]
-            if across:
+                first &= sides[i:i + 128, None, t] != sides[:, t]
+            if block is not None:
                 first &= block[i:i + 128, None] != block
+            first[np.arange(len(first)), np.arange(i, i + len(first))] = False  # no vector is its own copy
             if first.any():
-                out[i:i + 128] = first & near(cell.iloc[i:i + 128], cell)
-        np.fill_diagonal(out, False)
+                out[i:i + 128] = first & near(own[i:i + 128], own)
         return out
 
     def compare(pack: pd.DataFrame) -> pd.DataFrame:
-        pack = pack.drop_duplicates(["cell", "low", "high", "node", "same"])
-        cells = [report(cell, links(cell)) for _, cell in pack.groupby(["cell", "low", "high"], sort=False) if len(cell) > 1]
-        return pd.concat(cells) if cells else pd.DataFrame(columns=[c.split()[0] for c in schema.split(", ")])
+        pack = pack.drop_duplicates(["cell", "low", "high", "node", "same"]).sort_values(["length", "cell", "low", "high"], ignore_index=True)
+        starts = np.flatnonzero(pack[["length", "cell", "low", "high"]].diff().fillna(1).any(axis=1))
+        sides, table, block = np.stack(pack["sides"].to_numpy()), pack["table"].to_numpy(), pack["block"].to_numpy()
+        across = (pack["low"] != pack["high"]).to_numpy()
+        found = []
+        for a, b in zip(starts, [*starts[1:], len(pack)]):
+            if b - a > 1:
+                linked = links(table[a], sides[a:b], np.stack(pack[values].to_numpy()[a:b]), block[a:b] if across[a] else None)
+                if linked.any():
+                    found.append(report(pack.iloc[a:b], linked))
+        return pd.concat(found) if found else pd.DataFrame(columns=[c.split()[0] for c in schema.split(", ")])
 
     return rows.groupBy("pack").applyInPandas(compare, schema)
 
@@ -125,7 +130,7 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embe
     distinct = fit_rows.groupBy("label", "vector").agg(F.min("node").alias("node"), F.count("*").alias("copies"))
     distinct = stored(_with_sides(distinct.withColumn("same", F.xxhash64("label", "vector")), planes, tables, seed))
     cells = distinct.select("node", "same", "sides", F.posexplode("sides").alias("table", "side"), F.size("vector").alias("length"), "label")
-    cells = cells.select("node", "same", "sides", "table", F.xxhash64("label", "length", "table", "side").alias("cell"))
+    cells = cells.select("node", "same", "sides", "table", "length", F.xxhash64("label", "length", "table", "side").alias("cell"))
     crowded = stored(cells.groupBy("cell").count().where(F.col("count") > BLOCK).select("cell", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
     cells = cells.join(crowded, "cell", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     cells = cells.withColumn("block", F.pmod(F.xxhash64("node", "same"), "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -138,17 +143,16 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embe
     apart, sides = math.acos(cosine) / math.pi, planes * tables
     most = apart * sides + 6 * math.sqrt(apart * (1 - apart) * sides)
 
-    def alike(some: pd.DataFrame, cell: pd.DataFrame) -> np.ndarray:
-        a, b = np.stack(some["sides"].to_numpy()), np.stack(cell["sides"].to_numpy())
+    def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return sum(np.bitwise_count(a[:, None, t] ^ b[:, t]).astype(np.int32) for t in range(tables)) <= most
 
     def with_partner(cell: pd.DataFrame, links: np.ndarray) -> pd.DataFrame:
-        return cell.loc[links.any(axis=1), ["node", "same", "table", "cell", "low", "high", "block", "pack"]]
+        return cell.loc[links.any(axis=1), ["node", "same", "table", "cell", "low", "high", "block", "length", "pack"]]
 
-    paired = _compare(cells, alike, with_partner, "node long, same long, table int, cell long, low int, high int, block int, pack long")
+    paired = _compare(cells, "sides", alike, with_partner, "node long, same long, table int, cell long, low int, high int, block int, length int, pack long")
 
-    def cosines(some: pd.DataFrame, cell: pd.DataFrame) -> np.ndarray:
-        a, b = (np.stack(f["vector"].to_numpy()).astype(np.float64) for f in (some, cell))
+    def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        a, b = (x.astype(np.float64) for x in (a, b))
         a, b = (x / np.abs(x).max(axis=1, keepdims=True) for x in (a, b))  # squares of large components stay finite
         return a @ b.T / np.linalg.norm(a, axis=1)[:, None] / np.linalg.norm(b, axis=1) >= cosine
 
@@ -159,7 +163,7 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embe
         return found[found["links"] > 0]
 
     met = paired.join(distinct, ["node", "same"])
-    linked = _compare(met, cosines, counted, "node long, same long, links long, root long").checkpoint()
+    linked = _compare(met, "vector", cosines, counted, "node long, same long, links long, root long").checkpoint()
     roots = connected_components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")))
     number = linked.groupBy("node", "same").agg(F.sum("links").alias("links"))
     found = distinct.join(number, ["node", "same"], "left").join(roots, "node", "left").select(
