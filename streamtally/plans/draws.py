@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.numbers import rate_pct
 from streamtally.functions.text import match_key, py_strip
+from streamtally.operators.in_force import join_in_force, validity
 from streamtally.operators.messages import csv_attempts, json_attempt_objects
 from streamtally.operators.ordered import number_rows
 from streamtally.operators.rules import first_rule_per_key, validate
 from streamtally.session import configure
-from streamtally.sources.topics import read_topic, table_path
+from streamtally.sources.topics import RECORD_KEY, once_per_record, read_topic, table_path
 
-RULES, DRAWS = "evo_rules", "evo_draws"
+RULES, RULE_HISTORY, DRAWS = "evo_rules", "evo_rule_history", "evo_draws"
 
 # Wrong actions the simulator mixes into the draws, alongside the rules' correct actions.
 EXTRA_ACTIONS = (
@@ -51,6 +52,54 @@ def attempt_rule_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         "draw_id", "evolution_key", "rule_line", "expected_action", "is_valid")
 
 
+def check_in_force(draws: DataFrame, history: DataFrame, period: str = "day") -> DataFrame:
+    """Each draw checked against the rule line that was in force when it was drawn.
+
+    Gives draw_id, rule_line, effective_from, expected_action and is_valid. A line replaces the earlier ones of its
+    evolution from ``effective_from`` on; of lines that start together, the first counts. A line with a blank
+    action withdraws the rule. The verdict is null for draws without a time, and lines added later change no
+    draw from before their start.
+    """
+    lines = history.where("evolution is not null").select(
+        match_key(F.col("evolution")).alias("evolution_key"), "effective_from", F.col("line_no").alias("rule_line"), F.col("correct_action").alias("expected_action"))
+    d = draws.select("draw_id", "drawn_at", match_key(F.col("chosen_evolution")).alias("evolution_key"), match_key(F.col("chosen_action")).alias("_action"))
+    found = join_in_force(d, validity(lines, "evolution_key", "effective_from", "rule_line"), "evolution_key", "drawn_at", "effective_from", period)
+    wanted = match_key(F.col("expected_action"))
+    valid = F.col("rule_line").isNotNull() & (wanted != "") & (wanted == F.col("_action"))
+    return found.select("draw_id", "rule_line", "effective_from", "expected_action", F.when(F.col("drawn_at").isNotNull(), valid).alias("is_valid"))
+
+
+def attempt_check_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every draw checked against the rules in force at its time, so that later rule changes leave old verdicts alone."""
+    configure(spark)
+    return check_in_force(read_draws(spark, tables_dir), spark.read.parquet(table_path(tables_dir, RULE_HISTORY)))
+
+
+def learned_rules(attempts: DataFrame, rules: DataFrame) -> DataFrame:
+    """The action that makes each evolution succeed, from ``attempts`` (evolution_key, action_key, success), beside the rules'.
+
+    Attempts are added up by evolution and action first, which spreads a popular evolution over its actions' partial
+    counts; only those sums meet by evolution. Of actions with equally many successes, the first in code-point order counts.
+    """
+    pairs = attempts.groupBy("evolution_key", "action_key").agg(F.count("*").alias("attempts"), F.count_if("success").alias("successes"))
+    best = F.min(F.struct((-F.col("successes")).alias("n"), "action_key"))
+    keys = pairs.groupBy("evolution_key").agg(F.sum("attempts").alias("attempts"), F.sum("successes").alias("successes"), best.alias("best")).where("successes > 0")
+    known = first_rule_per_key(rules).select("evolution_key", match_key(F.col("expected_action")).alias("rule_action_key"))
+    return keys.join(known, "evolution_key", "left").select(
+        "evolution_key", "attempts", "successes", F.col("best.action_key").alias("action_key"), (-F.col("best.n")).alias("action_successes"),
+        "rule_action_key", F.coalesce(F.col("rule_action_key") == F.col("best.action_key"), F.lit(False)).alias("agrees"))
+
+
+def rules_from_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rules as the attempts of both topics show them, and where the rules table says otherwise."""
+    configure(spark)
+    csv = csv_attempts(read_topic(spark, tables_dir, "evo_csv_topic")).where("status = 'ok'").withColumn("evolution", F.col("chosen_evolution")).withColumn("action", F.col("chosen_action"))
+    json = json_attempt_objects(read_topic(spark, tables_dir, "evo_json_topic")).where("status = 'ok' and action_kind in ('missing', 'null', 'string')")
+    keys = [match_key(F.col(c)).alias(f"{c}_key") for c in ("evolution", "action")]
+    attempts = csv.select(*RECORD_KEY, *keys, "success").unionByName(json.select(*RECORD_KEY, *keys, "success"))
+    return learned_rules(once_per_record(attempts), read_rules(spark, tables_dir))
+
+
 def unknown_label_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Draws whose evolution has no rule, grouped by match key, with spellings and first draw."""
     configure(spark)

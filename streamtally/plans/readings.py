@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.timefmt import ISO_NAIVE_OPT_OFFSET, parse_utc
 from streamtally.operators.messages import smoker_readings
-from streamtally.operators.ordered import running_totals
+from streamtally.operators.ordered import running_totals, with_halo
 from streamtally.operators.stalls import rolling_range, series_buckets, stall_flag
 from streamtally.session import configure, new_run_dir
 from streamtally.sources.sinks import write_and_read, write_table
@@ -225,3 +225,44 @@ def smoker_band_minutes(spark: SparkSession, tables_dir: str, band_width: float
         F.coalesce(F.sum("minutes"), F.lit(0.0)).alias("minutes"),
         F.coalesce(F.sum(F.when(F.col("holding"), F.col("minutes"))), F.lit(0.0)).alias("holding_minutes"),
     )
+
+
+# A cook ends when its smoker sends nothing for longer than this.
+COOK_GAP = "60 minutes"
+# Temperatures at which a flat reading means that the food stalls, not that the smoker is still warming up.
+FOOD_STALL = (150.0, 170.0)
+
+
+def cooks(readings: DataFrame, gap: str = COOK_GAP, size: int = WINDOW, threshold: float = THRESHOLD,
+          food: tuple[float, float] = FOOD_STALL, period: str = "day") -> DataFrame:
+    """Each smoker's readings (smoker, timestamp, partition, offset, temperature) cut into cooks and summed up.
+
+    A cook starts where more than ``gap`` has passed since the smoker's reading before. A reading alerts when it and
+    the ``size - 1`` before it in the same cook differ by at most ``threshold``; it is a food alert when all of them
+    also lie within ``food``, ends included.
+
+    Series are cut by ``period``, a unit of ``date_trunc``. Each piece gets copies of the readings just before it, and the
+    cooks begun in earlier pieces are added to its own, so no task holds a whole series however long a cook is.
+    """
+    order = ["timestamp", "partition", "offset"]
+    rows, part = with_halo(readings, ["smoker"], order, [F.date_trunc(period, "timestamp")], size)
+    series = Window.partitionBy(*part).orderBy(*order)
+    last = series.rowsBetween(1 - size, 0)
+    before = F.lag("timestamp").over(series)
+    rows = rows.withColumn("_starts", F.coalesce(F.col("timestamp") > before + F.expr(f"interval {gap}"), F.lit(True)))
+    # The window is in one cook when none of its readings but the first starts one.
+    whole = (F.count("temperature").over(last) == size) & (F.sum(F.col("_starts").cast("int")).over(series.rowsBetween(2 - size, 0)) == 0)
+    low, high = F.min("temperature").over(last), F.max("temperature").over(last)
+    alert = whole & (high - low <= threshold)
+    rows = rows.withColumns({"_alert": alert, "_food": alert & (low >= food[0]) & (high <= food[1])}).where(~F.col("_halo")).drop(*part, "_halo")
+    numbered = running_totals(rows, ["smoker"], order, [F.date_trunc(period, "timestamp")], {"_cook": ("sum", F.col("_starts").cast("long"))})
+    return numbered.groupBy("smoker", "_cook").agg(
+        F.min("timestamp").alias("start_ts"), F.max("timestamp").alias("end_ts"), F.count("*").alias("readings"), F.max("temperature").alias("peak_temperature"),
+        F.count_if("_alert").alias("alerts"), F.count_if("_food").alias("food_alerts"), F.min(F.when(F.col("_food"), F.col("timestamp"))).alias("first_food_alert_ts")).drop("_cook")
+
+
+def cook_summary(spark: SparkSession, tables_dir: str, period: str = "day") -> DataFrame:
+    """Every cook of every smoker: its duration, peak temperature, stall alerts, and when the food first stalled."""
+    configure(spark)
+    r = smoker_readings(read_topic(spark, tables_dir, TABLE)).select(*RECORD_KEY, "timestamp", "status", "smoker", "temperature")
+    return cooks(once_per_record(r).where("status = 'ok'").drop("topic", "status"), period=period)

@@ -17,6 +17,7 @@ CASES = [
     ("consumer_lag_report", topics.CONSUMER_LAG_REPORT_SQL, topics.consumer_lag_report),
     ("decode_topic_text", topics.DECODE_TOPIC_TEXT_SQL, topics.decode_topic_text),
     ("redact_log_messages", logs.REDACT_LOG_MESSAGES_SQL, logs.redact_log_messages),
+    ("log_fault_patterns", logs.LOG_FAULT_PATTERNS_SQL, logs.log_fault_patterns),
 ]
 
 

@@ -1,7 +1,8 @@
 """Smoker jobs against row-by-row Python versions; tiny buckets exercise the stitching."""
 
+import random
 from collections import defaultdict
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
@@ -123,3 +124,48 @@ def test_band_minutes(spark, odd_dir, bucket):
     assert set(got) == set(want)
     for k, (n, m, h) in want.items():
         assert got[k][0] == n and abs(got[k][1] - m) < 1e-6 and abs(got[k][2] - h) < 1e-6
+
+
+def plain_cooks(readings, size=5, threshold=0.2):
+    """(smoker, start, end, readings, peak, alerts, food alerts, first food alert) of each cook, reading by reading."""
+    out, by = [], defaultdict(list)
+    for r in sorted(readings, key=lambda r: (r["timestamp"], r["partition"], r["offset"])):
+        by[r["smoker"]].append(r)
+    for smoker, rows in by.items():
+        groups = []
+        for r in rows:
+            if not groups or r["timestamp"] - groups[-1][-1]["timestamp"] > timedelta(minutes=60):
+                groups.append([])
+            groups[-1].append(r)
+        for g in groups:
+            t = [r["temperature"] for r in g]
+            alerts = [i for i in range(size - 1, len(g)) if max(t[i - size + 1:i + 1]) - min(t[i - size + 1:i + 1]) <= threshold]
+            food = [i for i in alerts if all(150 <= x <= 170 for x in t[i - size + 1:i + 1])]
+            out.append((smoker, g[0]["timestamp"].timestamp(), g[-1]["timestamp"].timestamp(), len(g), max(t), len(alerts), len(food), g[food[0]]["timestamp"].timestamp() if food else None))
+    return sorted(out, key=repr)
+
+
+def found_cooks(frame):
+    return sorted([tuple(v.timestamp() if isinstance(v, datetime) else v for v in r) for r in frame.collect()], key=repr)
+
+
+@pytest.mark.parametrize("period", ["day", "minute"])
+def test_cooks(spark, odd_dir, period):
+    want = plain_cooks(B.kept_readings(odd_dir))
+    assert found_cooks(R.cook_summary(spark, odd_dir, period)) == want
+    assert sum(c[5] for c in want) > 0
+
+
+@pytest.mark.parametrize("period", ["week", "hour", "minute"])
+def test_cooks_of_made_up_series(spark, period):
+    # Readings made up for the test: flat stretches, gaps of exactly an hour and just over, equal times on two partitions.
+    rng = random.Random(4)
+    rows, at = [], datetime(2026, 3, 2, 22, tzinfo=timezone.utc)
+    for i in range(400):
+        at += timedelta(seconds=rng.choice([0, 0, 20, 600, 3600, 3601]))
+        rows.append({"smoker": rng.choice(["a", "a", None]), "timestamp": at, "partition": i % 2, "offset": i, "temperature": rng.choice([150.0, 150.1, 170.0, 170.1])})
+    frame = spark.createDataFrame([tuple(r.values()) for r in rows], "smoker string, timestamp timestamp, partition int, offset long, temperature double")
+    want = plain_cooks(rows, threshold=0.15)
+    assert found_cooks(R.cooks(frame, threshold=0.15, period=period)) == want
+    assert sum(c[5] for c in want) > sum(c[6] for c in want) > 0
+    assert R.cooks(frame.where("false")).collect() == []
