@@ -93,3 +93,26 @@ def attempts_publish_stream(spark: SparkSession, tables_dir: str, ranges: int =
     files = write_ordered_ranges(spark, draws, "_seq", f"{out}/source", f"{out}/staging", ranges)
     J.publish_stream(spark, f"{out}/source", read_rules(spark, tables_dir), out, RANGES_PER_BATCH * files)
     return J.publish_result(spark, out)
+
+
+def attempts_live_board(spark: SparkSession, tables_dir: str, ranges: int = STAGE_RANGES) -> DataFrame:
+    """Draws checked and published to an attempt topic by one stream, and counted from that topic by another."""
+    configure(spark)
+    out = new_run_dir(spark, "attempts_live_board")
+    draws = with_sequence(read_draws(spark, tables_dir), out="_seq")
+    files = write_ordered_ranges(spark, draws, "_seq", f"{out}/draws", f"{out}/staging", ranges)
+    topic = J.open_topic_folder(spark, f"{out}/topic")
+    J.live_producer(spark, f"{out}/draws", read_rules(spark, tables_dir), topic, f"{out}/producer", RANGES_PER_BATCH * files)
+    J.live_board(spark, topic, f"{out}/consumer", files_per_batch=1000)
+    return J.leaderboard_result(spark, f"{out}/consumer")
+
+
+def leaderboard_report_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reports of the CSV and the JSON board while their topics are read, each with the offsets it covers."""
+    logs = []
+    for kind in ("csv", "json"):
+        out = new_run_dir(spark, f"leaderboard_report_log_{kind}")
+        source, files = _staged(spark, tables_dir, f"evo_{kind}_topic", out)
+        J.report_log(spark, source, out, kind, RANGES_PER_BATCH * files, trigger=None)
+        logs.append(J.report_log_result(spark, out))
+    return logs[0].unionByName(logs[1])

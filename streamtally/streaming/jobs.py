@@ -31,6 +31,7 @@ from streamtally.operators.messages import chat_messages, csv_attempts, json_att
 from streamtally.operators.stalls import rolling_range, stall_flag
 from streamtally.session import configure
 from streamtally.sources.topics import ENVELOPE, RECORD_KEY
+from streamtally.streaming.seen import once_per_position
 
 
 def topic_stream(spark: SparkSession, source: str | DataFrame, files_per_batch: int = 1) -> DataFrame:
@@ -41,6 +42,17 @@ def topic_stream(spark: SparkSession, source: str | DataFrame, files_per_batch:
     return spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
+def once_per_offset(stream: DataFrame) -> DataFrame:
+    """Records of a topic stream without those that were delivered before."""
+    return once_per_position(stream, [F.col("topic"), F.col("partition")], F.col("offset"))
+
+
+def open_topic_folder(spark: SparkSession, folder: str) -> str:
+    """Make sure that ``folder`` can be read as a topic before anything was published to it."""
+    spark.createDataFrame([], ENVELOPE).write.mode("append").parquet(folder)
+    return folder
+
+
 def _start(writer, checkpoint: str, trigger: str | None):
     w = writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if trigger is None else w.trigger(processingTime=trigger)
@@ -67,7 +79,7 @@ def _store(rows: DataFrame, root: str, batch_id: int) -> DataFrame:
 
 def _decode_stage(decoded: DataFrame, out: str, trigger: str | None):
     """Start the query writing decoded records to ``out/records``; returns it and the records stream opener."""
-    rows = decoded.dropDuplicates(list(RECORD_KEY))
+    rows = once_per_offset(decoded)
     q = _start(rows.writeStream.format("parquet").option("path", f"{out}/records"), f"{out}/checkpoints/records", trigger)
     schema = decoded.schema
 
@@ -237,7 +249,7 @@ def leaderboard_stream(spark: SparkSession, source: str | DataFrame, out: str, k
         totals, _ = _add_to_totals(records, out, batch_id)
         _write_report(totals, out, batch_id, kind == "csv")
 
-    q = _start(s.dropDuplicates(list(RECORD_KEY)).writeStream.foreachBatch(write), f"{out}/checkpoints/board", trigger)
+    q = _start(once_per_offset(s).writeStream.foreachBatch(write), f"{out}/checkpoints/board", trigger)
     return _finish([q], trigger)
 
 
@@ -255,7 +267,7 @@ def leaderboard_updates_stream(spark: SparkSession, source: str | DataFrame, out
     The totals after each batch are kept per batch id; a batch adds its own
     to those before, ranks them and writes the changed rows.
     """
-    s = _csv_counted(topic_stream(spark, source, files_per_batch)).dropDuplicates(list(RECORD_KEY))
+    s = once_per_offset(_csv_counted(topic_stream(spark, source, files_per_batch)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         totals, changes = _add_to_totals(batch, out, batch_id)
@@ -272,12 +284,90 @@ def leaderboard_updates_result(spark: SparkSession, out: str) -> DataFrame:
         "batch_id", "label", "attempts", "successes", "success_rate_pct", "rank")
 
 
+# ------------------------------------------------------------------ producer and consumer linked by a topic
+
+def live_producer(spark: SparkSession, draws: str | DataFrame, rules: DataFrame, target: str | Callable[[DataFrame], None], out: str,
+                  files_per_batch: int = 1, trigger: str | None = None, topic: str = "evo_attempts_csv"):
+    """Check streamed draws and publish them to ``target``: a topic folder, or a function that sends (key, value) rows to a broker.
+
+    A topic is only ever added to. A batch that was cut off is sent again after a restart, with the same event ids,
+    and ``live_board`` counts each event id once.
+    """
+    from streamtally.plans.publish import envelope
+
+    def send(messages: DataFrame) -> None:
+        rows = envelope(messages, topic).withColumn("value", F.encode("value", "UTF-8"))
+        if callable(target):
+            target(rows.select("key", "value"))
+        else:
+            rows.write.mode("append").parquet(target)
+
+    return publish_stream(spark, draws, rules, out, files_per_batch, trigger, send)
+
+
+def live_board(spark: SparkSession, source: str | DataFrame, out: str, files_per_batch: int = 1, trigger: str | None = None):
+    """The cumulative board of an attempt topic that a ``live_producer`` fills, from its earliest record on.
+
+    Knows nothing of the producer but the topic, and keeps its own checkpoint. Messages are told apart by their event
+    id, since one that was sent twice has two offsets on a broker. Each batch writes the board under its batch id.
+    """
+    attempts = csv_attempts(topic_stream(spark, source, files_per_batch)).select(
+        *RECORD_KEY, "status", "label", "success", F.col("event_id").try_cast("long").alias("event_id"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals, _ = _add_to_totals(_store(batch, f"{out}/records", batch_id), out, batch_id)
+        _store(L.rank_board(totals.withColumn("success_rate_pct", rate_pct(F.col("successes"), F.col("attempts")))), f"{out}/boards", batch_id)
+
+    # Lines without an event id come from elsewhere; their offset, as a negative number, tells them apart.
+    foreign = F.when(F.col("event_id").isNull(), F.col("partition"))
+    once = once_per_position(attempts, [F.col("topic"), foreign], F.coalesce("event_id", -1 - F.col("offset")))
+    return _finish([_start(once.writeStream.foreachBatch(write), f"{out}/checkpoints/board", trigger)], trigger)
+
+
+# ------------------------------------------------------------------ report log
+
+def report_log(spark: SparkSession, source: str | DataFrame, out: str, kind: str = "csv", files_per_batch: int = 1, trigger: str | None = "15 seconds"):
+    """Log the periodic reports of a CSV or JSON attempt board, each with the offsets it covers.
+
+    Every batch makes one report, so ``trigger`` sets how often reports come while data arrives. A report holds the
+    five best labels (and the last one for JSON), the totals of the whole board, and per partition the offset after the
+    last record it covers: the board over all records below them gives the report again. Its number is one more than
+    that of the batch, which the checkpoint continues after a restart; a batch that runs again writes the same report.
+    """
+    decode = csv_attempts if kind == "csv" else json_attempt_objects
+    records = once_per_offset(decode(topic_stream(spark, source, files_per_batch)).select(*RECORD_KEY, "status", "label", "success"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stored = _store(batch, f"{out}/records", batch_id)
+        totals, _ = _add_to_totals(stored, out, batch_id)
+        read = stored.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+        if batch_id > 0:
+            read = read.unionByName(spark.read.parquet(_batch_path(f"{out}/positions", batch_id - 1)))
+        read = _store(read.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset")), f"{out}/positions", batch_id)
+        covers = read.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("partition", "next_offset"))).alias("next_offsets"))
+        whole = totals.agg(F.sum("attempts").alias("total"), F.sum("successes").alias("success"), F.count("*").cast("int").alias("labels"))
+        listed = L.top_k(totals)
+        if kind == "json":
+            worst = totals.orderBy("successes", "attempts", F.col("label").desc()).limit(1).crossJoin(whole.select(F.col("labels").alias("rank")))
+            listed = listed.unionByName(worst.where("rank > 5"))
+        report = covers.crossJoin(whole).crossJoin(listed).withColumn("success_rate_pct", rate_pct(F.col("successes"), F.col("attempts")))
+        _store(report.select("topic", F.lit(batch_id + 1).cast("long").alias("report_no"), "next_offsets", "rank", "label", "attempts", "successes",
+                             "success_rate_pct", "total", "success"), f"{out}/log", batch_id)
+
+    return _finish([_start(records.writeStream.foreachBatch(write), f"{out}/checkpoints/log", trigger)], trigger)
+
+
+def report_log_result(spark: SparkSession, out: str) -> DataFrame:
+    """All reports so far, one row for each listed rank."""
+    return spark.read.parquet(f"{out}/log").drop("batch_id")
+
+
 # ------------------------------------------------------------------ deduplication, windows
 
 def dedupe_stream(spark: SparkSession, source: str | DataFrame, out: str, files_per_batch: int = 1, trigger: str | None = None):
     """Pass each (topic, partition, offset) downstream once, across batches and restarts."""
-    s = topic_stream(spark, source, files_per_batch).dropDuplicates(list(RECORD_KEY))
-    q = _start(s.select(*RECORD_KEY, "value", "timestamp").writeStream.format("parquet").option("path", f"{out}/records"),
+    s = once_per_offset(topic_stream(spark, source, files_per_batch).select(*RECORD_KEY, "value", "timestamp"))
+    q = _start(s.writeStream.format("parquet").option("path", f"{out}/records"),
                f"{out}/checkpoints/records", trigger)
     return _finish([q], trigger)
 
