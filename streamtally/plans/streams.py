@@ -113,6 +113,6 @@ def leaderboard_report_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     for kind in ("csv", "json"):
         out = new_run_dir(spark, f"leaderboard_report_log_{kind}")
         source, files = _staged(spark, tables_dir, f"evo_{kind}_topic", out)
-        J.report_log(spark, source, out, kind, RANGES_PER_BATCH * files, trigger=None)
+        J.report_log(spark, source, out, kind, files, trigger=None)
         logs.append(J.report_log_result(spark, out))
     return logs[0].unionByName(logs[1])

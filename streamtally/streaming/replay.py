@@ -29,9 +29,10 @@ def number_rows(df: DataFrame, order: Sequence[str], buckets: Sequence[Column],
 
 
 def write_ordered_ranges(spark: SparkSession, numbered: DataFrame, offset_col: str, folder: str,
-                         work_dir: str, ranges: int, rows_per_file: int = 1_000_000) -> int:
+                         work_dir: str, ranges: int, rows_per_file: int = 1_000_000, files_per_range: int = 32) -> int:
     """Add ``numbered`` to ``folder`` in ``ranges`` steps of ascending ``offset_col``, which must have no gaps.
 
+    A large table takes more steps, so that no range has more than ``files_per_range`` files and micro-batches stay bounded.
     Returns the number of files that every range has. ``work_dir`` holds the
     intermediate copy partitioned by range.
     """
@@ -39,7 +40,7 @@ def write_ordered_ranges(spark: SparkSession, numbered: DataFrame, offset_col: s
     if stats["lo"] is None:
         return 1
     span = stats["hi"] - stats["lo"] + 1
-    ranges = max(1, min(ranges, span))
+    ranges = max(1, min(max(ranges, math.ceil(span / rows_per_file / files_per_range)), span))
     files = math.ceil(span / ranges / rows_per_file)
     number = F.expr(f"(`{offset_col}` - {stats['lo']}) * {ranges * files} div {span}")
     staged = f"{work_dir}/by_range"
