@@ -32,14 +32,21 @@ def with_object(df: DataFrame, text: str, out: str) -> DataFrame:
     return d.withColumn(out, F.when(ok, F.variant_get(w, "$[0]", "variant"))).drop("_wrapped")
 
 
-def with_fields(df: DataFrame, obj: str, names) -> DataFrame:
+def with_fields(df: DataFrame, obj: str, names, text: str | None = None) -> DataFrame:
     """Add ``_f_<name>`` (the field's variant) and ``_k_<name>`` (its JSON kind) for each name.
 
-    Each step is a separate projection, so a field is extracted and typed once.
+    Each step is a separate projection, so a field is extracted and typed once. A variant holds long integers as
+    decimals or doubles, which fractions may be too. With the ``text`` of the object, ``_n_<name>`` gives such numbers
+    as they were written, and their kind follows from that; it is null for all other values.
     """
     d = df.withColumns({f"_f_{n}": field(F.col(obj), n) for n in names})
     d = d.withColumns({f"_t_{n}": F.schema_of_variant(F.col(f"_f_{n}")) for n in names})
     d = d.withColumns({f"_k_{n}": kind_of(F.col(f"_f_{n}"), F.col(f"_t_{n}")) for n in names})
+    if text is not None:
+        written = {n: F.from_json(F.col(text), f"`{n}` string")[n] for n in names}
+        d = d.withColumns({f"_n_{n}": F.when(F.col(f"_t_{n}").rlike("^(DECIMAL|DOUBLE)"), w) for n, w in written.items()})
+        whole = {n: F.when(F.col(f"_n_{n}").rlike("^-?[0-9]+$"), F.lit("integer")).otherwise(F.lit("number")) for n in names}
+        d = d.withColumns({f"_k_{n}": F.when(F.col(f"_n_{n}").isNull(), F.col(f"_k_{n}")).otherwise(w) for n, w in whole.items()})
     return d.drop(*[f"_t_{n}" for n in names])
 
 
@@ -120,10 +127,15 @@ def double_text(number: Column) -> Column:
     return F.when(power.isNull(), short).otherwise(F.concat(F.when(short.startswith("-"), "-").otherwise(""), text))
 
 
-def python_text(value: Column, k: Column, missing: str = "") -> Column:
+def integer_text(value: Column, written: Column) -> Column:
+    """Decimal text of an integer of any length; ``written`` is the number as written, if the variant can't tell (see ``with_fields``)."""
+    return F.coalesce(written, compact_text(value))
+
+
+def python_text(value: Column, k: Column, written: Column, missing: str = "") -> Column:
     """``str(obj.get(name, missing))`` for scalar JSON values; compact JSON for arrays and objects.
 
-    ``k`` is the value's kind (see ``with_fields``).
+    ``k`` is the value's kind and ``written`` a long number as written (see ``with_fields``).
     """
     b = F.try_variant_get(value, "$", "boolean")
     return (
@@ -131,6 +143,7 @@ def python_text(value: Column, k: Column, missing: str = "") -> Column:
         .when(k == "null", F.lit("None"))
         .when(k == "string", as_string(value))
         .when(k == "boolean", F.when(b, F.lit("True")).otherwise(F.lit("False")))
-        .when(k == "number", double_text(as_double(value)))
+        .when(k == "number", double_text(F.coalesce(written.try_cast("double"), as_double(value))))
+        .when(k == "integer", integer_text(value, written))
         .otherwise(compact_text(value))
     )

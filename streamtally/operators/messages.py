@@ -68,7 +68,7 @@ def csv_attempts(df: DataFrame) -> DataFrame:
 def _objects(df: DataFrame, names) -> DataFrame:
     """Text, strict object and typed fields, each in its own projection."""
     d = J.with_object(_text(df), "_text", "_obj")
-    return J.with_fields(d, "_obj", names)
+    return J.with_fields(d, "_obj", names, "_text")
 
 
 def _drop_work(df: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def json_attempt_objects(df: DataFrame) -> DataFrame:
     d = d.withColumns({
         "raw_label": F.when(ok, raw),
         "success": F.when(ok, J.truthy(F.col("_f_is_valid"), F.col("_k_is_valid"))),
-        "ts": F.when(ok, J.python_text(F.col("_f_ts"), F.col("_k_ts"))),
+        "ts": F.when(ok, J.python_text(F.col("_f_ts"), F.col("_k_ts"), F.col("_n_ts"))),
         "evolution": F.when(evo_kind == "string", J.as_string(F.col("_f_chosen_evolution"))),
         "action_kind": F.col("_k_chosen_action"),
         "action": F.when(F.col("_k_chosen_action") == "string", J.as_string(F.col("_f_chosen_action"))),
@@ -147,7 +147,7 @@ def chat_messages(df: DataFrame) -> DataFrame:
     author = (
         F.when(ak == "missing", F.lit("unknown"))
         .when(ak == "string", J.as_string(a))
-        .when(ak == "integer", J.compact_text(a))
+        .when(ak == "integer", J.integer_text(a, F.col("_n_author")))
     )
     d = d.withColumns({
         "author": F.when(ok, author),

@@ -10,6 +10,9 @@ and reads the flag by Python truthiness. Redelivered records count once.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -277,78 +280,71 @@ def approx_heavy_labels(spark: SparkSession, tables_dir: str, min_share: float =
     return items.where(F.col("share_estimate") >= F.lit(0.75 * min_share))
 
 
-def _held_ticks(intervals: DataFrame, hi, *cols: str) -> DataFrame:
-    """One row per tick of each [tick, next_tick) interval; the last interval runs to ``hi``."""
-    return intervals.select(
-        F.explode(F.sequence(F.col("tick"), F.coalesce(F.col("next_tick") - 1, hi))).alias("t"), *cols
-    )
+def _leading(rows: Iterable[tuple[int, int, str]], k: int) -> list[tuple[int, int, str]]:
+    """The first ``k`` of a board from (successes, attempts, label); of a label that comes twice, its higher totals count."""
+    latest: dict[str, tuple[int, int]] = {}
+    for successes, attempts, label in rows:
+        latest[label] = max(latest.get(label, (0, 0)), (successes, attempts))
+    return sorted(((s, a, label) for label, (s, a) in latest.items()), key=lambda r: (-r[0], -r[1], r[2]))[:k]
+
+
+def board_changes(per_tick: DataFrame, k: int = 5, stretch: int = 5760) -> DataFrame:
+    """The first ``k`` of the cumulative board wherever it changes, from attempts ``a`` and successes ``s`` per tick and label.
 
+    Gives tick, next_tick (null for the last), rank, label, attempts, successes, total and success, for ticks with attempts only.
 
-def leaderboard_snapshots(spark: SparkSession, tables_dir: str, tick_seconds: int = 15, k: int = 5,
-                          max_broadcast_ticks: int = 2_000_000) -> DataFrame:
+    Totals never fall, so the leaders after a tick are among those before it and the labels that the tick changed, of
+    which the best ``k`` are enough. Ticks are cut into stretches: each finds its own leaders, a pass over these few rows
+    per stretch hands them on to the next, and then every stretch goes through its ticks by itself.
+    """
+    at = F.floor(F.col("tick") / stretch)
+    sums = running_totals(per_tick, ["label"], ["tick"], [at], {"attempts": ("sum", "a"), "successes": ("sum", "s")})
+    in_tick = Window.partitionBy("tick")
+    sums = sums.withColumns({"total": F.sum("a").over(in_tick), "success": F.sum("s").over(in_tick)})
+    changed = L.top_k(sums, k, by=["tick"]).select(at.alias("stretch"), "tick", "label", "attempts", "successes", "total", "success").checkpoint()
+
+    ticks = changed.select("stretch", "tick", "total", "success").distinct().groupBy("stretch").agg(
+        F.min("tick").alias("tick"), F.sum("total").alias("total"), F.sum("success").alias("success"))
+    ends = changed.groupBy("stretch", "label").agg(F.max(F.struct("successes", "attempts")).alias("n")).select("stretch", "label", "n.*")
+    ends = L.top_k(ends, k, by=["stretch"]).drop("rank").join(ticks, "stretch")
+    columns = ["stretch", "tick", "label", "attempts", "successes", "total", "success", "following"]
+
+    def hand_on(rows: pd.DataFrame) -> pd.DataFrame:
+        """What each stretch starts with: leaders and totals so far, and the first tick of the stretch after it (-1: none)."""
+        out, leaders, total, success = [], [], 0, 0
+        stretches = [own for _, own in rows.groupby("stretch")]
+        firsts = [int(own["tick"].iloc[0]) for own in stretches]
+        for own, following in zip(stretches, [*firsts[1:], -1]):
+            out += [(int(own["stretch"].iloc[0]), -1, label, a, s, total, success, following) for s, a, label in leaders or [(0, 0, None)]]
+            leaders = _leading([*leaders, *zip(own["successes"], own["attempts"], own["label"])], k)
+            total, success = total + int(own["total"].iloc[0]), success + int(own["success"].iloc[0])
+        return pd.DataFrame(out, columns=columns, dtype=object)
+
+    def go_through(rows: pd.DataFrame) -> pd.DataFrame:
+        start = rows[rows["tick"] == -1]
+        total, success, following = (int(start[c].iloc[0]) for c in ("total", "success", "following"))
+        leaders = [(s, a, label) for s, a, label in zip(start["successes"], start["attempts"], start["label"]) if label is not None]
+        ticks = [(tick, own) for tick, own in rows[rows["tick"] != -1].groupby("tick")]
+        out = []
+        for (tick, own), after in zip(ticks, [*(tick for tick, _ in ticks[1:]), None if following == -1 else following]):
+            leaders = _leading([*leaders, *zip(own["successes"], own["attempts"], own["label"])], k)
+            total, success = total + int(own["total"].iloc[0]), success + int(own["success"].iloc[0])
+            out += [(tick, after, i + 1, label, a, s, total, success) for i, (s, a, label) in enumerate(leaders)]
+        return pd.DataFrame(out, columns=["tick", "next_tick", "rank", "label", "attempts", "successes", "total", "success"], dtype=object)
+
+    starts = ends.groupBy().applyInPandas(hand_on, "stretch long, tick long, label string, attempts long, successes long, total long, success long, following long")
+    return changed.withColumn("following", F.lit(-1).cast("long")).select(*columns).unionByName(starts).groupBy("stretch").applyInPandas(
+        go_through, "tick long, next_tick long, rank int, label string, attempts long, successes long, total long, success long")
+
+
+def leaderboard_snapshots(spark: SparkSession, tables_dir: str, tick_seconds: int = 15, k: int = 5, stretch: int = 5760) -> DataFrame:
     """The cumulative top five and totals at the end of every tick, idle ticks included.
 
-    Events are counted per (tick, label); each label's running totals hold
-    from the tick it changed until its next change. The k labels with most
-    final successes give, per tick, a lower bound on the k-th best successes
-    (the least of their k running values): a label below it has k labels
-    ahead of it, so its held rows are pruned (whole intervals when already
-    below at their start, as the bound never falls). Each remaining tick
-    ranks its candidates and keeps the first k. The per-tick tables hold one
-    row per tick of the span; they are broadcast when the span is small.
+    The board is worked out where it changes and then held until the next change.
     """
     lines = counted_csv(spark, tables_dir, epoch_bucket(F.col("timestamp"), tick_seconds).alias("tick"), "label", "success")
-    # one row per (tick, label) with events, written once to the shared checkpoint folder
-    per = lines.groupBy("tick", "label").agg(
-        F.count(F.lit(1)).alias("a"), F.count_if("success").alias("s")
-    ).checkpoint()
-    span = per.agg(F.min("tick").alias("lo"), F.max("tick").alias("hi")).first()
-    if span is None or span["lo"] is None:
-        schema = ("tick_end timestamp, rank int, label string, attempts bigint, successes bigint, "
-                  "success_rate_pct double, total bigint, success bigint")
-        return spark.createDataFrame([], schema)
-    hi = F.lit(span["hi"])
-    small = (span["hi"] - span["lo"] + 1) <= max_broadcast_ticks
-
-    def per_tick_table(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
-    by_label = Window.partitionBy("label").orderBy("tick")
-    upto = by_label.rowsBetween(Window.unboundedPreceding, 0)
-    cum = per.select(
-        "tick", "label",
-        F.sum("a").over(upto).alias("attempts"),
-        F.sum("s").over(upto).alias("successes"),
-        F.lead("tick").over(by_label).alias("next_tick"),
-    )
-    last = cum.where(F.col("next_tick").isNull())
-    leaders = last.withColumn("_r", F.row_number().over(Window.orderBy(
-        F.col("successes").desc(), F.col("attempts").desc(), F.col("label")))).where(F.col("_r") <= k)
-    lead_held = _held_ticks(cum.join(F.broadcast(leaders.select("label")), "label"), hi, "successes")
-    bound = per_tick_table(lead_held.groupBy("t").agg(
-        F.when(F.count(F.lit(1)) == k, F.min("successes")).otherwise(F.lit(0)).alias("_lb")))
-    alive = cum.join(bound, cum["tick"] == bound["t"], "left").where(
-        F.col("successes") >= F.coalesce(F.col("_lb"), F.lit(0))).drop("t", "_lb")
-    held = _held_ticks(alive, hi, "label", "attempts", "successes")
-    held = held.join(bound, "t", "left").where(F.col("successes") >= F.coalesce(F.col("_lb"), F.lit(0))).drop("_lb")
-    ranked = held.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("t").orderBy(
-            F.col("successes").desc(), F.col("attempts").desc(), F.col("label")))
-    ).where(F.col("rank") <= k)
-    # totals: running sums over the ticks that have events, held until the next such tick
-    per_tick = per.groupBy("tick").agg(F.sum("a").alias("a"), F.sum("s").alias("s"))
-    in_order = Window.orderBy("tick")
-    totals = per_tick.select(
-        "tick",
-        F.sum("a").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("total"),
-        F.sum("s").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("success"),
-        F.lead("tick").over(in_order).alias("next_tick"),
-    )
-    tot_held = per_tick_table(_held_ticks(totals, hi, "total", "success"))
-    out = ranked.join(tot_held, "t")
-    return out.select(
-        F.timestamp_micros((F.col("t") + 1) * F.lit(tick_seconds * 1_000_000)).alias("tick_end"),
-        F.col("rank").cast("int").alias("rank"), "label", "attempts", "successes",
-        rate_pct(F.col("successes"), F.col("attempts")).alias("success_rate_pct"),
-        F.col("total").cast("long").alias("total"), F.col("success").cast("long").alias("success"),
-    )
+    per_tick = lines.groupBy("tick", "label").agg(F.count("*").alias("a"), F.count_if("success").alias("s"))
+    held = F.sequence("tick", F.coalesce(F.col("next_tick") - 1, "tick"))
+    return board_changes(per_tick, k, stretch).withColumn("tick", F.explode(held)).select(
+        F.timestamp_micros((F.col("tick") + 1) * F.lit(tick_seconds * 1_000_000)).alias("tick_end"),
+        "rank", "label", "attempts", "successes", rate_pct(F.col("successes"), F.col("attempts")).alias("success_rate_pct"), "total", "success")

@@ -75,7 +75,24 @@ from starts s
 """
 
 
-def consumer_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def oldest_from(records: DataFrame, starts: DataFrame, stretch: int = 100_000) -> DataFrame:
+    """``starts`` (topic, partition, start) with ``oldest_ts``: the earliest arrival among the records from that offset on.
+
+    Offsets are cut into stretches. The earliest arrival of each is handed down from the last stretch to the first, so
+    only the records of a start's own stretch are compared with it, however many starts there are.
+    """
+    place = ["topic", "partition", "stretch"]
+    records = records.select("topic", "partition", "offset", "timestamp", F.floor(F.col("offset") / stretch).alias("stretch"))
+    starts = starts.select("topic", "partition", "start", F.floor(F.col("start") / stretch).alias("stretch")).distinct()
+    own = records.join(starts, place).where(F.col("offset") >= F.col("start")).groupBy(*place, "start").agg(F.min("timestamp").alias("own"))
+    earliest = records.groupBy(*place).agg(F.min("timestamp").alias("ts"))
+    earliest = earliest.unionByName(starts.select(*place, F.lit(None).cast("timestamp").alias("ts"))).groupBy(*place).agg(F.min("ts").alias("ts"))
+    later = Window.partitionBy("topic", "partition").orderBy(F.col("stretch").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    after = earliest.select(*place, F.min("ts").over(later).alias("after"))
+    return starts.join(own, [*place, "start"], "left").join(after, place).select("topic", "partition", "start", F.least("own", "after").alias("oldest_ts"))
+
+
+def consumer_lag_report(spark: SparkSession, tables_dir: str, stretch: int = 100_000) -> DataFrame:
     """How far each consumer group is behind on every partition of its topics, and since when its oldest unread record waits.
 
     A group's latest commit counts, even if an earlier one was further on. Without a commit it reads from the start.
@@ -89,10 +106,7 @@ def consumer_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     same = every.group_id.eqNullSafe(latest.group_id) & (every.topic == latest.topic) & (every.partition == latest.partition)
     starts = every.join(latest, same, "left").select(
         every["*"], "next_offset", F.coalesce("next_offset", "lowest").alias("start"))
-    # Groups that start at the same offset share the search for their oldest record.
-    unread = records.select("topic", "partition", "offset", "timestamp").join(
-        starts.select("topic", "partition", "start").distinct(), ["topic", "partition"]).where(F.col("offset") >= F.col("start"))
-    oldest = unread.groupBy("topic", "partition", "start").agg(F.min("timestamp").alias("oldest_unread_ts"))
+    oldest = oldest_from(records, starts, stretch).withColumnRenamed("oldest_ts", "oldest_unread_ts")
     return starts.join(oldest, ["topic", "partition", "start"], "left").select(
         "group_id", "topic", "partition", "next_offset", "highest_offset",
         (F.col("highest_offset") + 1 - F.col("start")).alias("lag"), "oldest_unread_ts")

@@ -1,8 +1,12 @@
 """Attempt-topic jobs against row-by-row Python versions on the odd tables."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import timezone
 
+import pytest
+from pyspark.sql import functions as F
+
 import brute as B
 from streamtally.plans import attempts as A
 
@@ -168,3 +172,19 @@ def test_snapshots_small_ticks(spark, small_dir):
         b = B.board(seen)[:5]
         tot, suc = len(seen), sum(a["success"] for a in seen)
         assert got[t] == {r["rank"]: (r["label"], r["attempts"], r["successes"], tot, suc) for r in b}
+
+
+@pytest.mark.parametrize("stretch", [5760, 7, 1])
+def test_board_changes_with_late_leaders(spark, stretch):
+    # Attempts made up for the test: every label leads at some time, the final leaders only near the end.
+    rng = random.Random(3)
+    events = [(tick, f"L{rng.randint(tick // 10, tick // 10 + 6)}", rng.random() < 0.5) for tick in range(100, 200) if tick % 7 for _ in range(rng.randint(0, tick // 20))]
+    frame = spark.createDataFrame(events, "tick long, label string, success boolean").groupBy("tick", "label").agg(F.count("*").alias("a"), F.count_if("success").alias("s"))
+    want = set()
+    ticks = sorted({t for t, *_ in events})
+    for tick, after in zip(ticks, [*ticks[1:], None]):
+        seen = [{"label": x, "success": ok} for t, x, ok in events if t <= tick]
+        totals = len(seen), sum(a["success"] for a in seen)
+        want |= {(tick, after, r["rank"], r["label"], r["attempts"], r["successes"], *totals) for r in B.board(seen)[:5]}
+    assert set(map(tuple, A.board_changes(frame, stretch=stretch).collect())) == want
+    assert A.board_changes(frame.where("false")).collect() == []

@@ -15,6 +15,7 @@ CASES = [
     ("partition_offset_ranges", topics.PARTITION_OFFSET_RANGES_SQL, topics.partition_offset_ranges),
     ("redelivered_offsets", topics.REDELIVERED_OFFSETS_SQL, topics.redelivered_offsets),
     ("consumer_lag_report", topics.CONSUMER_LAG_REPORT_SQL, topics.consumer_lag_report),
+    ("consumer_lag_report_in_stretches", topics.CONSUMER_LAG_REPORT_SQL, lambda spark, tables: topics.consumer_lag_report(spark, tables, stretch=50)),
     ("decode_topic_text", topics.DECODE_TOPIC_TEXT_SQL, topics.decode_topic_text),
     ("redact_log_messages", logs.REDACT_LOG_MESSAGES_SQL, logs.redact_log_messages),
     ("log_fault_patterns", logs.LOG_FAULT_PATTERNS_SQL, logs.log_fault_patterns),
