@@ -173,6 +173,8 @@ def reject_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_offset_ts"))
 
 
+# Offsets of a partition that one task writes.
+STRETCH = 1_000_000
 INGEST_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp", "day"]
 
 
@@ -180,7 +182,7 @@ def ingest_topics(dumps: list[DataFrame], target: str) -> None:
     """Write topic dumps into one clean table at ``target``, partitioned by topic and UTC day.
 
     Every input must carry the source envelope with its exact types;
-    redelivered copies are written once. The target is replaced as a whole,
+    redelivered copies are written once. A busy day is written by several tasks, each with a stretch of a partition. The target is replaced as a whole,
     so a retry or a second run over the same input leaves the same table.
     """
     checked = [check_envelope(d, f"input {i}").select(*[f.name for f in ENVELOPE.fields]) for i, d in enumerate(dumps)]
@@ -188,7 +190,7 @@ def ingest_topics(dumps: list[DataFrame], target: str) -> None:
     for d in checked[1:]:
         allr = allr.unionByName(d)
     clean = once_per_record(allr.drop("timestampType")).withColumn("day", utc_day(F.col("timestamp")))
-    write_table(clean.repartition("topic", "day"), target, partition_by=["topic", "day"])
+    write_table(clean.repartition("topic", "day", "partition", F.floor(F.col("offset") / STRETCH)), target, partition_by=["topic", "day"])
 
 
 def topic_dump_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -205,12 +207,11 @@ def latin1_codec(value: Column) -> Column:
 
 def decode_with(df: DataFrame, codec: Callable[[Column], Column] | Callable[[bytes], str],
                 python: bool | None = None) -> DataFrame:
-    """Decode ``value`` with a caller-supplied deserializer into ``text``.
+    """Decode ``value`` with a caller-supplied deserializer into ``text``, and tell in ``error`` why a value gave none.
 
     ``codec`` is either a ``Column -> Column`` builder, which stays in the
     JVM, or a plain Python ``bytes -> str`` function, which runs in Arrow
-    batches through a pandas UDF; a value it cannot decode, or a null value,
-    gives a null text. ``python`` says which it is; by default a codec whose
+    batches through a pandas UDF. A null value gives a null text and no error. ``python`` says which it is; by default a codec whose
     first parameter is annotated ``Column`` is a builder.
     """
     if python is None:
@@ -219,20 +220,19 @@ def decode_with(df: DataFrame, codec: Callable[[Column], Column] | Callable[[byt
         params = list(inspect.signature(codec).parameters.values())
         python = not (params and params[0].annotation in (Column, "Column"))
     if not python:
-        return df.withColumn("text", codec(F.col("value")))
+        none = F.col("value").isNotNull() & F.col("text").isNull()
+        return df.withColumn("text", codec(F.col("value"))).withColumn("error", F.when(none, "no text"))
 
-    def _decode(values: pd.Series) -> pd.Series:
-        def one(b):
-            if b is None:
-                return None
+    def decode(values: pd.Series) -> pd.DataFrame:
+        def one(b: bytes | None) -> tuple[str | None, str | None]:
             try:
-                return codec(bytes(b))
-            except Exception:
-                return None
-        return values.map(one)
+                return None if b is None else codec(bytes(b)), None
+            except Exception as e:
+                return None, f"{type(e).__name__}: {e}"
+        return pd.DataFrame([one(b) for b in values], columns=["text", "error"], dtype=object)
 
-    udf = F.pandas_udf(_decode, "string")
-    return df.withColumn("text", udf(F.col("value")))
+    decoded = df.withColumn("_decoded", F.pandas_udf(decode, "text string, error string")(F.col("value")))
+    return decoded.select(*df.columns, "_decoded.*")
 
 
 def python_utf8_replace(b: bytes) -> str:

@@ -377,17 +377,23 @@ def dedupe_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def attempts_per_minute(spark: SparkSession, source: str | DataFrame, out: str, files_per_batch: int = 1,
-                        delay: str = "10 minutes", trigger: str | None = None):
+                        delay: str = "10 minutes", ahead: str = "1 hour", trigger: str | None = None):
     """CSV attempts per label in one-minute windows of their own event time.
 
+    An event dated more than ``ahead`` after its arrival has a wrong date. It would push the watermark there and make
+    all that follows late, so such events go to ``out/quarantine`` before the watermark sees them.
+
     Events without a readable time are skipped. The watermark trails the
     latest event time by ``delay``; a window is written once the watermark
     passes its end, and events older than the watermark are dropped.
     Redelivered copies are dropped within the same watermark.
     """
     raw = csv_attempts(topic_stream(spark, source, files_per_batch))
-    s = raw.select(*RECORD_KEY, "status", "label", parse_utc(F.col("ts"), ISO_OFFSET_OR_NAIVE).alias("event_ts"))
-    s = s.where(F.col("event_ts").isNotNull()).withWatermark("event_ts", delay)
+    events = raw.select(*RECORD_KEY, "timestamp", "status", "label", parse_utc(F.col("ts"), ISO_OFFSET_OR_NAIVE).alias("event_ts"))
+    wrong = F.col("event_ts") > F.col("timestamp") + F.expr(f"interval {ahead}")
+    quarantine = _start(events.where(wrong).drop("status").writeStream.format("parquet").option("path", f"{out}/quarantine"),
+                        f"{out}/checkpoints/quarantine", trigger)
+    s = events.where(F.col("event_ts").isNotNull() & ~wrong).drop("timestamp").withWatermark("event_ts", delay)
     once = s.dropDuplicatesWithinWatermark(list(RECORD_KEY))
     counts = once.where(F.col("status") == "ok").groupBy(F.window("event_ts", "1 minute"), "label").agg(
         F.count(F.lit(1)).alias("attempts"))
@@ -395,7 +401,7 @@ def attempts_per_minute(spark: SparkSession, source: str | DataFrame, out: str,
                          "label", "attempts")
     q = _start(rows.writeStream.outputMode("append").format("parquet").option("path", f"{out}/windows"),
                f"{out}/checkpoints/windows", trigger)
-    return _finish([q], trigger)
+    return _finish([q, quarantine], trigger)
 
 
 def attempts_per_minute_result(spark: SparkSession, out: str) -> DataFrame:

@@ -141,3 +141,7 @@ def test_custom_codec(spark, odd_dir):
     assert T.decode_with(one, T.latin1_codec).first().text == "café"
     assert T.decode_with(one, lambda c: F.decode(c, "ISO-8859-1"), python=False).first().text == "café"
     assert T.decode_with(one, lambda b: b.decode("latin-1").upper(), python=True).first().text == "CAFÉ"
+    broken = T.decode_with(one, lambda b: b.decode("ascii"), python=True).first()
+    assert broken.text is None and broken.error.startswith("UnicodeDecodeError")
+    assert T.decode_with(one.withColumn("value", F.lit(None).cast("binary")), lambda b: b.decode("ascii"), python=True).first()[-2:] == (None, None)
+    assert T.decode_with(one, lambda c: F.lit(None).cast("string"), python=False).first().error == "no text"
