@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +27,18 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+def release_memory() -> None:
+    """Give memory back to the system that the task no longer uses.
+
+    Spark keeps Python workers for later tasks, and freed memory would stay with them beside that of the next job.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim is not None:
+        trim(0)
+
+
 def slices(frames: Iterator[pd.DataFrame], text: str = "text", chars: int = 1_000_000) -> Iterator[pd.DataFrame]:
     """Cut each batch into runs of rows with about ``chars`` characters, so that arrays over them stay small.
 

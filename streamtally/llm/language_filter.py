@@ -14,14 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtally.llm.batches import code_points, mix, run_starts, slices
+from streamtally.llm.batches import code_points, mix, release_memory, run_starts, slices
 
 UNKNOWN = "und"
 WORD_BITS = 62
@@ -35,6 +35,7 @@ class LanguageFilter:
     masks: np.ndarray
     hashes: int
 
+    @cached_property
     def false_positives(self) -> np.ndarray:
         """Chance that a trigram which a language lacks is found in its filter."""
         return np.array([((self.masks[i // WORD_BITS] >> (i % WORD_BITS)) & 1).mean() ** self.hashes
@@ -69,10 +70,11 @@ def _slots(grams: np.ndarray, hashes: int, slots: int) -> np.ndarray:
 
 
 def _count_trigrams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for part in slices(frames, chars=4_000_000):
+    for part in slices(frames, chars=2_000_000):
         for lang, own in part.groupby("lang"):
             grams, n = np.unique(trigrams(own["text"].tolist())[0], return_counts=True)
             yield pd.DataFrame({"lang": lang, "gram": grams, "n": n})
+    release_memory()
 
 
 def fit_language_filter(docs: DataFrame, text: str = "text", lang: str = "lang", slots: int = 1 << 20,
@@ -82,11 +84,15 @@ def fit_language_filter(docs: DataFrame, text: str = "text", lang: str = "lang",
     A language contains a trigram if the trigram is at least ``least_share`` times as frequent there as in
     the language where it is most frequent; stray foreign passages thus don't fill the filters of large
     languages. Without training rows the filter has no languages.
+
+    The filter has ``slots`` slots, or more where a language has so many trigrams that they would fill over a quarter of them.
     """
     rows = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     counts = rows.mapInPandas(_count_trigrams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     counts = counts.checkpoint()
-    totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    by_language = counts.groupBy("lang").agg(F.sum("n").alias("n"), F.count("*").alias("grams")).collect()
+    totals = {r["lang"]: r["n"] for r in by_language}
+    slots = max([slots, *(1 << (4 * hashes * r["grams"]).bit_length() for r in by_language if 4 * hashes * r["grams"] > slots)])
     languages = sorted(totals, key=lambda x: (-totals[x], x))
     words = max(1, -(-len(languages) // WORD_BITS))
     masks = np.zeros((words, slots), dtype=np.int64)
@@ -121,7 +127,7 @@ def identify_languages(docs: DataFrame, model: LanguageFilter, text: str = "text
 
     def predict(texts: list[str]) -> pd.DataFrame:
         model = shared.value
-        wrong = model.false_positives()
+        wrong = model.false_positives
         grams, of = trigrams(texts)
         n = np.bincount(of, minlength=len(texts))
         share = np.zeros((len(model.languages) or 1, len(texts)))
@@ -144,6 +150,8 @@ def identify_languages(docs: DataFrame, model: LanguageFilter, text: str = "text
     @F.pandas_udf("lang_pred string, score double, coverage double")
     def language(column: pd.Series) -> pd.DataFrame:
         parts = [predict(part["text"].tolist()) for part in slices(iter([column.to_frame("text")]))]
+        release_memory()
         return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({"lang_pred": [], "score": [], "coverage": []})
 
-    return docs.withColumn(out, language(F.col(text)))
+    # Else a filter on the language would have it worked out twice.
+    return docs.withColumn(out, language.asNondeterministic()(F.col(text)))

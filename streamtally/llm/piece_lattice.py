@@ -25,7 +25,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.llm.batches import code_points, run_starts, slices
+from streamtally.llm.batches import code_points, release_memory, run_starts, slices
 
 SPACE = "▁"
 #: Letters, other signs and line breaks, the first two with the spaces before them. The raised two counts as a sign, as it has a piece with a full stop.
@@ -220,6 +220,9 @@ def encode(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: str = "t
                 other_ids.append([_joined(known, others) for _, others in best[1:]])
                 scores.append([x for x, _ in best])
             yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids, "n_pieces": [len(x) for x in ids], "other_ids": other_ids, "scores": scores}, index=part.index)
+        del pieces, remembered
+        _pieces.cache_clear()
+        release_memory()
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = docs.schema[doc_id].dataType.simpleString()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.host_rules import host_rates, text_counts
 from streamtally.llm.kneser_ney import _discounts, gram_scores, score_quality, three_grams
+from streamtally.llm.language_filter import fit_language_filter, identify_languages
 from streamtally.llm.one_permutation import fingerprints, likeness
 from streamtally.llm.piece_lattice import Pieces, _combined, encode
 from streamtally.llm.private_spans import find_private_spans
@@ -269,3 +270,16 @@ def test_roles_without_markers_are_recovered(spark):
     assert found["roles"] == ["user", "assistant"] * 2
     assert found["turns"][1] == "number 7 is fine.\nIt is even good."
     assert found["chat"].startswith("<|user|>\nwhat about number 7?\n<|end|>\n<|assistant|>\n")
+
+
+def test_language_filter_grows_with_the_trigrams(spark):
+    # Invented languages: one writes with thousands of signs and would fill a small filter.
+    rng = random.Random(8)
+    signs = [chr(0x4E00 + i) for i in range(3000)]
+    rows = [("".join(rng.choice(signs) for _ in range(400)), "signs") for _ in range(60)]
+    rows += [(" ".join(rng.choice(["kala", "meri", "tuuli", "saari"]) for _ in range(60)), "few") for _ in range(20)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = fit_language_filter(docs, slots=1 << 12)
+    assert max(model.false_positives) < 0.06
+    found = identify_languages(docs, model).where("language.lang_pred != lang").count()
+    assert found == 0
