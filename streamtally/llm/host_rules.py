@@ -13,13 +13,13 @@ from streamtally.llm.batches import slices
 
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 #: Documents that the prior counts for if hosts don't differ beyond chance.
 MOST_WEIGHT = 1e6
 
 
-def text_counts(text: str) -> tuple[int, int, int, int, int]:
-    """Words, their characters, symbols, repeated lines, and words in three-word windows that occur twice or more.
+def text_counts(text: str) -> tuple[int, int, int, int, int, int]:
+    """Words, their characters, symbols, repeated lines, words in three-word windows that occur twice or more, and lines with a word.
 
     Words are runs of anything but the six ASCII spaces. A line counts as repeated if it has a word and
     equals an earlier line.
@@ -35,7 +35,7 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
                 end = i + 3
     lines = [x for x in text.split("\n") if x.strip(SPACES)]
     return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
-            len(lines) - len(set(lines)), repeated)
+            len(lines) - len(set(lines)), repeated, len(lines))
 
 
 def count_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
@@ -75,13 +75,13 @@ def apply_host_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     A document fails outright (``base_failed``) if it has under ``least_words`` words or if over
     ``most_repeated`` of them lie in repeated windows. For its host it also counts as a failure if over
-    ``most_symbols`` of its characters are symbols or over ``most_dup_lines`` lines per word-carrying line
-    repeat. All documents of a host whose shrunk share of failures exceeds ``most_failed`` are dropped.
+    ``most_symbols`` of its characters are symbols or over ``most_dup_lines`` of its lines with a
+    word repeat earlier ones. All documents of a host whose shrunk share of failures exceeds ``most_failed`` are dropped.
     Documents without a host are judged on their own. Repeated rows stay and count each time.
     """
     counts = count_texts(docs, doc_id, text, host)
     base = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    noisy = (F.col("n_symbols") > most_symbols * F.col("word_chars")) | (F.col("n_dup_lines") * 10 > most_dup_lines * F.col("n_words"))
+    noisy = (F.col("n_symbols") > most_symbols * F.col("word_chars")) | (F.col("n_dup_lines") > most_dup_lines * F.col("n_lines"))
     judged = counts.withColumn("base_failed", base).withColumn("failed", F.col("base_failed") | noisy).checkpoint()
     rated = judged.join(host_rates(judged), "host", "left")
     kept = ~F.col("base_failed") & (F.coalesce("fail_rate", F.lit(0.0)) <= most_failed)

@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from streamtally.llm.host_rules import host_rates, text_counts
+from streamtally.llm.host_rules import apply_host_rules, host_rates, text_counts
 from streamtally.llm.kneser_ney import _discounts, gram_scores, score_quality, three_grams
 from streamtally.llm.language_filter import fit_language_filter, identify_languages
 from streamtally.llm.one_permutation import fingerprints, likeness
@@ -205,8 +205,8 @@ def test_likeness_estimates_common_shingles():
 
 
 def test_word_counts():
-    assert text_counts("a b c\na b c\n \n \n#x") == (7, 8, 1, 1, 7 - 1)
-    assert text_counts("") == (0, 0, 0, 0, 0)
+    assert text_counts("a b c\na b c\n \n \n#x") == (7, 8, 1, 1, 7 - 1, 3)
+    assert text_counts("") == (0, 0, 0, 0, 0, 0)
 
 
 def test_small_hosts_lean_towards_all(spark):
@@ -283,3 +283,16 @@ def test_language_filter_grows_with_the_trigrams(spark):
     assert max(model.false_positives) < 0.06
     found = identify_languages(docs, model).where("language.lang_pred != lang").count()
     assert found == 0
+
+
+@pytest.mark.parametrize("words", [3, 20])
+def test_hosts_fail_by_their_share_of_repeated_lines(spark, words):
+    # Invented texts of 50 lines, of which 40 % repeat a notice on one host and 20 % on the other.
+    def text(host, n, repeated):
+        lines = [" ".join(f"{host}{n}w{i}x{j}" for j in range(words)) for i in range(50 - repeated)]
+        return "\n".join(lines + [lines[0]] * repeated)
+
+    rows = [(n, text(host, n, repeated), host) for host, repeated in (("much", 20), ("little", 10)) for n in range(40)]
+    found = apply_host_rules(spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("doc_id", F.xxhash64("text")))
+    kept = {(r.n_dup_lines, r.base_failed, r.kept) for r in found.collect()}
+    assert kept == {(20, False, False), (10, False, True)}
