@@ -7,10 +7,12 @@ measured by their entropy over the host's pages: navigation, notices and other
 furniture repeat, articles don't. Branches whose importance is low are cut from
 every page; a host with few pages hardly moves a node from its prior importance.
 
-The prior comes from what an element calls itself. Menus, forms, adverts or
-comments can differ on every page and still are no content, so what is marked as
-such has no importance, and articles are never cut for want of it. Copies of a
-page count once.
+Menus, forms, adverts or comments can differ on every page and still are no
+content, so elements that say they are such go whatever they hold. The last word
+of a name says what a thing is: a cookie notice is a notice, but a share price is
+a price. Where only another word of the name hints at furniture, importance
+decides. What carries no such hint stays within an article, its fixed headings
+included. Copies of a page count once.
 """
 
 from __future__ import annotations
@@ -48,16 +50,39 @@ FURNITURE_WORDS = set("""ad ads advert adverts advertisement advertising alert b
     cookies disclaimer disqus footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice notices notification pagination
     pager popup promo promoted promotion recommended related replies respond responses search share sharing sidebar signup skip social
     sponsor sponsored subscribe subscription toolbar widget widgets""".split())
+#: Last words of names that only say how a thing is arranged; the word before them tells what it is.
+ARRANGEMENT_WORDS = set("""area articles bar block body bottom box btn button buttons col column container content icons inner item items left link links list
+    outer panel posts right row section slot stories text title top unit wrap wrapper""".split())
+#: Names that start so tell what is elsewhere on the page.
+STATE_WORDS = {"has", "no", "with", "without"}
 CONTENT_TAGS = {"article", "main"}
 #: As many equally frequent texts or layouts give a node full importance, so that a fixed set of headings counts alike on hosts of any size.
 VARIED = 100
 
 
+def names_furniture(names: str) -> bool | None:
+    """Whether one of an element's names calls it furniture; None if a name only hints at it.
+
+    The header of an article is no furniture, so ``header`` is no more than a hint.
+    """
+    hint = False
+    for name in names.split():
+        words = [w.lower() for w in NAMES.findall(name)]
+        if FURNITURE_WORDS.isdisjoint(words) or words[0] in STATE_WORDS:
+            continue
+        while words[-1] in ARRANGEMENT_WORDS:
+            words.pop()
+        if words[-1] in FURNITURE_WORDS and words[-1] != "header":
+            return True
+        hint = True
+    return None if hint else False
+
+
 class Page:
     """The elements of a page in order of their start, and its pieces of text."""
 
     def __init__(self, source: str):
-        #: Of each element: path (hashed labels from the root), label, tag, parent, first text, end of text, furniture, holds an article.
+        #: Of each element: path (hashed labels from the root), label, tag, parent, first text, end of text, furniture, holds an article, stays whatever its importance.
         self.elements: list[list] = []
         #: Texts; None where a block starts or ends.
         self.texts: list[str | None] = []
@@ -107,10 +132,13 @@ class Page:
             label = " ".join([tag, *sorted(words)])
             parent = stack[-1] if stack else -1
             path = xxhash.xxh64_intdigest(label, elements[parent][0] if stack else 0) >> 1
-            furniture = (tag in FURNITURE_TAGS or marks.get("role", "").lower() in FURNITURE_ROLES
-                         or not words.isdisjoint(FURNITURE_WORDS) or bool(m[5] and HIDDEN.search(m[5]))
-                         or tag == "header" and not any(elements[i][2] in CONTENT_TAGS for i in stack))
-            elements.append([path, label, tag, parent, len(texts), 0, furniture and tag not in ("html", "body"), False])
+            named = not words.isdisjoint(FURNITURE_WORDS) and names_furniture(f"{marks.get('class') or ''} {marks.get('id') or ''}")
+            in_article = any(elements[i][2] in CONTENT_TAGS for i in stack)
+            furniture = (tag in FURNITURE_TAGS or marks.get("role", "").lower() in FURNITURE_ROLES or bool(named) or bool(m[5] and HIDDEN.search(m[5]))
+                         or not in_article and (tag == "header" or named is None and "header" in words))
+            # A hint leaves the element and all in it to their importance.
+            stays = tag in CONTENT_TAGS or in_article and named is not None and elements[parent][8]
+            elements.append([path, label, tag, parent, len(texts), 0, furniture and tag not in ("html", "body"), False, stays])
             stack.append(len(elements) - 1)
         close(0)
 
@@ -132,7 +160,7 @@ class Page:
         """The text outside furniture and unimportant nodes, a line for each block."""
         texts = list(self.texts)
         for own in self.elements:
-            if not own[7] and (own[6] or own[0] in unimportant and own[2] not in CONTENT_TAGS):
+            if not own[7] and (own[6] or own[0] in unimportant and not own[8]):
                 texts[own[4]:own[5]] = [None] * (own[5] - own[4])
         blocks, block = [], []
         for text in [*texts, None]:

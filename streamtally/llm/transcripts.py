@@ -8,7 +8,9 @@ likely states, so turns are found even where markers are missing. The turns are
 then written in one canonical form.
 
 The model is counted from labelled transcripts by Spark. It has a number for
-each role, marker and feature; rare markers are counted as one.
+each role, marker and feature; rare markers, such as the names of people, are
+counted as one. A marker is taken off a turn where the counts say that such
+markers open turns rather than stand within them.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from streamtally.llm.batches import slices
 
 #: An optional time, then a name or a heading, then a colon or a bracket; or quote signs.
-MARKER = re.compile(r"\s{0,8}(?:\[[\d:. -]{1,20}\]\s?)?(?:(?:#{1,6}\s?|\*\*|<\|?|\[)?([A-Za-z][\w.-]{0,23})(?:\s?\*\*)?(?::(?:\*\*)?|\|?>|\])(?:\s|$)|(>)\s)")
+MARKER = re.compile(r"\s{0,8}(?:\[[\d:. -]{1,20}\]\s?)?(?:(?:#{1,6}\s?|\*\*|<\|?|\[)?([^\W\d_][\w.'-]*+)(?:\s?\*\*)?(?::(?:\*\*)?|\|?>|\])(?:\s|$)|(>)\s)")
 ONCE = ("start", "next")
 
 
@@ -45,7 +47,7 @@ def _lines(text: str) -> list[tuple[str, bool]]:
 
 @dataclass(frozen=True)
 class TurnModel:
-    """Logarithms of chances; the last marker and the last look stand for all that are not listed."""
+    """Logarithms of chances; the last marker and the last look stand for all that are not listed together."""
 
     roles: list[str]
     follow: np.ndarray
@@ -54,6 +56,11 @@ class TurnModel:
     looks: dict[str, int]
     look: np.ndarray
 
+    def opens_turn(self, marker: str, state: int) -> bool:
+        """Whether a marker at the start of this state's role is more likely than within its turns."""
+        own = self.marker[self.markers.get(marker, len(self.markers))]
+        return bool(own[state - state % 2] > own[state - state % 2 + 1])
+
     def states(self, lines: list[tuple[str, bool]]) -> list[int]:
         """The most likely state of each line: twice the role's number, plus one for later lines of a turn."""
         if not lines or not self.roles:
@@ -75,8 +82,8 @@ class TurnModel:
 def fit_turn_model(transcripts: DataFrame, text: str = "text", turns: str = "turns", most_markers: int = 1000) -> TurnModel:
     """Count the model from transcripts whose ``turns`` (array of role and number of lines with text) are known.
 
-    Transcripts with a null text or null turns are left out. Only the ``most_markers`` most frequent markers
-    are told apart.
+    Transcripts with a null text or null turns are left out. The ``most_markers`` most frequent markers are told
+    apart, and all others count as one.
     """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,14 +105,16 @@ def fit_turn_model(transcripts: DataFrame, text: str = "text", turns: str = "tur
     counts = counts.where("role is not null").groupBy("kind", "role", "place", "value", "other").agg(F.sum("n").alias("n")).checkpoint()
     common = counts.where("kind = 'marker'").groupBy("value").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "value").limit(most_markers)
     markers = {r["value"]: i for i, r in enumerate(common.collect())}
-    known = counts.where("kind != 'marker'").unionByName(counts.join(common.select("value"), "value", "left_semi").where("kind = 'marker'")).collect()
+    told_apart = counts.join(F.broadcast(common.select(F.col("value").alias("_common"))), F.col("value") == F.col("_common"), "left")
+    value = F.when((F.col("kind") != "marker") | F.col("_common").isNotNull(), F.col("value"))
+    known = told_apart.groupBy("kind", "role", "place", value.alias("value"), "other").agg(F.sum("n").alias("n")).collect()
     roles = sorted({r["role"] for r in known})
     looks = {x: i for i, x in enumerate(sorted({r["value"] for r in known if r["kind"] == "look"}))}
     state = {(role, place): 2 * i + j for i, role in enumerate(roles) for j, place in enumerate(ONCE)}
     size = len(state)
     tables = {"follow": np.full((size + 1, size), 0.1), "marker": np.full((len(markers) + 1, size), 0.1), "look": np.full((len(looks) + 1, size), 0.1)}
     for r in known:
-        row = state.get((r["value"], r["other"]), size) if r["kind"] == "follow" else (markers if r["kind"] == "marker" else looks)[r["value"]]
+        row = state.get((r["value"], r["other"]), size) if r["kind"] == "follow" else looks[r["value"]] if r["kind"] == "look" else markers.get(r["value"], len(markers))
         tables[r["kind"]][row, state[r["role"], r["place"]]] += r["n"]
     if size:
         # A later line belongs to the turn that is open.
@@ -138,8 +147,8 @@ def parse_transcripts(transcripts: DataFrame, model: TurnModel, conv_id: str = "
                     if state % 2 == 0 or not turns:
                         roles.append(model.roles[state // 2] if model.roles else "unknown")
                         found = MARKER.match(line)
-                        known = found and (found[1] or found[2]).lower() in model.markers
-                        turns.append([line[found.end():] if known else line])
+                        marked = found and model.roles and model.opens_turn((found[1] or found[2]).lower(), state)
+                        turns.append([line[found.end():] if marked else line])
                     else:
                         turns[-1].append(line)
                 texts = ["\n".join(x).strip() for x in turns]

@@ -21,7 +21,7 @@ from streamtally.llm.private_spans import find_private_spans
 from streamtally.llm.simhash_links import link_fingerprints, simhash
 from streamtally.llm.components import connected_components
 from streamtally.llm.source_mix import allocate, mix_sources
-from streamtally.llm.style_tree import Page, extract_main_text
+from streamtally.llm.style_tree import Page, extract_main_text, node_importance
 from streamtally.llm.transcripts import fit_turn_model, parse_transcripts
 
 FORMS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -252,6 +252,38 @@ def test_copies_of_a_page_leave_its_article(spark):
     assert found[0] == "Summary\nText one" and found[100].endswith("Text same") and found[419].endswith("Text 319")
 
 
+@pytest.mark.parametrize("pages", [20, 60, 200])
+def test_articles_stay_whole_on_hosts_of_any_size(spark, pages):
+    # Pages invented for this test. The fixed note has a name that only hints at what it is, so its repetition decides.
+    page = """<div id="site-header">Site {i}</div><article><div class="entry-header"><h1>Title {i}</h1></div><h2>Summary</h2><p class="share-price">Price {i}</p>
+        <div class="share-hint">Tell your friends</div><div class="post-comments">Reply {i}</div><div class="share-buttons">Send {i}</div></article><p>Made with care</p>"""
+    rows = [(i, "https://site.example/", page.replace("{i}", str(i))) for i in range(pages)]
+    found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    fixed = ("\nTell your friends", "\nMade with care") if pages == 20 else ("", "")
+    assert found == {i: f"Title {i}\nSummary\nPrice {i}{fixed[0]}{fixed[1]}" for i in range(pages)}
+
+
+def test_importance_agrees_with_plain_entropy(spark):
+    # Pages invented for this test: some texts and layouts repeat, and some pages are stored twice.
+    rng = random.Random(5)
+    bodies = [f"<div><p>{rng.choice('abc')}</p>{'<ul><li>x</li></ul>' * rng.randrange(2)}</div><section>{rng.randrange(40)}</section>" for _ in range(80)]
+    rows = [(f"h{i % 2}", x) for i, x in enumerate(bodies)] + [("h0", bodies[0])] * 3
+    seen = {}
+    for host, body in set(rows):
+        for node, kind, value in Page(body).signs():
+            seen.setdefault((host, node), {}).setdefault(kind, Counter())[value] += 1
+    plain = {}
+    for node, kinds in seen.items():
+        shares = []
+        for values in kinds.values():
+            n = sum(values.values())
+            shares.append(-sum(v / n * math.log(v / n) for v in values.values()) / math.log(min(n, 100)) if n > 1 else 1)
+        n = max(sum(v.values()) for v in kinds.values())
+        plain[node] = (max(shares) * n + 10) / (n + 10)
+    found = {(r["host"], r["node"]): r["importance"] for r in node_importance(spark.createDataFrame(rows, "host string, html string")).collect()}
+    assert found == pytest.approx(plain)
+
+
 def test_embedded_elements_end():
     text = lambda source: Page(source).main_text(set())
     assert text('<article><p>one <svg class="i"/> two</p><p>three</p></article>') == "one two\nthree"
@@ -272,6 +304,17 @@ def test_roles_without_markers_are_recovered(spark):
     assert found["chat"].startswith("<|user|>\nwhat about number 7?\n<|end|>\n<|assistant|>\n")
 
 
+def test_any_number_of_speaker_names(spark):
+    # Chat turns invented for this test: every speaker has an own name, some of them long, and answers hold labels that open no turn.
+    name = lambda i: f"Speaker{i}" + "x" * (i % 40)
+    rows = [(i, f"{name(i)}: what about {i}?\nBot: number {i} is fine.\nHint{i}: it is even good.", [("user", 1), ("assistant", 2)]) for i in range(1500)]
+    known = spark.createDataFrame(rows, "conv_id long, text string, turns array<struct<role string, lines int>>")
+    model = fit_turn_model(known.where("conv_id % 5 != 0"), most_markers=10)
+    found = parse_transcripts(known, model).where("conv_id % 5 = 0").collect()
+    assert len(found) == 300 and len(model.markers) == 10
+    assert all(r["turns"] == [f"what about {r['conv_id']}?", f"number {r['conv_id']} is fine.\nHint{r['conv_id']}: it is even good."] for r in found)
+
+
 def test_language_filter_grows_with_the_trigrams(spark):
     # Invented languages: one writes with thousands of signs and would fill a small filter.
     rng = random.Random(8)
