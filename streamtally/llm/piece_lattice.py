@@ -9,14 +9,17 @@ No piece mixes letters with other characters, but for spaces in front, so a
 text's lattice falls apart into that of its words and the signs between them.
 The different words of many texts are searched side by side, and remembered for
 the texts that follow.
+
+The scores are logarithms of chances. A byte-pair model has none, only the order
+in which its pieces were merged. By Zipf's law their chances fall with that rank.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import nsmallest
+from math import log
 from operator import itemgetter
 
 import numpy as np
@@ -30,6 +33,8 @@ from streamtally.llm.batches import code_points, release_memory, run_starts, sli
 SPACE = "▁"
 #: Letters, other signs and line breaks, the first two with the spaces before them. The raised two counts as a sign, as it has a piece with a full stop.
 WORDS = re.compile(r" *[^\W\d_²]+| *(?:[^\w \n]|[\d_²])+| +|\n")
+#: The chance of a merged piece is taken as 1 / (its rank + this).
+RANK_OFFSET = 200
 #: A worker forgets its words when it knows more than this.
 CACHED_WORDS = 150_000
 #: Words are searched side by side while their lattices have no more positions than this.
@@ -39,13 +44,26 @@ POSITIONS = 100_000
 Found = tuple[tuple[bytes, ...], tuple[float, ...]]
 
 
+def chances(scores: dict[str, float]) -> dict[str, float]:
+    """Logarithms of the pieces' chances, from a model's scores.
+
+    Scores that are whole numbers are merge ranks. Single characters come after all merges, so they are ranked
+    among themselves.
+    """
+    if any(x % 1 for x in scores.values()):
+        return scores
+    ranked = sorted(scores, key=scores.get, reverse=True)
+    kinds = [x for x in ranked if len(x) == 1], [x for x in ranked if len(x) > 1]
+    return {x: -log(i + RANK_OFFSET) for kind in kinds for i, x in enumerate(kind)}
+
+
 class Pieces:
     """The vocabulary of a model: ids and scores by text, with plain spaces, and one id for each byte."""
 
     def __init__(self, model: bytes):
         own = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.text: dict[int, bytes] = {}
-        self.known: dict[str, tuple[int, float]] = {}
+        ids: dict[str, int] = {}
         self.byte = [0] * 256
         for i in range(own.get_piece_size()):
             piece = own.id_to_piece(i)
@@ -54,8 +72,10 @@ class Pieces:
                 self.text[i] = bytes([int(piece[3:5], 16)])
             elif not (own.is_control(i) or own.is_unknown(i) or own.is_unused(i)):
                 piece = piece.replace(SPACE, " ")
-                self.known[piece] = (i, own.get_score(i))
+                ids[piece] = i
                 self.text[i] = piece.encode()
+        scores = chances({x: own.get_score(i) for x, i in ids.items()})
+        self.known = {x: (i, scores[x]) for x, i in ids.items()}
         if not all(map(WORDS.fullmatch, self.known)):
             raise ValueError("the model has pieces that reach over the end of a word")
         # The pieces as a tree: a node for all that some piece starts with, found by its parent's number and its last character.
@@ -84,12 +104,10 @@ class Pieces:
 
     def _lattice(self, words: list[str], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Score and id of the piece by start, length less one and word. A character's bytes have the id -1 - character."""
-        own = np.full((sizes.max(), self.longest, len(words)), -np.inf)
-        ids = np.zeros(own.shape, dtype=np.int32)
         chars = code_points(words).astype(np.int64)
         word = np.repeat(np.arange(len(words)), sizes)
         start = np.arange(len(chars)) - run_starts(sizes)[word]
-        at, node = np.arange(len(chars)), np.zeros(len(chars), dtype=np.int64)
+        at, node, fits = np.arange(len(chars)), np.zeros(len(chars), dtype=np.int64), []
         for length in range(self.longest):
             inside = start[at] + length < sizes[word[at]]
             at, node = at[inside], node[inside]
@@ -97,6 +115,13 @@ class Pieces:
             place = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
             known = self.steps[place] == step
             at, node = at[known], self.to[place[known]]
+            if not len(at):
+                break
+            fits.append((at, node))
+        # No wider than the longest piece that fits.
+        own = np.full((sizes.max(), max(len(fits), 1), len(words)), -np.inf)
+        ids = np.zeros(own.shape, dtype=np.int32)
+        for length, (at, node) in enumerate(fits):
             own[start[at], length, word[at]] = self.node_score[node]
             ids[start[at], length, word[at]] = self.node_id[node]
         lone = np.flatnonzero(own[start, 0, word] == -np.inf)
@@ -203,10 +228,10 @@ def encode(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: str = "t
     ``model`` is the content of a SentencePiece model file. As such models ask, the text gets one space in
     front. A null or empty text has no ids and no scores.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(Pieces(model))
 
     def segment(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces, remembered = _pieces(shared.value), {}
+        pieces, remembered = shared.value, {}
         for part in slices(frames):
             texts = [WORDS.findall(" " + t) if t else [] for t in part["text"]]
             if len(remembered) > CACHED_WORDS:
@@ -220,8 +245,7 @@ def encode(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: str = "t
                 other_ids.append([_joined(known, others) for _, others in best[1:]])
                 scores.append([x for x, _ in best])
             yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids, "n_pieces": [len(x) for x in ids], "other_ids": other_ids, "scores": scores}, index=part.index)
-        del pieces, remembered
-        _pieces.cache_clear()
+        del remembered
         release_memory()
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -229,18 +253,13 @@ def encode(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: str = "t
     return rows.mapInPandas(segment, f"doc_id {kind}, ids array<int>, n_pieces long, other_ids array<array<int>>, scores array<double>")
 
 
-@lru_cache(maxsize=2)
-def _pieces(model: bytes) -> Pieces:
-    return Pieces(model)
-
-
 def decode(encoded: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:
     """The rows of ``encoded`` with the text of their ``ids`` as ``decoded``; no ids give an empty text."""
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    shared = encoded.sparkSession.sparkContext.broadcast(Pieces(model).text)
 
     @F.pandas_udf("string")
     def texts(column: pd.Series) -> pd.Series:
-        known = _pieces(shared.value).text
+        known = shared.value
         return pd.Series([b"".join(map(known.__getitem__, x.tolist() if x is not None else ())).decode("utf-8", "surrogatepass")[1:] for x in column])
 
     return encoded.withColumn("decoded", texts(F.col(ids)))

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from streamtally.llm.host_rules import apply_host_rules, host_rates, text_counts
 from streamtally.llm.kneser_ney import _discounts, gram_scores, score_quality, three_grams
 from streamtally.llm.language_filter import fit_language_filter, identify_languages
 from streamtally.llm.one_permutation import fingerprints, likeness
-from streamtally.llm.piece_lattice import Pieces, _combined, encode
+from streamtally.llm.piece_lattice import Pieces, _combined, chances, encode
 from streamtally.llm.private_spans import find_private_spans
 from streamtally.llm.simhash_links import link_fingerprints, simhash
 from streamtally.llm.components import connected_components
@@ -132,6 +133,16 @@ def test_n_best_agrees_with_all_segmentations():
     assert [sum(x[dict(others).get(i, 0)] for i, x in enumerate(lists)) for _, others in found] == pytest.approx(sums)
 
 
+def test_common_words_are_cut_as_the_library_cuts_them():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    text = "the people of this town have always known that their small station was built before the railway came and nobody could explain why"
+    found = Pieces(model).n_best([" " + x for x in text.split()], 1)
+    own = sentencepiece.SentencePieceProcessor(model_proto=model)
+    assert [np.frombuffer(found[" " + x][0][0], dtype=np.int32).tolist() for x in text.split()] == own.encode(text.split())
+    assert chances({"a": -1.5, "ab": -2.0}) == {"a": -1.5, "ab": -2.0}
+
+
 def test_all_segmentations_are_returned(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         model = f.read()
