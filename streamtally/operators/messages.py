@@ -156,6 +156,21 @@ def chat_messages(df: DataFrame) -> DataFrame:
     return _drop_work(d)
 
 
+def message_texts(df: DataFrame) -> DataFrame:
+    """The ``message`` of every strict JSON object where it is a string, else null, whoever the author is."""
+    d = _objects(df, ["message"])
+    return _drop_work(d.withColumn("message", J.as_string(F.col("_f_message"))))
+
+
+def message_fields(df: DataFrame) -> DataFrame:
+    """``fields``: the name and JSON type of each top-level field of a message, by name; null unless it is one strict JSON object."""
+    d = J.with_object(_text(df), "_text", "_obj")
+    d = d.withColumn("_entries", F.map_entries(F.variant_get("_obj", "$", "map<string,variant>")))
+    fields = F.transform("_entries", lambda e: F.struct(e["key"].alias("field"), J.kind_of(e["value"], F.schema_of_variant(e["value"])).alias("type")))
+    number = lambda f: F.struct(f["field"].alias("field"), F.when(f["type"] == "integer", "number").otherwise(f["type"]).alias("type"))
+    return _drop_work(d.withColumn("fields", F.array_sort(F.transform(fields, number))))
+
+
 # ----------------------------------------------------------- smoker readings
 
 def smoker_readings(df: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def _null_safe_keys(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[s
     keys: list[str] = []
     types = {f.name: f.dataType for f in df.schema.fields}
     for i, c in enumerate(by):
-        zero = F.lit("") if isinstance(types[c], T.StringType) else F.lit(0).cast(types[c])
+        zero = F.lit({T.StringType: "", T.DateType: "1970-01-01"}.get(type(types[c]), 0)).cast(types[c])
         df = df.withColumn(f"_kn{i}", F.col(c).isNull()).withColumn(f"_kv{i}", F.coalesce(F.col(c), zero))
         keys += [f"_kn{i}", f"_kv{i}"]
     return df, keys

@@ -12,11 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.codecs import encode_csv, encode_json, python_bool_text
+from streamtally.functions.csv_fields import ATTEMPT_FIELDS
+from streamtally.functions.text import py_strip
 from streamtally.functions.timefmt import iso_seconds_utc
+from streamtally.operators.messages import csv_attempts
 from streamtally.operators.rules import first_rule_per_key, validate
 from streamtally.plans.draws import read_draws, read_rules, with_sequence
 from streamtally.session import configure, new_run_dir
-from streamtally.sources.sinks import write_table
+from streamtally.sources.sinks import write_and_read, write_table
+from streamtally.sources.topics import RECORD_KEY, once_per_record, read_topic
 from streamtally.streaming.replay import number_rows, write_ordered_ranges
 
 ATTEMPT_EVENT = "evolution_attempt"
@@ -145,3 +149,29 @@ def replay_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None =
          .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     return spark.read.parquet(f"{out}/delivered").select(*REPLAY_COLUMNS)
+
+
+def converted_message(lines: DataFrame) -> Column:
+    """The JSON form of a CSV attempt line: only the fields that the line has, with a success flag in any case."""
+    stripped = py_strip("event_id")
+    number = F.when(stripped.rlike(r"^-?[0-9]{1,18}\z"), stripped.cast("long"))
+    fields = {x: F.col(x) for x in ATTEMPT_FIELDS} | {"is_valid": F.col("success"), "event_id": F.when(number.isNull(), F.col("event_id"))}
+    # An event id is a number or a text; the one that it isn't is null and leaves no key.
+    return F.encode(F.to_json(F.struct(*[c.alias(x) for x, c in fields.items()], number.alias("event_id"))), "UTF-8")
+
+
+def attempts_csv_to_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Convert the stored CSV attempts to JSON messages, so that the JSON consumer can count them too.
+
+    Partition, offset and time stay. Writes the messages as a topic folder and a quarantine of the lines that can't be split.
+    """
+    configure(spark)
+    out = out_dir or new_run_dir(spark, "attempts_csv_to_json")
+    lines = csv_attempts(read_topic(spark, tables_dir, "evo_csv_topic"))
+    rejected = F.when(F.col("status") != "ok", F.col("value")).alias("rejected")
+    lines = write_and_read(spark, once_per_record(lines.select(*RECORD_KEY, "timestamp", "status", "success", *ATTEMPT_FIELDS, rejected)), f"{out}/lines")
+    write_table(lines.where("status != 'ok'").select("partition", "offset", F.col("status").alias("reason"), F.col("rejected").alias("value")), f"{out}/quarantine")
+    messages = lines.where("status = 'ok'").select(
+        F.lit(None).cast("binary").alias("key"), converted_message(lines).alias("value"), F.lit("evo_attempts_json").alias("topic"),
+        "partition", "offset", "timestamp", F.lit(0).alias("timestampType"))
+    return write_and_read(spark, messages, f"{out}/topic").select("partition", "offset", "timestamp", "value")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from streamtally.functions import csv_fields as C
 from streamtally.functions.text import is_blank
 from streamtally.functions.timefmt import utc_day, utc_floor
-from streamtally.operators.messages import chat_messages, json_attempt_reason, smoker_readings
+from streamtally.operators.messages import chat_messages, json_attempt_reason, message_fields, smoker_readings
+from streamtally.operators.ordered import running_totals
 from streamtally.session import configure, new_run_dir
 from streamtally.sources.sinks import write_and_read, write_table
 from streamtally.sources.topics import (
@@ -112,6 +113,57 @@ def consumer_lag_report(spark: SparkSession, tables_dir: str, stretch: int = 100
         (F.col("highest_offset") + 1 - F.col("start")).alias("lag"), "oldest_unread_ts")
 
 
+def consumer_read_delay(spark: SparkSession, tables_dir: str, stretch: int = 100_000, out_dir: str | None = None) -> DataFrame:
+    """How long the records of each topic and day waited until each consumer group had read them.
+
+    A record is read at the earliest commit beyond its offset. Percentiles are exact: equal delays are counted first.
+    """
+    configure(spark)
+    place, day = ["group_id", "topic", "partition"], ["group_id", "topic", "day"]
+    records = once_per_record(read_topics(spark, tables_dir).select(*RECORD_KEY, "timestamp"))
+    commits = spark.read.parquet(table_path(tables_dir, "consumer_commits"))
+    marks = commits.where("next_offset is not null").select(*place, (F.col("next_offset") - 1).alias("offset"), "committed_at")
+    both = commits.select("group_id", "topic").distinct().join(records, "topic").unionByName(marks, allowMissingColumns=True)
+    # From the last offset back to the first, so that all commits beyond a record come before it.
+    read = running_totals(both, place, [-F.col("offset"), F.col("timestamp").isNotNull()], [-F.floor(F.col("offset") / stretch)],
+                          {"read_at": ("min", "committed_at")}).where("timestamp is not null")
+    micros = F.unix_micros("read_at") - F.unix_micros("timestamp")
+    delays = read.groupBy("group_id", "topic", utc_day(F.col("timestamp")).alias("day"), micros.alias("delay")).agg(F.count(F.lit(1)).alias("n"))
+    delays = write_and_read(spark, delays, (out_dir or new_run_dir(spark, "consumer_read_delay")) + "/delays")
+    sums = delays.groupBy(*day).agg(F.sum("n").alias("records"), F.sum(F.when(F.col("delay").isNull(), F.col("n")).otherwise(0)).alias("unread"),
+                                    (F.max("delay") / 1e6).alias("max_delay_s"))
+    upto = running_totals(delays.where("delay is not null"), day, ["delay"], [F.floor(F.col("delay") / 1_000_000)], {"upto": ("sum", "n")})
+    p95 = upto.join(sums, day).where("upto * 100 >= (records - unread) * 95").groupBy(*day).agg((F.min("delay") / 1e6).alias("p95_delay_s"))
+    return sums.join(p95, day, "left").select(*day, "records", "unread", "p95_delay_s", "max_delay_s")
+
+
+def json_message_fields(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which fields and value types the messages of the JSON topics have, how many messages, and from when to when.
+
+    Messages are counted by their set of fields and types first; all that follows works on these few shapes. The type
+    ``missing`` is for messages without a field that others of the topic have.
+    """
+    configure(spark)
+    rows = message_fields(read_topics(spark, tables_dir, ("evo_json_topic", "chat_topic", "smoker_topic"))).select(*RECORD_KEY, "timestamp", "fields")
+    shapes = once_per_record(rows).where("fields is not null").groupBy("topic", "fields").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
+    # The shapes of a topic by their first and by their last message.
+    orders = {"first": F.col("first_ts").asc(), "last": F.col("last_ts").desc()}
+    numbers = {f"{k}_no": F.row_number().over(Window.partitionBy("topic").orderBy(o, "fields")) for k, o in orders.items()}
+    shapes = write_and_read(spark, shapes.withColumns(numbers), (out_dir or new_run_dir(spark, "json_message_fields")) + "/shapes")
+    seen = shapes.select("*", F.explode("fields").alias("f")).select("*", "f.*")
+    present = seen.groupBy("topic", "field", "type").agg(F.sum("messages").alias("messages"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    # Where the numbers of a field's shapes first leave a gap stands the first shape without the field.
+    place = {f"{k}_place": F.row_number().over(Window.partitionBy("topic", "field").orderBy(f"{k}_no")) for k in orders}
+    gaps = [(F.count_if(F.col(f"{k}_no") == F.col(f"{k}_place")) + 1).alias(f"{k}_no") for k in orders]
+    lacking = seen.withColumns(place).groupBy("topic", "field").agg(F.sum("messages").alias("having"), *gaps)
+    lacking = lacking.join(shapes.groupBy("topic").agg(F.sum("messages").alias("all")), "topic").where(F.col("having") < F.col("all"))
+    for k in orders:
+        lacking = lacking.join(shapes.select("topic", f"{k}_no", f"{k}_ts"), ["topic", f"{k}_no"])
+    missing = lacking.select("topic", "field", F.lit("missing").alias("type"), (F.col("all") - F.col("having")).alias("messages"), "first_ts", "last_ts")
+    return present.unionByName(missing)
+
+
 def redelivered_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records present more than once in the dumps, with their number of copies."""
     t = read_topics(spark, tables_dir)
