@@ -13,6 +13,7 @@ from streamtally.plans.draws import read_draws, read_rules, with_sequence
 from streamtally.session import configure, new_run_dir
 from streamtally.sources.topics import read_topic
 from streamtally.streaming import jobs as J
+from streamtally.streaming import silence
 from streamtally.streaming.replay import stage_topic, write_ordered_ranges
 
 STAGE_RANGES = 4
@@ -116,3 +117,11 @@ def leaderboard_report_log(spark: SparkSession, tables_dir: str) -> DataFrame:
         J.report_log(spark, source, out, kind, files, trigger=None)
         logs.append(J.report_log_result(spark, out))
     return logs[0].unionByName(logs[1])
+
+
+def smoker_silence_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each smoker stopped sending for more than ten minutes, and when it came back."""
+    out = new_run_dir(spark, "smoker_silence_alerts")
+    source, files = _staged(spark, tables_dir, "smoker_topic", out, by_arrival=True)
+    silence.silence_alerts(spark, source, out, files)
+    return silence.silences_so_far(spark, out).withColumnRenamed("device", "smoker")
