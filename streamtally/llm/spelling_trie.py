@@ -83,15 +83,11 @@ def search_trie(filed: np.ndarray, asked: np.ndarray, filed_ends: np.ndarray, as
     while nodes:
         low, high, level, words, surplus, deficit = nodes.pop()
         if high - low <= LEAF or level == len(filed):
-            over = np.zeros((high - low, len(words)), dtype=np.int8)
-            under = over.copy()
-            for here, own in zip(filed[level:, low:high], asked[level:]):
-                more = here[:, None] - own[words]
-                over += np.minimum(np.maximum(more, 0), 2)
-                under += np.minimum(np.maximum(-more, 0), 2)
-            ends = (filed_ends[:, low:high, None] == asked_ends[:, None, words]).any(axis=0)
-            row, word = np.nonzero((over <= surplus) & (under <= deficit) & ends)
-            pairs.append((row + low, words[word]))
+            # Few words share an end, so only those are compared on the levels below.
+            row, word = np.nonzero((filed_ends[0, low:high, None] == asked_ends[0, words]) | (filed_ends[1, low:high, None] == asked_ends[1, words]))
+            more = filed[level:, row + low] - asked[level:, words[word]]
+            fits = (np.maximum(more, 0).sum(axis=0) <= surplus[word]) & (np.maximum(-more, 0).sum(axis=0) <= deficit[word])
+            pairs.append((row[fits] + low, words[word[fits]]))
             continue
         counts, own = filed[level, low:high], asked[level, words]
         edges = [0, *(np.flatnonzero(np.diff(counts)) + 1).tolist(), high - low]
