@@ -53,6 +53,14 @@ def test_links_join_all_near_fingerprints(spark, distance):
     assert {r["node"]: r["root"] for r in connected_components(links).collect()} == expected
 
 
+def test_neighbours_of_fingerprints_are_not_broadcast(spark):
+    """There are dozens of times as many as fingerprints, so they must not pass through the driver."""
+    links = link_fingerprints(spark.createDataFrame([(x,) for x in (0, 1, 3, 1 << 40)], "fingerprint long"))
+    assert {frozenset(r) for r in links.collect()} >= {frozenset((0, 1)), frozenset((1, 3))}
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_simhash_is_the_majority_of_shingle_bits(spark):
     texts = ["One two three FOUR two three", "a b", "", "Ünder x y\tz\x1cq w", "w " * 700 + "a b c d"]
 
