@@ -119,22 +119,27 @@ def consumer_read_delay(spark: SparkSession, tables_dir: str, stretch: int = 100
     A record is read at the earliest commit beyond its offset. Percentiles are exact: equal delays are counted first.
     """
     configure(spark)
-    place, day = ["group_id", "topic", "partition"], ["group_id", "topic", "day"]
+    out = out_dir or new_run_dir(spark, "consumer_read_delay")
     records = once_per_record(read_topics(spark, tables_dir).select(*RECORD_KEY, "timestamp"))
     commits = spark.read.parquet(table_path(tables_dir, "consumer_commits"))
-    marks = commits.where("next_offset is not null").select(*place, (F.col("next_offset") - 1).alias("offset"), "committed_at")
-    both = commits.select("group_id", "topic").distinct().join(records, "topic").unionByName(marks, allowMissingColumns=True)
+    # A number stands for a group and its topic, as every record is sorted once for each group.
+    readers = commits.select("group_id", "topic").distinct().withColumn("reader", F.monotonically_increasing_id())
+    readers = F.broadcast(write_and_read(spark, readers, f"{out}/readers"))
+    marks = commits.where("next_offset is not null").join(readers, ["group_id", "topic"]).select(
+        "reader", "partition", (F.col("next_offset") - 1).alias("offset"), "committed_at")
+    both = records.join(readers, "topic").select("reader", "partition", "offset", "timestamp").unionByName(marks, allowMissingColumns=True)
     # From the last offset back to the first, so that all commits beyond a record come before it.
-    read = running_totals(both, place, [-F.col("offset"), F.col("timestamp").isNotNull()], [-F.floor(F.col("offset") / stretch)],
+    read = running_totals(both, ["reader", "partition"], [-F.col("offset"), F.col("timestamp").isNotNull()], [-F.floor(F.col("offset") / stretch)],
                           {"read_at": ("min", "committed_at")}).where("timestamp is not null")
     micros = F.unix_micros("read_at") - F.unix_micros("timestamp")
-    delays = read.groupBy("group_id", "topic", utc_day(F.col("timestamp")).alias("day"), micros.alias("delay")).agg(F.count(F.lit(1)).alias("n"))
-    delays = write_and_read(spark, delays, (out_dir or new_run_dir(spark, "consumer_read_delay")) + "/delays")
+    day = ["reader", "day"]
+    delays = read.groupBy("reader", utc_day(F.col("timestamp")).alias("day"), micros.alias("delay")).agg(F.count(F.lit(1)).alias("n"))
+    delays = write_and_read(spark, delays, f"{out}/delays")
     sums = delays.groupBy(*day).agg(F.sum("n").alias("records"), F.sum(F.when(F.col("delay").isNull(), F.col("n")).otherwise(0)).alias("unread"),
                                     (F.max("delay") / 1e6).alias("max_delay_s"))
     upto = running_totals(delays.where("delay is not null"), day, ["delay"], [F.floor(F.col("delay") / 1_000_000)], {"upto": ("sum", "n")})
     p95 = upto.join(sums, day).where("upto * 100 >= (records - unread) * 95").groupBy(*day).agg((F.min("delay") / 1e6).alias("p95_delay_s"))
-    return sums.join(p95, day, "left").select(*day, "records", "unread", "p95_delay_s", "max_delay_s")
+    return sums.join(p95, day, "left").join(readers, "reader").select("group_id", "topic", "day", "records", "unread", "p95_delay_s", "max_delay_s")
 
 
 def json_message_fields(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -111,3 +111,9 @@ def test_converted_attempts(spark, odd_dir, scratch):
     board = {(r.label, r.attempts, r.successes, r.rank) for r in attempts.json_board(spark, scratch).collect()}
     named = B.board([a for a in B.csv_attempts(odd_dir) if a["fields"][0] == "evolution_attempt"])
     assert board == {(r["label"], r["attempts"], r["successes"], r["rank"]) for r in named}
+
+
+def test_read_delay_sorts_numbers_only(spark, odd_dir, scratch):
+    """Every record is sorted once for each group, so names of groups and topics must stay out of the rows."""
+    topics.consumer_read_delay(spark, odd_dir, out_dir=scratch)
+    assert not [f.name for f in spark.read.parquet(f"{scratch}/delays").schema if f.dataType.typeName() == "string"]
