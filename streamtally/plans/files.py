@@ -24,12 +24,16 @@ def rules_file_load(spark: SparkSession, paths: str | Sequence[str], out_dir: st
     return write_and_read(spark, rules, f"{out_dir}/rules")
 
 
-def topic_envelope(messages: DataFrame, topic: str, key: str | None, partitions: int, order: Sequence[str]) -> DataFrame:
-    """Messages in the Kafka source layout, spread over ``partitions`` by key, offsets gap-free per partition."""
+def topic_envelope(messages: DataFrame, topic: str, key: str | None, partitions: int, order: Sequence[str],
+                   stretch: int = 100_000) -> DataFrame:
+    """Messages in the Kafka source layout, spread over ``partitions`` by key, offsets gap-free per partition.
+
+    Offsets follow ``order``. Its last column is a number; a task numbers ``stretch`` values of it in one file at a time.
+    """
     k = F.col(key) if key else F.lit(None).cast("string")
     part = F.pmod(F.xxhash64(k), F.lit(partitions)).cast("int") if key else F.lit(0)
     d = messages.withColumn("partition", part)
-    d = dense_sequence(d, ["partition"], list(order), [F.floor(F.col(order[-1]) / F.lit(1_000_000))], "offset")
+    d = dense_sequence(d, ["partition"], list(order), [*map(F.col, order[:-1]), F.floor(F.col(order[-1]) / F.lit(stretch))], "offset")
     return d.select(F.encode(k, "UTF-8").alias("key"), "value", F.lit(topic).alias("topic"), "partition",
                     "offset", F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
 

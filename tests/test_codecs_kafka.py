@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions import csv_fields as C
 from streamtally.functions.codecs import encode_csv, encode_json
+from streamtally.plans.files import topic_envelope
 from streamtally.sources import kafka as K
 
 # made-up records for the test, with quoting hazards
@@ -52,3 +53,9 @@ def test_kafka_records(spark):
     assert [(r.key, bytes(r.value)) for r in rec] == [(bytearray(b"k1"), b"v1"), (None, b"v2")]
     custom = K.to_kafka_records(df, F.col("v"), encode=lambda c: F.encode(F.upper(c), "UTF-8")).collect()
     assert [bytes(r.value) for r in custom] == [b"V1", b"V2"]
+
+
+def test_published_offsets_follow_files_longer_than_a_stretch(spark):
+    rows = [(file, i, f"{file}{i}".encode()) for file in "ab" for i in range(5)]
+    topic = topic_envelope(spark.createDataFrame(rows, "file string, element long, value binary"), "t", None, 1, ["file", "element"], stretch=2)
+    assert [bytes(r.value) for r in topic.orderBy("offset").collect()] == [value for _, _, value in rows]
