@@ -23,6 +23,8 @@ from streamtally.operators.ordered import dense_sequence, with_halo
 from streamtally.operators.stalls import rolling_range, series_buckets, stall_flag
 from streamtally.plans.attempts import counted_json
 from streamtally.plans.readings import BUCKET, THRESHOLD, WINDOW, kept
+from streamtally.session import new_run_dir
+from streamtally.sources.sinks import write_and_read
 
 
 def held_out(*cols: str) -> Column:
@@ -103,16 +105,18 @@ def split_series(features: DataFrame, reach: int, bucket_size: int = BUCKET) ->
     return placed.where(F.col("test") | inside).drop("_n", "_block")
 
 
-def stall_onset_model(spark: SparkSession, tables_dir: str, horizon: int = 10) -> DataFrame:
+def stall_onset_model(spark: SparkSession, tables_dir: str, horizon: int = 10, out_dir: str | None = None) -> DataFrame:
     """Predict from a smoker's recent readings whether a stall alert follows within ``horizon`` readings.
 
     Gradient-boosted trees over the window features (a plateau is a small,
     non-linear range signal); trees are grown from distributed histograms.
+    The features are stored first, as training reads them several times.
 
     Returns the held-out readings with the predicted probability and the true outcome.
     """
     f = split_series(stall_onset_features(kept(spark, tables_dir), horizon), horizon + WINDOW)
     f = f.withColumns({"log_span": F.log1p(F.col("span") * 10), "log_prev_span": F.log1p(F.col("prev_span") * 10)})
+    f = write_and_read(spark, f, (out_dir or new_run_dir(spark, "stall_onset_model")) + "/features")
     feats = ["temperature", "window_count", "log_span", "log_prev_span"]
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
     gbt = GBTClassifier(featuresCol="features", labelCol="label_y", maxIter=30, maxDepth=4, seed=7)

@@ -19,6 +19,19 @@ def test_stall_onset_model_beats_chance(spark, odd_dir):
     assert M.auc(scored, "stall_follows") > 0.7
 
 
+def test_stall_onset_model_trains_on_stored_features(spark, scratch):
+    """Training reads its rows many times; the topic must not be decoded each time."""
+    # made-up readings: the temperature stands still now and then
+    value = F.to_json(F.struct(F.lit("2026-03-02T00:00:00").alias("timestamp"), F.expr("id + if(id % 40 < 20, id % 7, -(id % 40))").cast("double").alias("temperature")))
+    rows = spark.range(1500).select(
+        F.encode(F.lit("s1"), "UTF-8").alias("key"), F.encode(value, "UTF-8").alias("value"), F.lit("smoker_readings").alias("topic"), F.lit(0).alias("partition"),
+        F.col("id").alias("offset"), F.timestamp_seconds("id").alias("timestamp"), F.lit(0).alias("timestampType"))
+    rows.write.parquet(f"{scratch}/smoker_topic.parquet")
+    scored = M.stall_onset_model(spark, scratch, out_dir=f"{scratch}/out")
+    assert scored.count() > 100
+    assert all(f"{scratch}/out/features/" in f for f in scored.inputFiles())
+
+
 def test_stall_onset_target(spark, odd_dir):
     rows = B.kept_readings(odd_dir)
     want = {}
