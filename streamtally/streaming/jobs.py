@@ -391,10 +391,12 @@ def attempts_per_minute(spark: SparkSession, source: str | DataFrame, out: str,
     raw = csv_attempts(topic_stream(spark, source, files_per_batch))
     events = raw.select(*RECORD_KEY, "timestamp", "status", "label", parse_utc(F.col("ts"), ISO_OFFSET_OR_NAIVE).alias("event_ts"))
     wrong = F.col("event_ts") > F.col("timestamp") + F.expr(f"interval {ahead}")
-    quarantine = _start(events.where(wrong).drop("status").writeStream.format("parquet").option("path", f"{out}/quarantine"),
+    # Filters on the event time stay above a watermark. Below it they would repeat the whole decoding each time they name a column.
+    dated = events.withWatermark("event_ts", delay)
+    quarantine = _start(dated.where(wrong).drop("status").writeStream.format("parquet").option("path", f"{out}/quarantine"),
                         f"{out}/checkpoints/quarantine", trigger)
-    s = events.where(F.col("event_ts").isNotNull() & ~wrong).drop("timestamp").withWatermark("event_ts", delay)
-    once = s.dropDuplicatesWithinWatermark(list(RECORD_KEY))
+    right = events.withColumn("event_ts", F.when(~wrong, F.col("event_ts"))).drop("timestamp").withWatermark("event_ts", delay)
+    once = right.where(F.col("event_ts").isNotNull()).dropDuplicatesWithinWatermark(list(RECORD_KEY))
     counts = once.where(F.col("status") == "ok").groupBy(F.window("event_ts", "1 minute"), "label").agg(
         F.count(F.lit(1)).alias("attempts"))
     rows = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),

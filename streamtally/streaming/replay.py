@@ -29,7 +29,7 @@ def number_rows(df: DataFrame, order: Sequence[str], buckets: Sequence[Column],
 
 
 def write_ordered_ranges(spark: SparkSession, numbered: DataFrame, offset_col: str, folder: str,
-                         work_dir: str, ranges: int, rows_per_file: int = 1_000_000, files_per_range: int = 32) -> int:
+                         work_dir: str, ranges: int, rows_per_file: int = 250_000, files_per_range: int = 128) -> int:
     """Add ``numbered`` to ``folder`` in ``ranges`` steps of ascending ``offset_col``, which must have no gaps.
 
     A large table takes more steps, so that no range has more than ``files_per_range`` files and micro-batches stay bounded.
@@ -54,7 +54,7 @@ def write_ordered_ranges(spark: SparkSession, numbered: DataFrame, offset_col: s
 
 
 def stage_topic(spark: SparkSession, topic: DataFrame, folder: str, work_dir: str, ranges: int = 6,
-                bucket_size: int = 100_000, by_arrival: bool = False, rows_per_file: int = 1_000_000) -> int:
+                bucket_size: int = 100_000, by_arrival: bool = False, rows_per_file: int = 250_000) -> int:
     """Append a topic dump to ``folder`` as ranges in (partition, offset) order, copies included; returns the files per range.
 
     With ``by_arrival`` all partitions advance together in order of arrival, as they do for a live
