@@ -82,6 +82,11 @@ def test_pieces_of_odd_rows(docs, piece_model):
     assert texts == {r["doc_id"]: r["text"] or "" for r in docs.collect()}
 
 
+def test_pieces_are_decoded_without_python_workers(spark, piece_model, capsys):
+    decode(spark.createDataFrame([(1, [5])], "doc_id long, ids array<int>"), piece_model).explain()
+    assert "Python" not in capsys.readouterr().out
+
+
 def test_quality_of_odd_rows(docs):
     found = score_quality(docs, docs.where("lang = 'en'").select("doc_id")).collect()
     assert ids(found) == ids(docs.collect())
